@@ -189,3 +189,19 @@ def referrer_host(referrer: Column) -> Column:
 def file_date(file: Column) -> Column:
     """The ``yyyyMMdd`` rotation date at the end of ``access.log-yyyyMMdd``."""
     return F.try_to_date(F.regexp_extract(file, r"access\.log-(\d{8})", 1), "yyyyMMdd")
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_month(ts: Column) -> Column:
+    """``yyyy-MM`` of an instant in UTC, whatever the session time zone."""
+    return F.substring(utc_day(ts).cast("string"), 1, 7)
+
+
+def utc_hour(ts: Column) -> Column:
+    """An instant truncated to its UTC hour."""
+    s = F.unix_seconds(ts)
+    return F.timestamp_seconds(s - F.pmod(s, F.lit(3600)))

@@ -31,13 +31,18 @@ def cidr_prefix(network: Column) -> Column:
     return F.when(network.rlike(CIDR_PATTERN), F.regexp_extract(network, CIDR_PATTERN, 5).cast("int"))
 
 
+def _shift(fn: str, value: Column, bits: Column) -> Column:
+    # The SQL shift functions take the bit count as an expression.
+    return F.call_function(fn, value, bits)
+
+
 def cidr_start(network: Column) -> Column:
     """First address of the block: the written address with host bits cleared."""
     host_bits = F.lit(32) - cidr_prefix(network)
-    return F.shiftleft(F.shiftright(_number(network, CIDR_PATTERN), host_bits), host_bits)
+    return _shift("shiftleft", _shift("shiftright", _number(network, CIDR_PATTERN), host_bits), host_bits)
 
 
 def cidr_end(network: Column) -> Column:
     """Last address of the block."""
     host_bits = F.lit(32) - cidr_prefix(network)
-    return cidr_start(network) + F.shiftleft(F.lit(1).cast("bigint"), host_bits) - 1
+    return cidr_start(network) + _shift("shiftleft", F.lit(1).cast("bigint"), host_bits) - 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logsift.operators.articles import article_month, field_count
 from logsift.operators.relational import count_by
 from logsift.sources.lines import read_table
-from logsift.sources.reports import write_tsv
+from logsift.sources.reports import read_tsv, write_tsv
 from logsift.plans import inputs
 
 
@@ -26,7 +26,7 @@ def articles_by_month(spark: SparkSession, data_dir: str, out_dir: str | None =
     counted = count_by(months.filter(F.col("month").isNotNull()), "month", name="n")
     out = inputs.out_folder(spark, out_dir, "articles_by_month")
     write_tsv(counted, out, ["month", "n"], order=[F.col("month")], single_file=True)
-    return counted
+    return read_tsv(spark, out, "month string, n bigint")
 
 
 def article_month_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

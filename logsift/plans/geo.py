@@ -16,7 +16,7 @@ from logsift.operators.relational import first_k, top_k
 from logsift.plans import inputs
 from logsift.plans.traffic import MAIN_PAGE
 from logsift.sources.lines import tag_by_file
-from logsift.sources.reports import write_keyed_json, write_tsv
+from logsift.sources.reports import read_keyed_json, read_tsv, write_keyed_json, write_tsv
 
 
 def ip_lookup_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def top_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None
     top = top_k(country_hits(spark, data_dir), k, *order).select("hits", "country")
     out = inputs.out_folder(spark, out_dir, "top_countries")
     write_keyed_json(top, "country", "hits", out, order=order, single_file=True)
-    return top
+    return read_keyed_json(spark, out, "country", "string", "hits", "bigint").select("hits", "country")
 
 
 def first_main_page_hits_geolocated(spark: SparkSession, data_dir: str, k: int = 50, page: str = MAIN_PAGE) -> DataFrame:
@@ -67,7 +67,7 @@ def main_page_hits_by_country(spark: SparkSession, data_dir: str, out_dir: str |
     counted = geo.country_hits(hits, inputs.lookup(spark, data_dir)).select("country", "hits")
     out = inputs.out_folder(spark, out_dir, "main_page_hits_by_country")
     write_tsv(counted, out, ["country", "hits"], order=[F.col("country")], single_file=True)
-    return counted
+    return read_tsv(spark, out, "country string, hits bigint")
 
 
 def block_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,22 @@
 """Load the whole access-log tree into a typed, month-partitioned table.
 
-One parse feeds three outputs under ``out_dir``:
+One scan, one parse and one write produce both outputs under ``out_dir``:
 
-* ``logs/`` - valid rows, Parquet partitioned by ``month`` (``yyyy-MM`` of the
-  written date), replaced on every run;
-* ``quarantine/`` - the invalid rows (``file, line_no, line``), replaced too;
+* ``data/kind=valid/month=yyyy-MM/`` - the typed table of valid rows,
+  partitioned by the month of the written date;
+* ``data/kind=quarantine/`` - the invalid rows (``file, line_no, line``);
 * ``audit/`` - one JSON row with the numbers of rows read, valid and
-  quarantined, taken from ``observe`` metrics of the two writes.
+  quarantined, taken from ``observe`` metrics of the write.
 
-The parsed rows are persisted between the two writes so the grammar runs
-once; if an executor is lost its blocks are recomputed from the scan.
+Writing both kinds in one partitioned write means the grammar runs once and
+nothing has to be cached between two writes, which would mean holding the
+whole parsed log at scale.  Valid rows store no raw line and invalid rows no
+parsed fields, so neither side pays for the other's columns.  Every run
+replaces all outputs.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,47 +24,66 @@ from logsift.operators.logs import LOG_FIELDS, parse_access_log
 from logsift.plans import inputs
 
 TABLE_COLUMNS = ("file", "line_no", *LOG_FIELDS, "month")
+QUARANTINE_COLUMNS = ("file", "line_no", "line")
+
+
+def table_path(out_dir: str) -> str:
+    """Folder of the typed, month-partitioned table."""
+    return f"{out_dir}/data/kind=valid"
+
+
+def quarantine_path(out_dir: str) -> str:
+    """Folder of the quarantined lines."""
+    return f"{out_dir}/data/kind=quarantine"
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, int]:
-    """Parse ``lines`` (file, line_no, line) and write table, quarantine and audit.
+    """Parse ``lines`` (file, line_no, line); write table, quarantine and audit.
 
-    Returns the audit counts.  Rerunning over the same folder replaces all
-    three outputs.
+    Returns the audit counts; ``rows_read = valid + quarantined`` always.
     """
-    parsed = parse_access_log(lines, on_error="null").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid_obs = Observation("valid")
-        bad_obs = Observation("quarantined")
-        table = (
-            parsed.filter("is_valid")
-            .withColumn("month", F.date_format("log_date", "yyyy-MM"))
-            .select(*TABLE_COLUMNS)
-            .observe(valid_obs, F.count(F.lit(1)).alias("rows"))
-        )
-        table.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/logs")
-        bad = parsed.filter(~F.col("is_valid")).select("file", "line_no", "line").observe(
-            bad_obs, F.count(F.lit(1)).alias("rows")
-        )
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        valid_rows = int(valid_obs.get["rows"])
-        bad_rows = int(bad_obs.get["rows"])
-    finally:
-        parsed.unpersist()
-    audit = {"rows_read": valid_rows + bad_rows, "valid": valid_rows, "quarantined": bad_rows}
+    parsed = parse_access_log(lines, on_error="null")
+    valid = F.col("is_valid")
+    rows = parsed.select(
+        "file",
+        "line_no",
+        *LOG_FIELDS,
+        F.when(~valid, F.col("line")).alias("line"),
+        F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("kind"),
+        F.when(valid, F.date_format("log_date", "yyyy-MM")).alias("month"),
+    )
+    counts = Observation("ingest")
+    observed = rows.observe(
+        counts,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("kind") == "valid").alias("valid"),
+        F.count_if(F.col("kind") == "quarantine").alias("quarantined"),
+    )
+    observed.write.mode("overwrite").partitionBy("kind", "month").parquet(f"{out_dir}/data")
+    audit = {k: int(v) for k, v in counts.get.items()}
     spark.createDataFrame([audit]).select("rows_read", "valid", "quarantined").coalesce(1).write.mode(
         "overwrite"
     ).json(f"{out_dir}/audit")
     return audit
 
 
-def ingest_access_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest every file of the log tree and return the written typed table."""
-    out = inputs.out_folder(spark, out_dir, "ingest_access_logs")
-    ingest_lines(spark, inputs.access_lines(spark, data_dir), out)
-    return spark.read.parquet(f"{out}/logs").select(*TABLE_COLUMNS)
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed table written by :func:`ingest_lines`."""
+    return spark.read.parquet(table_path(out_dir)).select(*TABLE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined lines written by :func:`ingest_lines`."""
+    return spark.read.parquet(quarantine_path(out_dir)).select(*QUARANTINE_COLUMNS)
 
 
 def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     """The audit row written by :func:`ingest_lines`."""
     return spark.read.schema("rows_read bigint, valid bigint, quarantined bigint").json(f"{out_dir}/audit")
+
+
+def ingest_access_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest every file of the log tree and return the written typed table."""
+    out = inputs.out_folder(spark, out_dir, "ingest_access_logs")
+    ingest_lines(spark, inputs.spread_access_lines(spark, data_dir), out)
+    return read_ingested(spark, out)

@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from logsift.operators.geo import block_countries, clean_ip_lookup
 from logsift.operators.logs import parse_access_log
 from logsift.session import fresh_dir
-from logsift.sources.lines import read_table
+from logsift.sources.lines import read_table, spread
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_lines")
 
 
+def spread_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access lines spread over all cores before the CPU-heavy parse."""
+    return spread(access_lines(spark, data_dir))
+
+
 def logs(spark: SparkSession, data_dir: str, on_error: str = "null") -> DataFrame:
     """All access lines parsed; ``on_error="drop"`` keeps only the valid hits."""
-    return parse_access_log(access_lines(spark, data_dir), on_error=on_error)
+    return parse_access_log(spread_access_lines(spark, data_dir), on_error=on_error)
 
 
 def hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from logsift.functions.accesslog import file_date, referrer_host, utc_hour
 from logsift.operators.logs import parse_access_log, rejects
 from logsift.operators.relational import count_by, first_k, top_k
 from logsift.plans import inputs
-from logsift.sources.lines import under_folder
-from logsift.sources.reports import read_keyed_json, write_keyed_json, write_tsv
+from logsift.sources.lines import spread, under_folder
+from logsift.sources.reports import read_keyed_json, read_tsv, write_keyed_json, write_tsv
 
 MAIN_PAGE = "Main_Page"
 
@@ -30,7 +30,7 @@ def parsed_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines the parser rejects, written to a quarantine folder (Parquet) and returned."""
-    bad = rejects(inputs.access_lines(spark, data_dir)).select("file", "line_no", "line")
+    bad = rejects(inputs.spread_access_lines(spark, data_dir)).select("file", "line_no", "line")
     out = inputs.out_folder(spark, out_dir, "access_log_rejects")
     bad.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -61,7 +61,7 @@ def daily_hits_sorted(spark: SparkSession, data_dir: str, out_dir: str | None =
     kept = daily.filter(F.col("log_date").cast("string").startswith(prefix))
     out = inputs.out_folder(spark, out_dir, "daily_hits_sorted")
     write_tsv(kept, out, ["log_date", "hits"], order=[F.col("log_date")], single_file=True)
-    return kept
+    return read_tsv(spark, out, "log_date date, hits bigint")
 
 
 def page_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def top_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None, k:
     top = top_pages_of(page_hits(spark, data_dir), k)
     out = inputs.out_folder(spark, out_dir, "top_pages")
     write_keyed_json(top, "wikipage", "hits", out, order=[F.col("hits").desc(), F.col("wikipage").desc_nulls_last()], single_file=True)
-    return top
+    return read_keyed_json(spark, out, "wikipage", "string", "hits", "bigint").select("hits", "wikipage")
 
 
 def top_urls_in_year(spark: SparkSession, data_dir: str, year: int = 2012, k: int = 20, wiki_only: bool = False) -> DataFrame:
@@ -145,7 +145,7 @@ def month_folder_daily_hits(spark: SparkSession, data_dir: str, folder: str = "l
     pushed into the scan and other folders' data is skipped.
     """
     lines = under_folder(inputs.access_lines(spark, data_dir), folder)
-    return daily_hit_counts(parse_access_log(lines, on_error="drop"))
+    return daily_hit_counts(parse_access_log(spread(lines), on_error="drop"))
 
 
 def late_lines_by_day(spark: SparkSession, data_dir: str, rotation: str = ROTATION_TIME) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from logsift.operators.relational import merge_counts, top_k
 from logsift.operators.words import document_frequency, heavy_hitters, word_counts
 from logsift.plans import inputs
-from logsift.sources.lines import read_table
+from logsift.sources.lines import read_table, spread
 from logsift.sources.reports import read_tsv, write_tsv
 
 
 def prose_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prose_lines")
+    return spread(read_table(spark, data_dir, "prose_lines"))
 
 
 def _counts(spark: SparkSession, data_dir: str, mode: str, lowercase: bool = True) -> DataFrame:
@@ -46,7 +46,7 @@ def word_top10_whitespace(spark: SparkSession, data_dir: str, out_dir: str | Non
     top = top_k(_counts(spark, data_dir, "whitespace"), k, *order).select("n", "word")
     out = inputs.out_folder(spark, out_dir, "word_top10_whitespace")
     write_tsv(top, out, ["n", "word"], order=order, single_file=True)
-    return top
+    return read_tsv(spark, out, "n bigint, word string")
 
 
 def word_top10_regex(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -62,7 +62,8 @@ def word_top10_alpha(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 def word_top20_cased(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 20) -> DataFrame:
     """Top ``k`` delimiter-split words with case kept; written as TSV, replacing the folder."""
     order = [F.col("n").desc(), F.col("word").asc()]
-    top = top_k(_counts(spark, data_dir, "delims", lowercase=False), k, *order).select("word", "n")
+    # Cased tokens may hold tabs, so the k rows are cached rather than read back.
+    top = top_k(_counts(spark, data_dir, "delims", lowercase=False), k, *order).select("word", "n").cache()
     out = inputs.out_folder(spark, out_dir, "word_top20_cased")
     write_tsv(top, out, ["word", "n"], order=order, single_file=True)
     return top
@@ -89,7 +90,7 @@ def word_top40_alnum(spark: SparkSession, data_dir: str, out_dir: str | None = N
     top = top_k(_counts(spark, data_dir, "alnum"), k, *order).select("word", "n")
     out = inputs.out_folder(spark, out_dir, "word_top40_alnum")
     write_tsv(top, out, ["word", "n"], order=order, single_file=True)
-    return top
+    return read_tsv(spark, out, "word string, n bigint")
 
 
 def merge_partial_counts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -23,6 +23,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer partitions than cores.
+
+    Parsing and tokenizing are CPU-bound per line.  A table stored as a few
+    large row groups, or a day of logs in one gzip file (which cannot be
+    split), would leave every core but one idle.  In that case the rows are
+    dealt round-robin over ``defaultParallelism`` partitions; a large input
+    already has far more partitions than cores and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_line_table(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """A Parquet line table (``file, line_no, line`` or similar)."""
     paths = [paths] if isinstance(paths, str) else list(paths)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from logsift.plans.ingest import ingest_lines, read_audit
+from logsift.plans.ingest import ingest_lines, read_audit, read_ingested, read_quarantine, table_path
 
 # Invented lines: two valid months and one broken line.
 ROWS = [
@@ -20,9 +20,11 @@ def test_ingest_outputs_and_rerun(spark, scratch):
     audit = ingest_lines(spark, lines, out)
     assert audit == {"rows_read": 3, "valid": 2, "quarantined": 1}
     audit = ingest_lines(spark, lines, out)
-    table = spark.read.parquet(f"{out}/logs")
+    table = read_ingested(spark, out)
     assert table.count() == 2
-    assert sorted(os.path.basename(p) for p in os.listdir(f"{out}/logs") if p.startswith("month=")) == ["month=2012-11", "month=2012-12"]
-    assert [r.line_no for r in spark.read.parquet(f"{out}/quarantine").collect()] == [3]
+    assert {r.month for r in table.collect()} == {"2012-11", "2012-12"}
+    folders = sorted(p for p in os.listdir(table_path(out)) if p.startswith("month="))
+    assert folders == ["month=2012-11", "month=2012-12"]
+    assert [(r.line_no, r.line) for r in read_quarantine(spark, out).collect()] == [(3, ROWS[2][2])]
     (a,) = read_audit(spark, out).collect()
     assert (a.rows_read, a.valid, a.quarantined) == (3, 2, 1)

@@ -26,3 +26,4 @@ def field_count(line: Column) -> Column:
 
 def with_month(articles: DataFrame, line_col: str = "line") -> DataFrame:
     return articles.withColumn("month", article_month(F.col(line_col)))
+

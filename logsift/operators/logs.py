@@ -76,3 +76,23 @@ def valid_hits(lines: DataFrame) -> DataFrame:
 def rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The input rows whose line the parser rejects, unchanged."""
     return lines.filter(~is_valid_line(F.col(line_col)))
+
+
+def exclude_urls(logs: DataFrame, text: str) -> DataFrame:
+    """Drop hits whose URL contains ``text`` anywhere (case-sensitive)."""
+    return logs.filter(~F.col("url").contains(text))
+
+
+def for_page(logs: DataFrame, title: str) -> DataFrame:
+    """Hits on one exact page title."""
+    return logs.filter(F.col("wikipage") == title)
+
+
+def filter_matches(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Rows whose whole value of ``col`` matches the regular expression."""
+    return df.filter(F.col(col).rlike(rf"\A(?:{pattern})\z"))
+
+
+def match_signature(lines: DataFrame, text: str, line_col: str = "line") -> DataFrame:
+    """Raw lines containing a literal, kept before any parsing (a cheap test first)."""
+    return lines.filter(F.col(line_col).contains(text))

@@ -9,6 +9,7 @@ from logsift.functions.accesslog import is_bot, utc_month
 from logsift.operators.agents import unclassified_agents, with_bot, with_os
 from logsift.operators.relational import count_by, sample_rows, split_totals, top_k
 from logsift.plans import inputs
+from logsift.sources.staging import stage
 
 
 def os_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,7 @@ def bot_stats_monthly(spark: SparkSession, data_dir: str, out_dir: str | None =
     Stages the cleaned rows as the temporary view ``cleaned_agents``, then
     overwrites the monthly statistics table (Parquet) and returns it.
     """
-    cleaned_agents(spark, data_dir).createOrReplaceTempView("cleaned_agents")
-    stats = monthly_bot_stats(spark.table("cleaned_agents"))
+    stats = monthly_bot_stats(stage(cleaned_agents(spark, data_dir), "cleaned_agents"))
     out = inputs.out_folder(spark, out_dir, "bot_stats_monthly")
     stats.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators import geo
-from logsift.operators.logs import parse_access_log
+from logsift.operators.logs import match_signature, parse_access_log
 from logsift.operators.relational import distinct_values, total
 from logsift.plans import inputs
 
@@ -21,7 +21,7 @@ MARKER = "CHAR"
 
 def matching_lines(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
     """Raw access lines containing ``text`` (case-sensitive), valid or not."""
-    return inputs.access_lines(spark, data_dir).filter(F.col("line").contains(text))
+    return match_signature(inputs.access_lines(spark, data_dir), text)
 
 
 def attack_count(spark: SparkSession, data_dir: str, signature: str = SIGNATURE) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators import geo
+from logsift.operators.logs import for_page
 from logsift.operators.relational import first_k, top_k
 from logsift.plans import inputs
 from logsift.plans.traffic import MAIN_PAGE
@@ -56,14 +57,14 @@ def top_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def first_main_page_hits_geolocated(spark: SparkSession, data_dir: str, k: int = 50, page: str = MAIN_PAGE) -> DataFrame:
     """First ``k`` matched hits on ``page`` by written date, country and raw line."""
-    hits = inputs.hits(spark, data_dir).filter(F.col("wikipage") == page).select("ip", "log_date", "line")
+    hits = for_page(inputs.hits(spark, data_dir), page).select("ip", "log_date", "line")
     located = geo.geolocate(hits, inputs.lookup(spark, data_dir))
     return first_k(located.select("log_date", "country", "line"), k, "log_date", "country", "line")
 
 
 def main_page_hits_by_country(spark: SparkSession, data_dir: str, out_dir: str | None = None, page: str = MAIN_PAGE) -> DataFrame:
     """Matched hits on ``page`` per country, written as one file ordered by country."""
-    hits = inputs.hits(spark, data_dir).filter(F.col("wikipage") == page)
+    hits = for_page(inputs.hits(spark, data_dir), page)
     counted = geo.country_hits(hits, inputs.lookup(spark, data_dir)).select("country", "hits")
     out = inputs.out_folder(spark, out_dir, "main_page_hits_by_country")
     write_tsv(counted, out, ["country", "hits"], order=[F.col("country")], single_file=True)

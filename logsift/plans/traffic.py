@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.accesslog import file_date, referrer_host, utc_hour
-from logsift.operators.logs import parse_access_log, rejects
+from logsift.operators.logs import exclude_urls, filter_matches, for_page, parse_access_log, rejects
 from logsift.operators.relational import count_by, first_k, top_k
 from logsift.plans import inputs
 from logsift.sources.lines import spread, under_folder
@@ -51,8 +51,7 @@ def daily_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def daily_hits_no_special(spark: SparkSession, data_dir: str, text: str = "Special") -> DataFrame:
     """Hits per day without URLs containing ``text`` anywhere (case-sensitive)."""
-    hits = inputs.hits(spark, data_dir).filter(~F.col("url").contains(text))
-    return daily_hit_counts(hits)
+    return daily_hit_counts(exclude_urls(inputs.hits(spark, data_dir), text))
 
 
 def daily_hits_sorted(spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "2") -> DataFrame:
@@ -87,7 +86,8 @@ def top_urls_in_year(spark: SparkSession, data_dir: str, year: int = 2012, k: in
 
     ``wiki_only`` keeps only ``/wiki/`` URLs, as the old report's output did.
     """
-    hits = inputs.hits(spark, data_dir).filter(F.col("log_date").cast("string").rlike(rf"^{year:04d}-.*$"))
+    dated = inputs.hits(spark, data_dir).withColumn("_day", F.col("log_date").cast("string"))
+    hits = filter_matches(dated, "_day", f"{year:04d}-.*")
     if wiki_only:
         hits = hits.filter(F.col("url").startswith("/wiki/"))
     urls = count_by(hits, "url", name="hits")
@@ -96,7 +96,7 @@ def top_urls_in_year(spark: SparkSession, data_dir: str, year: int = 2012, k: in
 
 def first_main_page_hits(spark: SparkSession, data_dir: str, k: int = 50, page: str = MAIN_PAGE) -> DataFrame:
     """The earliest ``k`` hits on ``page`` by UTC instant, then raw line."""
-    hits = inputs.hits(spark, data_dir).filter(F.col("wikipage") == page)
+    hits = for_page(inputs.hits(spark, data_dir), page)
     return first_k(hits.select("ts", "line"), k, "ts", "line")
 
 

@@ -48,3 +48,48 @@ def test_read_lines_recursive_and_tags(spark, scratch):
     assert got == [("log", "one"), ("log", "two"), ("lookup", "a\tb")]
     df = spark.createDataFrame([("logs/2012/12/s/x", 1), ("logs/2012/11/s/y", 2)], "file string, n int")
     assert [r.n for r in under_folder(df, "logs/2012/12").collect()] == [1]
+
+
+def test_geolocation_csv_readers(spark, scratch):
+    from logsift.sources.geodata import read_blocks, read_ip_lookup, read_locations
+
+    os.makedirs(f"{scratch}/geo")
+    with open(f"{scratch}/geo/blocks.csv", "w") as f:
+        f.write("network,geoname_id,registered_country_geoname_id,represented_country_geoname_id,is_anonymous_proxy,is_satellite_provider\n")
+        f.write("192.0.2.0/24,7,7,,0,0\n")
+    with open(f"{scratch}/geo/locations.csv", "w") as f:
+        f.write("geoname_id,locale_code,continent_code,continent_name,country_iso_code,country_name\n")
+        f.write('7,en,EU,Europe,XX,"Isles, Outer"\n')
+    with open(f"{scratch}/geo/addr-country-0001.tsv", "w") as f:
+        f.write("ip\tcountry\n192.0.2.1\tAland\r\n192.0.2.1\tBorland\n")
+    (b,) = read_blocks(spark, f"{scratch}/geo/blocks.csv").collect()
+    assert (b.network, b.geoname_id, b.represented_country_geoname_id) == ("192.0.2.0/24", 7, None)
+    (loc,) = read_locations(spark, f"{scratch}/geo/locations.csv").collect()
+    assert loc.country_name == "Isles, Outer"
+    got = {r.ip: r.country for r in read_ip_lookup(spark, f"{scratch}/geo/addr-country-0001.tsv").collect()}
+    assert got == {"ip": "country", "192.0.2.1": "Borland"}
+
+
+def test_article_reader_and_staging(spark, scratch):
+    from logsift.sources.articles import read_articles
+    from logsift.sources.staging import stage
+
+    os.makedirs(f"{scratch}/dump")
+    with open(f"{scratch}/dump/articles-00001.tsv", "w") as f:
+        f.write("1\tA\t2012-05-09 12:05:27\t0\t9\t0\tbody\twith tab\n2\tB\n\n3\tC\t\\N\t0\n")
+    staged = stage(read_articles(spark, f"{scratch}/dump"), "articles_view", cache=True)
+    assert sorted((r.month or "-") for r in staged.collect()) == ["-", "-", "-", "2012-05"]
+    assert spark.sql("SELECT count(*) AS n FROM articles_view WHERE month IS NOT NULL").first().n == 1
+
+
+def test_filter_operators(spark):
+    from logsift.operators.logs import exclude_urls, filter_matches, for_page, match_signature
+
+    df = spark.createDataFrame(
+        [("the", "/wiki/Specialist_x", "Main_Page", "a CHAR(1) b"), ("hat", "/wiki/special", "main_page", "x")],
+        "word string, url string, wikipage string, line string",
+    )
+    assert [r.word for r in filter_matches(df, "word", "h.*").collect()] == ["hat"]
+    assert [r.word for r in exclude_urls(df, "Special").collect()] == ["hat"]
+    assert [r.word for r in for_page(df, "Main_Page").collect()] == ["the"]
+    assert [r.word for r in match_signature(df, "CHAR(").collect()] == ["the"]

@@ -57,16 +57,22 @@ def attacker_other_requests(spark: SparkSession, data_dir: str, signature: str =
 
 
 def attack_timeline(spark: SparkSession, data_dir: str, signature: str = SIGNATURE, marker: str = MARKER) -> DataFrame:
-    """Per source address and written day: signature lines, other marker lines, the rest."""
-    hits = inputs.hits(spark, data_dir).select("ip", "log_date", "line")
-    rows = hits.join(_sources(spark, data_dir, signature), "ip", "left_semi")
+    """Per source address and written day: signature lines, other marker lines, the rest.
+
+    The line tests become three counts per (address, day) before anything is
+    joined, so the shuffle carries small partial counts instead of raw lines,
+    and a busy address is summed inside each task.  Only then are the counts
+    restricted to the signature's senders.
+    """
+    hits = inputs.hits(spark, data_dir)
     sig = F.col("line").contains(signature)
     mark = F.col("line").contains(marker)
-    return rows.groupBy("ip", "log_date").agg(
+    per_day = hits.groupBy("ip", "log_date").agg(
         F.count_if(sig).alias("signature_hits"),
         F.count_if(mark & ~sig).alias("char_hits"),
         F.count_if(~mark).alias("other_hits"),
     )
+    return per_day.join(_sources(spark, data_dir, signature), "ip", "left_semi")
 
 
 def attacker_countries_by_network(spark: SparkSession, data_dir: str, signature: str = SIGNATURE) -> DataFrame:

@@ -425,6 +425,30 @@ KEYED_JSON_READBACK = LOGS + (
     "ORDER BY hits DESC, wikipage DESC NULLS LAST LIMIT 10"
 )
 
+STATUS_CLASS_DAILY = LOGS + """
+SELECT log_date, count(*) AS hits,
+       count(*) FILTER (WHERE status // 100 = 3) AS redirects,
+       count(*) FILTER (WHERE status // 100 = 4) AS client_errors,
+       count(*) FILTER (WHERE status // 100 = 5) AS server_errors
+FROM hits GROUP BY log_date
+"""
+
+REFERRER_PAGE_EDGES = LOGS + r"""
+, edges AS (
+  SELECT nullif(regexp_extract(referrer, '(?:/wiki/|index\.php\?title=)([^ &]*)', 1), '') AS from_page, wikipage AS to_page
+  FROM hits
+)
+SELECT from_page, to_page, count(*) AS hits FROM edges
+WHERE from_page IS NOT NULL AND to_page IS NOT NULL
+GROUP BY from_page, to_page ORDER BY hits DESC, from_page ASC, to_page ASC LIMIT 20
+"""
+
+HUMAN_TOP_PAGES = LOGS + """
+SELECT wikipage, count(*) AS hits, count(DISTINCT ip) AS addresses FROM hits
+WHERE wikipage IS NOT NULL AND NOT coalesce(contains(lower(agent), 'bot'), false)
+GROUP BY wikipage ORDER BY hits DESC, wikipage ASC LIMIT 20
+"""
+
 DAILY_HITS_STREAMING = DAILY_HITS
 BOT_STATS_STREAMING = BOT_STATS_MONTHLY
 WORD_COUNT_STREAMING = WORD_COUNT_RANKED
@@ -493,6 +517,9 @@ ORACLE_SQL: dict[str, str] = {
     "merge_partial_counts": MERGE_PARTIAL_COUNTS,
     "daily_hits_tsv_export": DAILY_HITS_TSV_EXPORT,
     "keyed_json_readback": KEYED_JSON_READBACK,
+    "status_class_daily": STATUS_CLASS_DAILY,
+    "referrer_page_edges": REFERRER_PAGE_EDGES,
+    "human_top_pages": HUMAN_TOP_PAGES,
     "daily_hits_streaming": DAILY_HITS_STREAMING,
     "bot_stats_streaming": BOT_STATS_STREAMING,
     "word_count_streaming": WORD_COUNT_STREAMING,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.accesslog import file_date, referrer_host, utc_hour
+from logsift.functions.accesslog import file_date, is_bot, referrer_host, utc_hour, wikipage
 from logsift.operators.logs import exclude_urls, filter_matches, for_page, parse_access_log, rejects
 from logsift.operators.relational import count_by, first_k, top_k
 from logsift.plans import inputs
@@ -181,3 +181,46 @@ def approx_daily_unique_addresses(spark: SparkSession, data_dir: str, rsd: float
     return hits.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("hits"), F.approx_count_distinct("ip", rsd).alias("addresses")
     )
+
+
+def status_class_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per written day: hits, redirects (3xx), client errors (4xx) and server errors (5xx).
+
+    A quick view of broken links and server trouble; the classes are the
+    first digit of the status code.
+    """
+    hits = inputs.hits(spark, data_dir)
+    klass = F.floor(F.col("status") / 100)
+    return hits.groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(klass == 3).alias("redirects"),
+        F.count_if(klass == 4).alias("client_errors"),
+        F.count_if(klass == 5).alias("server_errors"),
+    )
+
+
+def referrer_page_edges(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most followed links between wiki pages.
+
+    An edge goes from the page named in the referrer URL (same title rule as
+    the requested URL) to the requested page; hits without a title on either
+    side are left out.  Ties by source page, then target page.
+    """
+    hits = inputs.hits(spark, data_dir).select(
+        wikipage(F.col("referrer")).alias("from_page"), F.col("wikipage").alias("to_page")
+    )
+    edges = count_by(hits.filter(F.col("from_page").isNotNull() & F.col("to_page").isNotNull()), "from_page", "to_page", name="hits")
+    return top_k(edges, k, F.col("hits").desc(), F.col("from_page").asc(), F.col("to_page").asc())
+
+
+def human_top_pages(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` pages with most hits from non-bot agents, with their distinct addresses.
+
+    Crawlers are left out (agent containing ``bot``), so the ranking shows
+    what people read.  Ties by page title.
+    """
+    hits = inputs.hits(spark, data_dir).filter(
+        F.col("wikipage").isNotNull() & ~F.coalesce(is_bot(F.col("agent")), F.lit(False))
+    )
+    pages = hits.groupBy("wikipage").agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("addresses"))
+    return top_k(pages, k, F.col("hits").desc(), F.col("wikipage").asc())

@@ -73,6 +73,9 @@ REPORTS = {
     "merge_partial_counts": words.merge_partial_counts,
     "daily_hits_tsv_export": exports.daily_hits_tsv_export,
     "keyed_json_readback": exports.keyed_json_readback,
+    "status_class_daily": traffic.status_class_daily,
+    "referrer_page_edges": traffic.referrer_page_edges,
+    "human_top_pages": traffic.human_top_pages,
 }
 
 # Reports whose rows come out in a defined order.
@@ -82,6 +85,7 @@ ORDERED = {
     "unclassified_bot_agents", "unclassified_nonbot_agents", "top_agents", "word_top10_whitespace",
     "word_top10_regex", "word_top10_alpha", "word_top20_cased", "word_top20_folded",
     "word_top20_h_prefix", "word_top40_alnum", "merge_partial_counts", "bot_report",
+    "referrer_page_edges", "human_top_pages",
 }
 
 

@@ -94,15 +94,17 @@ def block_countries(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     return ranged.join(names, "geoname_id", "left").select("network", "start_ip", "end_ip", "prefix", "country")
 
 
-def locate_addresses(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
+def locate_addresses(addresses: DataFrame, blocks: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Longest-prefix block for each distinct address.
 
-    ``addresses`` has an ``ip`` column of distinct address texts; ``blocks``
-    comes from :func:`block_countries`.  Returns ``ip, network, country`` for
-    addresses inside some block (country NULL when the most specific block
-    has none); non-IPv4 addresses and addresses in no block are absent.
+    ``addresses`` has one row per ``ip`` text; ``blocks`` comes from
+    :func:`block_countries`.  Returns ``ip``, the ``carry`` columns, ``network``
+    and ``country`` for addresses inside some block (country NULL when the
+    most specific block has none); non-IPv4 addresses and addresses in no
+    block are absent.  Carrying per-address columns (such as hit counts)
+    through the lookup saves joining the result back to them.
     """
-    addr = addresses.select("ip", ipv4_to_long(F.col("ip")).alias("addr")).filter(F.col("addr").isNotNull())
+    addr = addresses.select("ip", *carry, ipv4_to_long(F.col("ip")).alias("addr")).filter(F.col("addr").isNotNull())
     addr = addr.withColumn("bucket", F.shiftright("addr", BUCKET_SHIFT))
     spread = blocks.filter(F.col("start_ip").isNotNull()).select(
         "network", "country", "prefix", "start_ip", "end_ip",
@@ -117,13 +119,21 @@ def locate_addresses(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
         & (addr["addr"] <= spread["end_ip"]),
     )
     best = joined.groupBy("ip").agg(
-        F.max_by(F.struct("network", "country"), F.col("prefix")).alias("b")
+        *[F.max(c).alias(c) for c in carry],
+        F.max_by(F.struct("network", "country"), F.col("prefix")).alias("b"),
     )
-    return best.select("ip", "b.network", "b.country")
+    return best.select("ip", *carry, "b.network", "b.country")
 
 
 def country_hits_by_network(hits: DataFrame, blocks: DataFrame, *keys: str) -> DataFrame:
-    """Matched hits per country through the most specific block of each address."""
-    per_ip = hits_per_address(hits, *keys)
-    located = locate_addresses(per_ip.select("ip").distinct(), blocks).filter(F.col("country").isNotNull())
-    return per_ip.join(located, "ip").groupBy("country", *keys).agg(F.sum("hits").alias("hits"))
+    """Matched hits per country through the most specific block of each address.
+
+    Hits are counted per address first; each counted address then finds its
+    block, carrying its count, and counts are summed per country.
+    """
+    if keys:
+        per_ip = hits_per_address(hits, *keys)
+        located = locate_addresses(per_ip.select("ip").distinct(), blocks).filter(F.col("country").isNotNull())
+        return per_ip.join(located, "ip").groupBy("country", *keys).agg(F.sum("hits").alias("hits"))
+    located = locate_addresses(hits_per_address(hits), blocks, carry=("hits",))
+    return located.filter(F.col("country").isNotNull()).groupBy("country").agg(F.sum("hits").alias("hits"))

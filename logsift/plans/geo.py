@@ -110,12 +110,9 @@ def lookup_block_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses placed by both the lookup and the blocks, in different countries."""
     per_ip = geo.hits_per_address(inputs.hits(spark, data_dir))
     by_lookup = per_ip.join(inputs.lookup(spark, data_dir).withColumnRenamed("country", "lookup_country"), "ip")
-    by_block = geo.locate_addresses(by_lookup.select("ip"), inputs.blocks(spark, data_dir)).filter(
-        F.col("country").isNotNull()
-    )
-    both = by_lookup.join(by_block.select("ip", F.col("country").alias("block_country")), "ip")
-    return both.filter(F.col("lookup_country") != F.col("block_country")).select(
-        "ip", "lookup_country", "block_country", "hits"
+    both = geo.locate_addresses(by_lookup, inputs.blocks(spark, data_dir), carry=("lookup_country", "hits"))
+    return both.filter(F.col("country").isNotNull() & (F.col("lookup_country") != F.col("country"))).select(
+        "ip", "lookup_country", F.col("country").alias("block_country"), "hits"
     )
 
 

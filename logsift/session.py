@@ -40,10 +40,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of the job ``name`` under the shared root."""
     return f"{shared_root(spark)}/logsift/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def checkpoint_lineage(spark: SparkSession, df):
-    """Cut a long lineage with a reliable checkpoint in the shared folder."""
-    shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return df.checkpoint(eager=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.accesslog import is_bot, utc_month
 from logsift.operators.agents import unclassified_agents, with_bot, with_os
-from logsift.operators.relational import count_by, sample_rows, split_totals, top_k
+from logsift.operators.relational import count_by, sample_rows, sort_by_key, split_totals, top_k
 from logsift.plans import inputs
 from logsift.sources.staging import stage
 
@@ -67,7 +67,7 @@ def bot_stats_monthly(spark: SparkSession, data_dir: str, out_dir: str | None =
 def bot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bot and non-bot hits for valid months, ascending."""
     stats = monthly_bot_stats(cleaned_agents(spark, data_dir))
-    return stats.filter(F.col("month").isNotNull()).select("month", "bot_hits", "nonbot_hits").orderBy("month")
+    return sort_by_key(stats.filter(F.col("month").isNotNull()).select("month", "bot_hits", "nonbot_hits"), "month")
 
 
 def os_bot_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.operators.relational import merge_counts, top_k
+from logsift.operators.relational import merge_counts, sort_by_count, top_k
 from logsift.operators.words import document_frequency, heavy_hitters, word_counts
 from logsift.plans import inputs
 from logsift.sources.lines import read_table, spread
@@ -33,7 +33,7 @@ def word_count_ranked(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     counts = _counts(spark, data_dir, "punct")
     out = inputs.out_folder(spark, out_dir, "word_count_ranked")
-    write_tsv(counts, out, ["word", "n"], order=[F.col("n").desc(), F.col("word").asc()])
+    write_tsv(sort_by_count(counts, "n", "word"), out, ["word", "n"])
     return read_tsv(spark, out, "word string, n bigint")
 
 

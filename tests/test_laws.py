@@ -110,3 +110,28 @@ def test_no_python_and_no_nested_loops_in_reports(spark, sf001):
 def test_folder_filter_reaches_the_scan(spark, sf001):
     plan = _plan(traffic.month_folder_daily_hits(spark, sf001))
     assert "StringStartsWith(file,logs/2012/12/)" in plan
+
+
+def _report_lines(folder):
+    import os
+
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+    lines = []
+    for p in parts:
+        with open(os.path.join(folder, p), encoding="utf-8") as f:
+            lines += f.read().splitlines()
+    return parts, lines
+
+
+def test_written_reports_are_in_order(spark, sf001, scratch):
+    words.word_count_ranked(spark, sf001, out_dir=f"{scratch}/wc")
+    _, lines = _report_lines(f"{scratch}/wc")
+    keys = [(-int(n), w.encode()) for w, n in (line.split("\t") for line in lines)]
+    assert keys == sorted(keys) and len(lines) == len(set(lines))
+    traffic.daily_hits_sorted(spark, sf001, out_dir=f"{scratch}/daily")
+    parts, lines = _report_lines(f"{scratch}/daily")
+    assert len(parts) == 1 and lines == sorted(lines)
+    geo.main_page_hits_by_country(spark, sf001, out_dir=f"{scratch}/mp")
+    parts, lines = _report_lines(f"{scratch}/mp")
+    countries = [line.split("\t")[0].encode() for line in lines]
+    assert len(parts) == 1 and countries == sorted(countries)

@@ -31,23 +31,25 @@ def unclassified_nonbot_agents(spark: SparkSession, data_dir: str, k: int = 5) -
     return sample_rows(rows.select("agent"), k, "agent")
 
 
-def cleaned_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging table of every log row: UTC month, size, agent and bot flag.
+def clean_agents(logs: DataFrame) -> DataFrame:
+    """Cleaned rows for the bot statistics: instant, size, agent and bot flag.
 
-    Invalid rows keep a NULL month; a NULL agent counts as non-bot.
+    Invalid rows keep a NULL instant; a NULL agent counts as non-bot.
     """
-    logs = inputs.logs(spark, data_dir).select("ts", "size", "agent")
     return logs.select(
-        utc_month(F.col("ts")).alias("month"),
-        "size",
-        "agent",
-        F.coalesce(is_bot(F.col("agent")), F.lit(False)).alias("bot"),
+        "ts", "size", "agent", F.coalesce(is_bot(F.col("agent")), F.lit(False)).alias("bot")
     )
 
 
+def cleaned_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows of every access line (see :func:`clean_agents`)."""
+    return clean_agents(inputs.logs(spark, data_dir).select("ts", "size", "agent"))
+
+
 def monthly_bot_stats(cleaned: DataFrame) -> DataFrame:
-    """Per month: hits, bot and non-bot hits, bytes, bot and non-bot bytes."""
-    return split_totals(cleaned, ["month"], "bot", "size").select(
+    """Per UTC month (NULL for invalid rows): hits, bot and non-bot hits, bytes, bot and non-bot bytes."""
+    by_month = cleaned.withColumn("month", utc_month(F.col("ts")))
+    return split_totals(by_month, ["month"], "bot", "size").select(
         "month", "hits", "bot_hits", "nonbot_hits", "bytes", "bot_bytes", "nonbot_bytes"
     )
 
@@ -55,7 +57,8 @@ def monthly_bot_stats(cleaned: DataFrame) -> DataFrame:
 def bot_stats_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly bot and non-bot totals, bad lines in a NULL month.
 
-    Stages the cleaned rows as the temporary view ``cleaned_agents``, then
+    Stages the cleaned rows (time, size, agent, bot flag) as the temporary
+    view ``cleaned_agents``, then
     overwrites the monthly statistics table (Parquet) and returns it.
     """
     stats = monthly_bot_stats(stage(cleaned_agents(spark, data_dir), "cleaned_agents"))

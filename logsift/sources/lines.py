@@ -75,6 +75,17 @@ def tag_by_file(df: DataFrame, rules: Sequence[tuple[str, str]], default: str =
     return df.withColumn("tag", tag_col)
 
 
+def read_tagged(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    rules: Sequence[tuple[str, str]],
+    default: str = "other",
+    recursive: bool = True,
+) -> DataFrame:
+    """One scan of a mixed folder: ``file, line, tag`` with the tag taken from the file name."""
+    return tag_by_file(read_lines(spark, paths, recursive=recursive), rules, default)
+
+
 def under_folder(df: DataFrame, folder: str, file_col: str = "file") -> DataFrame:
     """Rows whose file lies below ``folder`` (a prefix of the path)."""
     prefix = folder if folder.endswith("/") else folder + "/"

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logsift.functions.accesslog import is_bot, utc_month
 from logsift.functions.tokenize import tokens
 from logsift.operators.logs import parse_access_log
-from logsift.plans.agents import monthly_bot_stats
+from logsift.plans.agents import clean_agents, monthly_bot_stats
 from logsift.plans.forensics import SIGNATURE
 from logsift.streaming.tables import batch_upsert, latest_rows
 
@@ -77,12 +76,7 @@ def start_bot_stats(
 ) -> StreamingQuery:
     """Keep the monthly bot statistics current, NULL month for bad lines included."""
     lines = line_stream(spark, landing_dir, ACCESS_SCHEMA, max_files)
-    logs = parse_access_log(lines, on_error="null")
-    cleaned = logs.select(
-        utc_month(F.col("ts")).alias("month"),
-        "size",
-        F.coalesce(is_bot(F.col("agent")), F.lit(False)).alias("bot"),
-    )
+    cleaned = clean_agents(parse_access_log(lines, on_error="null"))
     return _start(monthly_bot_stats(cleaned), "bot_stats", checkpoint_dir, result_dir, available_now)
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from logsift.sources.lines import read_lines, tag_by_file, under_folder
+from logsift.sources.lines import read_lines, read_tagged, tag_by_file, under_folder
 from logsift.sources.reports import read_keyed_json, read_tsv, write_keyed_json, write_tsv
 
 
@@ -46,6 +46,8 @@ def test_read_lines_recursive_and_tags(spark, scratch):
     tagged = tag_by_file(lines, [("addr-country", "lookup"), ("access.log", "log")])
     got = sorted((r.tag, r.line) for r in tagged.collect())
     assert got == [("log", "one"), ("log", "two"), ("lookup", "a\tb")]
+    one_scan = read_tagged(spark, f"{scratch}/tree", [("addr-country", "lookup"), ("access.log", "log")])
+    assert sorted((r.tag, r.line) for r in one_scan.collect()) == got
     df = spark.createDataFrame([("logs/2012/12/s/x", 1), ("logs/2012/11/s/y", 2)], "file string, n int")
     assert [r.n for r in under_folder(df, "logs/2012/12").collect()] == [1]
 

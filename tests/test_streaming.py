@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import functions as F
-
-from logsift.functions.accesslog import is_bot, utc_month
 from logsift.operators.logs import parse_access_log
-from logsift.plans.agents import monthly_bot_stats
+from logsift.plans.agents import clean_agents, monthly_bot_stats
 from logsift.plans.traffic import daily_hit_counts
 from logsift.streaming import jobs
 
@@ -48,9 +45,7 @@ def test_bot_stats_and_alerts_match_batch(spark, scratch):
     jobs.run(jobs.start_bot_stats(spark, f"{scratch}/in", f"{scratch}/c1", f"{scratch}/o1", max_files=1))
     got = jobs.bot_stats_table(spark, f"{scratch}/o1").collect()
     batch = spark.createDataFrame(rows, jobs.ACCESS_SCHEMA)
-    logs = parse_access_log(batch)
-    cleaned = logs.select(utc_month(F.col("ts")).alias("month"), "size", F.coalesce(is_bot(F.col("agent")), F.lit(False)).alias("bot"))
-    expected = monthly_bot_stats(cleaned).collect()
+    expected = monthly_bot_stats(clean_agents(parse_access_log(batch))).collect()
     assert Counter(tuple(r) for r in got) == Counter(tuple(r) for r in expected)
 
     jobs.run(jobs.start_attack_alerts(spark, f"{scratch}/in", f"{scratch}/c2", f"{scratch}/o2", max_files=1))

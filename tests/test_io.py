@@ -95,3 +95,11 @@ def test_filter_operators(spark):
     assert [r.word for r in exclude_urls(df, "Special").collect()] == ["hat"]
     assert [r.word for r in for_page(df, "Main_Page").collect()] == ["the"]
     assert [r.word for r in match_signature(df, "CHAR(").collect()] == ["the"]
+
+
+def test_command_line_runs_a_report(spark, sf0001, scratch):
+    from logsift.__main__ import main
+
+    main(["top_countries", sf0001, "--out", f"{scratch}/cli", "--format", "tsv"])
+    lines = [r.value for r in spark.read.text(f"{scratch}/cli").collect()]
+    assert 0 < len(lines) <= 10 and all(len(line.split("\t")) == 2 for line in lines)

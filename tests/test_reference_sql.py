@@ -7,76 +7,10 @@ from collections import Counter
 import pytest
 
 from compare import diff, duck, spark_rows, sql_rows
-from logsift.plans import agents, articles, exports, forensics, geo, ingest, traffic, words
+from logsift.plans.catalog import REPORTS as REPORTS_BY_NAME
 from logsift.plans.reference_sql import ORACLE_SQL
 
-REPORTS = {
-    "parse_access_log": traffic.parsed_access_log,
-    "ingest_access_logs": ingest.ingest_access_logs,
-    "access_log_rejects": traffic.access_log_rejects,
-    "ingest_audit": geo.ingest_audit,
-    "tagged_input_counts": geo.tagged_input_counts,
-    "month_folder_daily_hits": traffic.month_folder_daily_hits,
-    "late_lines_by_day": traffic.late_lines_by_day,
-    "replayed_lines": traffic.replayed_lines,
-    "ip_lookup_clean": geo.ip_lookup_clean,
-    "daily_hits": traffic.daily_hits,
-    "daily_hits_no_special": traffic.daily_hits_no_special,
-    "daily_hits_sorted": traffic.daily_hits_sorted,
-    "page_hits": traffic.page_hits,
-    "top_pages": traffic.top_pages,
-    "top_urls_in_year": traffic.top_urls_in_year,
-    "first_main_page_hits": traffic.first_main_page_hits,
-    "hourly_hits_utc": traffic.hourly_hits_utc,
-    "status_daily": traffic.status_daily,
-    "bytes_by_page": traffic.bytes_by_page,
-    "page_first_seen": traffic.page_first_seen,
-    "top_referrer_hosts": traffic.top_referrer_hosts,
-    "hits_geolocated": geo.hits_geolocated,
-    "country_urls": geo.country_urls,
-    "country_hits": geo.country_hits,
-    "top_countries": geo.top_countries,
-    "first_main_page_hits_geolocated": geo.first_main_page_hits_geolocated,
-    "main_page_hits_by_country": geo.main_page_hits_by_country,
-    "unlocated_hits": geo.unlocated_hits,
-    "unlocated_top_addresses": geo.unlocated_top_addresses,
-    "daily_hits_by_country": geo.daily_hits_by_country,
-    "block_countries": geo.block_countries,
-    "network_countries": geo.network_countries,
-    "country_hits_by_network": geo.country_hits_by_network,
-    "lookup_block_disagreement": geo.lookup_block_disagreement,
-    "os_hits": agents.os_hits,
-    "unclassified_bot_agents": agents.unclassified_bot_agents,
-    "unclassified_nonbot_agents": agents.unclassified_nonbot_agents,
-    "bot_stats_monthly": agents.bot_stats_monthly,
-    "bot_report": agents.bot_report,
-    "os_bot_hits": agents.os_bot_hits,
-    "top_agents": agents.top_agents,
-    "attack_count": forensics.attack_count,
-    "attack_sources": forensics.attack_sources,
-    "attack_dates": forensics.attack_dates,
-    "attack_requests": forensics.attack_requests,
-    "attacker_other_requests": forensics.attacker_other_requests,
-    "attack_timeline": forensics.attack_timeline,
-    "attacker_countries_by_network": forensics.attacker_countries_by_network,
-    "articles_by_month": articles.articles_by_month,
-    "article_month_rejects": articles.article_month_rejects,
-    "word_count_ranked": words.word_count_ranked,
-    "word_top10_whitespace": words.word_top10_whitespace,
-    "word_top10_regex": words.word_top10_regex,
-    "word_top10_alpha": words.word_top10_alpha,
-    "word_top20_cased": words.word_top20_cased,
-    "word_top20_folded": words.word_top20_folded,
-    "word_top20_h_prefix": words.word_top20_h_prefix,
-    "word_top40_alnum": words.word_top40_alnum,
-    "word_document_frequency": words.word_document_frequency,
-    "merge_partial_counts": words.merge_partial_counts,
-    "daily_hits_tsv_export": exports.daily_hits_tsv_export,
-    "keyed_json_readback": exports.keyed_json_readback,
-    "status_class_daily": traffic.status_class_daily,
-    "referrer_page_edges": traffic.referrer_page_edges,
-    "human_top_pages": traffic.human_top_pages,
-}
+REPORTS = {name: REPORTS_BY_NAME[name] for name in ORACLE_SQL if name in REPORTS_BY_NAME}
 
 # Reports whose rows come out in a defined order.
 ORDERED = {

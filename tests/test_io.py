@@ -103,3 +103,20 @@ def test_command_line_runs_a_report(spark, sf0001, scratch):
     main(["top_countries", sf0001, "--out", f"{scratch}/cli", "--format", "tsv"])
     lines = [r.value for r in spark.read.text(f"{scratch}/cli").collect()]
     assert 0 < len(lines) <= 10 and all(len(line.split("\t")) == 2 for line in lines)
+
+
+def test_regex_table(spark):
+    from logsift.sources.regex_table import regex_table
+
+    # Made-up lines in a key=value layout, one of them malformed.
+    df = spark.createDataFrame([("f", "a=1 b=x"), ("f", "a=22 b=yy"), ("f", "broken"), ("f", "a=9999999999 b=z")], "file string, line string")
+    got = regex_table(df, r"a=(\d+) b=(\w+)", "a int, b string", keep=("file",)).collect()
+    assert [(r.file, r.a, r.b) for r in got] == [("f", 1, "x"), ("f", 22, "yy"), ("f", None, None), ("f", None, "z")]
+
+
+def test_keyed_json_with_several_values(spark, scratch):
+    df = spark.createDataFrame([("2012-01-01", 3, "x\"y"), (None, 1, None)], "day string, hits bigint, note string")
+    out = f"{scratch}/kjv"
+    write_keyed_json(df, "day", ["hits", "note"], out, order=[F.col("hits").desc()], single_file=True)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert lines == ['"2012-01-01"\t[3,"x\\"y"]', "null\t[1,null]"]

@@ -26,14 +26,17 @@ def _write(df: DataFrame, line: Column, path: str, order: Sequence[Column] | Non
 
     With ``order`` the rows are range-partitioned and sorted, so the part
     files hold the rows in order, part after part.  ``single_file`` is for
-    small, bounded reports (a day or month per row, a top-k): the sorted
-    partitions are concatenated in order into one file by a single writer.
+    small, bounded reports (a day or month per row, a top-k): everything
+    upstream runs in parallel, then the few rows are gathered by one shuffle
+    and sorted in the single writer task, with no sampling pass.
     """
     out = df.withColumn("_line", line)
-    if order:
-        out = out.orderBy(*order)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
+        if order:
+            out = out.sortWithinPartitions(*order)
+    elif order:
+        out = out.orderBy(*order)
     out.select(F.col("_line").alias("value")).write.mode("overwrite").text(path)
 
 

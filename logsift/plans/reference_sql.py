@@ -449,6 +449,21 @@ WHERE wikipage IS NOT NULL AND NOT coalesce(contains(lower(agent), 'bot'), false
 GROUP BY wikipage ORDER BY hits DESC, wikipage ASC LIMIT 20
 """
 
+ADDRESS_VISITS = LOGS + """
+, timed_hits AS (SELECT ip, ts, epoch(ts) AS s FROM hits),
+marked AS (
+  SELECT ip, ts, s,
+         CASE WHEN lag(s) OVER (PARTITION BY ip ORDER BY s) IS NULL
+                OR s - lag(s) OVER (PARTITION BY ip ORDER BY s) > 1800 THEN 1 ELSE 0 END AS new_visit
+  FROM timed_hits
+),
+numbered AS (
+  SELECT ip, ts, sum(new_visit) OVER (PARTITION BY ip ORDER BY s, new_visit DESC ROWS UNBOUNDED PRECEDING) AS visit
+  FROM marked
+)
+SELECT ip, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hits FROM numbered GROUP BY ip, visit
+"""
+
 DAILY_HITS_STREAMING = DAILY_HITS
 BOT_STATS_STREAMING = BOT_STATS_MONTHLY
 WORD_COUNT_STREAMING = WORD_COUNT_RANKED
@@ -520,6 +535,7 @@ ORACLE_SQL: dict[str, str] = {
     "status_class_daily": STATUS_CLASS_DAILY,
     "referrer_page_edges": REFERRER_PAGE_EDGES,
     "human_top_pages": HUMAN_TOP_PAGES,
+    "address_visits": ADDRESS_VISITS,
     "daily_hits_streaming": DAILY_HITS_STREAMING,
     "bot_stats_streaming": BOT_STATS_STREAMING,
     "word_count_streaming": WORD_COUNT_STREAMING,

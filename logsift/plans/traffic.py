@@ -7,7 +7,7 @@ first/last instants are UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.accesslog import file_date, is_bot, referrer_host, utc_hour, wikipage
@@ -224,3 +224,42 @@ def human_top_pages(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     )
     pages = hits.groupBy("wikipage").agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("addresses"))
     return top_k(pages, k, F.col("hits").desc(), F.col("wikipage").asc())
+
+
+# Inactivity that ends a visit, in seconds.
+VISIT_GAP_SECONDS = 1800
+
+
+def visits(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits: runs of one address's hits with no pause longer than ``gap_seconds``.
+
+    Returns ``ip, start_ts, end_ts, hits`` per visit.  Hits are first folded
+    into one row per address and gap-sized time bucket (two hits in the same
+    bucket are never more than a gap apart, so they share a visit).  The
+    window that links buckets into visits then holds at most one row per
+    bucket for an address, so even an address sending a third of all hits
+    is bounded by the length of the log in time, not by its number of hits.
+    """
+    secs = F.unix_seconds(F.col("ts"))
+    per_bucket = hits.groupBy("ip", F.floor(secs / gap_seconds).alias("bucket")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("hits")
+    )
+    order = Window.partitionBy("ip").orderBy("bucket")
+    prev_last = F.lag("last_ts").over(order)
+    starts = F.when(
+        prev_last.isNull() | (F.unix_seconds(F.col("first_ts")) - F.unix_seconds(prev_last) > gap_seconds),
+        F.col("bucket"),
+    )
+    marked = per_bucket.withColumn("_start", starts)
+    visit = F.max("_start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        marked.withColumn("visit", visit)
+        .groupBy("ip", "visit")
+        .agg(F.min("first_ts").alias("start_ts"), F.max("last_ts").alias("end_ts"), F.sum("hits").alias("hits"))
+        .select("ip", "start_ts", "end_ts", "hits")
+    )
+
+
+def address_visits(spark: SparkSession, data_dir: str, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Every visit of every address: first and last request instants (UTC) and hits."""
+    return visits(inputs.hits(spark, data_dir).select("ip", "ts"), gap_seconds)

@@ -69,7 +69,7 @@ def _misra_gries(counters: int):
     return run
 
 
-def heavy_hitters(df: DataFrame, mode: str, support: float, error: float, text_col: str = "line") -> DataFrame:
+def heavy_hitters(df: DataFrame, mode: str, support: float, error: float, work_dir: str, text_col: str = "line") -> DataFrame:
     """Approximate frequent words in one pass over the text.
 
     Returns every word whose exact count exceeds ``support * T`` (T is the
@@ -83,17 +83,23 @@ def heavy_hitters(df: DataFrame, mode: str, support: float, error: float, text_c
     count by at most ``(T - S) / (k + 1)``, S being the sum of the summary's
     counters.  That bound is added to every estimate.  Memory per task and the
     shuffled data are bounded by the number of counters, not by the text.
+
+    The merged summary (at most counters x partitions rows, plus the token
+    total under a NULL word) is written to ``work_dir`` once, so the text is
+    tokenized and summarized exactly once however many figures are derived
+    from the summary.
     """
     counters = int(-(-1 // error))  # ceil(1 / error)
     toks = explode_tokens(df, mode, text_col)
     summaries = toks.mapInPandas(_misra_gries(counters), schema="word string, cnt bigint")
-    totals = summaries.filter(F.col("word").isNull()).agg(F.sum("cnt").alias("t"))
-    merged = summaries.filter(F.col("word").isNotNull()).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    summaries.groupBy("word").agg(F.sum("cnt").alias("cnt")).write.mode("overwrite").parquet(work_dir)
+    merged_all = df.sparkSession.read.parquet(work_dir)
+    t = merged_all.filter(F.col("word").isNull()).select(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
+    merged = merged_all.filter(F.col("word").isNotNull())
     cut = merged.orderBy(F.col("cnt").desc()).offset(counters).limit(1).select("cnt")
     cut_value = F.coalesce(cut.scalar(), F.lit(0))
     reduced = merged.select("word", (F.col("cnt") - cut_value).alias("cnt")).filter(F.col("cnt") > 0)
     kept = reduced.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("s"))
-    t = totals.select("t").scalar()
     slack = (t - kept.select("s").scalar()) / F.lit(counters + 1)
     est = (F.col("cnt") + F.floor(slack)).cast("bigint")
     return reduced.select("word", est.alias("n")).filter(F.col("n") > F.lit(support) * t)

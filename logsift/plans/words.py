@@ -114,10 +114,15 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_frequency(prose_lines(spark, data_dir), "word", "book")
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
+def approx_top_words(
+    spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0005, work_dir: str | None = None
+) -> DataFrame:
     """Approximate heavy-hitter words (punctuation rule) with bounded overestimate.
 
     Every word above ``support`` of all tokens is returned, none below
     ``support - error``, each count at most ``error`` of all tokens too high.
+    The merged summary is kept in ``work_dir`` (default: a fresh folder in
+    the shared checkpoint folder).
     """
-    return heavy_hitters(prose_lines(spark, data_dir), "punct", support, error)
+    work = inputs.out_folder(spark, work_dir, "approx_top_words")
+    return heavy_hitters(prose_lines(spark, data_dir), "punct", support, error, work)

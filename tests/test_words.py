@@ -69,7 +69,7 @@ def test_document_frequency(spark):
     assert got == {"x": (2, 3), "y": (1, 1), "z": (1, 1)}
 
 
-def test_heavy_hitters_bounds_against_exact_counts(spark):
+def test_heavy_hitters_bounds_against_exact_counts(spark, scratch):
     # Zipf-like invented corpus: word wK appears about 2000/K times.
     lines = []
     for k in range(1, 400):
@@ -78,7 +78,7 @@ def test_heavy_hitters_bounds_against_exact_counts(spark):
     exact = {r.word: r.n for r in word_counts(df, "punct").collect()}
     total = sum(exact.values())
     support, error = 0.01, 0.005
-    got = {r.word: r.n for r in heavy_hitters(df, "punct", support, error).collect()}
+    got = {r.word: r.n for r in heavy_hitters(df, "punct", support, error, f"{scratch}/summary").collect()}
     for w, n in exact.items():
         if n > support * total:
             assert w in got

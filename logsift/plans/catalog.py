@@ -37,6 +37,7 @@ REPORTS: dict[str, Report] = {
     "referrer_page_edges": traffic.referrer_page_edges,
     "human_top_pages": traffic.human_top_pages,
     "address_visits": traffic.address_visits,
+    "visits_daily": traffic.visits_daily,
     "approx_daily_unique_addresses": traffic.approx_daily_unique_addresses,
     # geolocation
     "ip_lookup_clean": geo.ip_lookup_clean,

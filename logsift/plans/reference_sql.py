@@ -464,6 +464,15 @@ numbered AS (
 SELECT ip, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hits FROM numbered GROUP BY ip, visit
 """
 
+VISITS_DAILY = ADDRESS_VISITS.replace(
+    "SELECT ip, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hits FROM numbered GROUP BY ip, visit",
+    """, v AS (SELECT ip, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hits FROM numbered GROUP BY ip, visit)
+SELECT CAST(start_ts AS DATE) AS day, count(*) AS visits, sum(hits) AS hits,
+       sum(epoch(end_ts) - epoch(start_ts))::BIGINT AS visit_seconds,
+       max(epoch(end_ts) - epoch(start_ts))::BIGINT AS longest_seconds
+FROM v GROUP BY 1""",
+)
+
 DAILY_HITS_STREAMING = DAILY_HITS
 BOT_STATS_STREAMING = BOT_STATS_MONTHLY
 WORD_COUNT_STREAMING = WORD_COUNT_RANKED
@@ -536,6 +545,7 @@ ORACLE_SQL: dict[str, str] = {
     "referrer_page_edges": REFERRER_PAGE_EDGES,
     "human_top_pages": HUMAN_TOP_PAGES,
     "address_visits": ADDRESS_VISITS,
+    "visits_daily": VISITS_DAILY,
     "daily_hits_streaming": DAILY_HITS_STREAMING,
     "bot_stats_streaming": BOT_STATS_STREAMING,
     "word_count_streaming": WORD_COUNT_STREAMING,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.accesslog import file_date, is_bot, referrer_host, utc_hour, wikipage
+from logsift.functions.accesslog import file_date, is_bot, referrer_host, utc_day, utc_hour, wikipage
 from logsift.operators.logs import exclude_urls, filter_matches, for_page, parse_access_log, rejects
 from logsift.operators.relational import count_by, first_k, top_k
 from logsift.plans import inputs
@@ -263,3 +263,15 @@ def visits(hits: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
 def address_visits(spark: SparkSession, data_dir: str, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Every visit of every address: first and last request instants (UTC) and hits."""
     return visits(inputs.hits(spark, data_dir).select("ip", "ts"), gap_seconds)
+
+
+def visits_daily(spark: SparkSession, data_dir: str, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Per UTC day on which visits start: visits, their hits, total and longest visit length in seconds."""
+    v = visits(inputs.hits(spark, data_dir).select("ip", "ts"), gap_seconds)
+    length = F.unix_seconds(F.col("end_ts")) - F.unix_seconds(F.col("start_ts"))
+    return v.groupBy(utc_day(F.col("start_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("hits").alias("hits"),
+        F.sum(length).alias("visit_seconds"),
+        F.max(length).alias("longest_seconds"),
+    )

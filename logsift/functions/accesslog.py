@@ -67,20 +67,19 @@ def groups_struct(line: Column, packed: Column, parts: Column) -> Column:
     slow = F.struct(
         *[F.regexp_extract(line, _PATTERN, i + 1).alias(name) for i, name in enumerate(FIELDS)]
     )
-    raw = F.when(parts.isNotNull(), fast).when(packed.isNull() & line.rlike(_PATTERN), slow)
-    return raw
+    return F.when(parts.isNotNull(), fast).when(packed.isNull() & line.rlike(_PATTERN), slow)
 
 
-def _groups(line: Column) -> Column:
+def raw_groups(line: Column) -> Column:
+    """Struct of the nine raw groups of a line, or NULL when it does not match.
+
+    As a single expression it may evaluate the grammar more than once per
+    line; ``operators.logs.parse_access_log`` keeps it to one pass.
+    """
     packed = packed_groups(line)
     return groups_struct(line, packed, split_groups(packed))
 
 
-def raw_groups(line: Column) -> Column:
-    """Struct of the nine raw groups of a line, or NULL when it does not match."""
-    return _groups(line)
-
-
 def typed_fields(g: Column) -> Column:
     """Typed ``logs`` fields from the struct made by :func:`groups_struct`.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.accesslog import groups_struct, is_valid_line, packed_groups, split_groups, typed_fields
+from logsift.functions.accesslog import groups_struct, packed_groups, split_groups, typed_fields
 
 LOG_FIELDS = (
     "ip", "identity", "user", "time_raw", "request", "method", "url", "protocol",
@@ -74,8 +74,13 @@ def valid_hits(lines: DataFrame) -> DataFrame:
 
 
 def rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """The input rows whose line the parser rejects, unchanged."""
-    return lines.filter(~is_valid_line(F.col(line_col)))
+    """The input rows whose line the parser rejects, unchanged.
+
+    Goes through :func:`parse_access_log`, so the grammar runs once per line.
+    """
+    parsed = parse_access_log(lines, on_error="null", line_col=line_col)
+    original = [F.col("line").alias(c) if c == line_col else F.col(c) for c in lines.columns]
+    return parsed.filter(~F.col("is_valid")).select(*original)
 
 
 def exclude_urls(logs: DataFrame, text: str) -> DataFrame:

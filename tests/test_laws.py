@@ -135,3 +135,23 @@ def test_written_reports_are_in_order(spark, sf001, scratch):
     parts, lines = _report_lines(f"{scratch}/mp")
     countries = [line.split("\t")[0].encode() for line in lines]
     assert len(parts) == 1 and countries == sorted(countries)
+
+
+def test_utc_fields_do_not_depend_on_session_time_zone(spark, sf001):
+    def run():
+        months = sorted((tuple(r) for r in agents.bot_stats_monthly(spark, sf001).collect()), key=str)
+        hourly = sorted(
+            (r.epoch, r.hits)
+            for r in traffic.hourly_hits_utc(spark, sf001).select(F.unix_seconds("hour").alias("epoch"), "hits").collect()
+        )
+        daily = sorted(tuple(r) for r in traffic.daily_hits(spark, sf001).collect())
+        return months, hourly, daily
+
+    utc = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == other

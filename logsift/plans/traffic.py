@@ -162,13 +162,15 @@ def late_lines_by_day(spark: SparkSession, data_dir: str, rotation: str = ROTATI
 def replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows delivered more than once, by file and line number.
 
-    One aggregation: the shuffle carries each row's key and text once.  A
-    keys-only count followed by a join back for the text would shuffle the
-    whole table a second time.
+    A replayed row repeats its file, line number and text, so the rows are
+    counted per (file, line_no, line): a single hash aggregation with a
+    fixed-size count, which carries each row's key and text through one
+    shuffle.  A keys-only count followed by a join back for the text would
+    shuffle the whole table a second time.
     """
     lines = inputs.access_lines(spark, data_dir)
-    counted = lines.groupBy("file", "line_no").agg(F.count(F.lit(1)).alias("copies"), F.min("line").alias("line"))
-    return counted.filter(F.col("copies") > 1)
+    counted = count_by(lines, "file", "line_no", "line", name="copies")
+    return counted.filter(F.col("copies") > 1).select("file", "line_no", "copies", "line")
 
 
 def approx_daily_unique_addresses(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

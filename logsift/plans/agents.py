@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.accesslog import is_bot, utc_month
+from logsift.functions.accesslog import is_bot, utc_hour, utc_month
 from logsift.operators.agents import unclassified_agents, with_bot, with_os
 from logsift.operators.relational import count_by, sample_rows, sort_by_key, split_totals, top_k
 from logsift.plans import inputs
@@ -87,3 +87,17 @@ def top_agents(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     top = top_k(counted, k, F.col("hits").desc(), F.col("agent").asc())
     return top.select("agent", "hits", is_bot(F.col("agent")).alias("bot"))
 
+
+
+def crawler_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: hits and bytes of bot agents and of everyone else.
+
+    Shows when crawlers load the site, to plan rate limits.  Bytes ignore
+    unknown sizes.
+    """
+    hits = inputs.hits(spark, data_dir).select(
+        utc_hour(F.col("ts")).alias("hour"), "size", F.coalesce(is_bot(F.col("agent")), F.lit(False)).alias("bot")
+    )
+    return split_totals(hits, ["hour"], "bot", "size").select(
+        "hour", "hits", "bot_hits", "nonbot_hits", "bot_bytes", "nonbot_bytes"
+    )

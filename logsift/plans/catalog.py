@@ -62,6 +62,7 @@ REPORTS: dict[str, Report] = {
     "bot_report": agents.bot_report,
     "os_bot_hits": agents.os_bot_hits,
     "top_agents": agents.top_agents,
+    "crawler_share_by_hour": agents.crawler_share_by_hour,
     # attack forensics
     "attack_count": forensics.attack_count,
     "attack_sources": forensics.attack_sources,

@@ -473,6 +473,16 @@ SELECT CAST(start_ts AS DATE) AS day, count(*) AS visits, sum(hits) AS hits,
 FROM v GROUP BY 1""",
 )
 
+CRAWLER_SHARE_BY_HOUR = LOGS + """
+, flagged AS (SELECT date_trunc('hour', ts) AS hour, size, coalesce(contains(lower(agent), 'bot'), false) AS bot FROM hits)
+SELECT hour, count(*) AS hits,
+       count(*) FILTER (WHERE bot) AS bot_hits,
+       count(*) FILTER (WHERE NOT bot) AS nonbot_hits,
+       sum(CASE WHEN bot THEN coalesce(size, 0) ELSE 0 END) AS bot_bytes,
+       sum(CASE WHEN bot THEN 0 ELSE coalesce(size, 0) END) AS nonbot_bytes
+FROM flagged GROUP BY hour
+"""
+
 DAILY_HITS_STREAMING = DAILY_HITS
 BOT_STATS_STREAMING = BOT_STATS_MONTHLY
 WORD_COUNT_STREAMING = WORD_COUNT_RANKED
@@ -546,6 +556,7 @@ ORACLE_SQL: dict[str, str] = {
     "human_top_pages": HUMAN_TOP_PAGES,
     "address_visits": ADDRESS_VISITS,
     "visits_daily": VISITS_DAILY,
+    "crawler_share_by_hour": CRAWLER_SHARE_BY_HOUR,
     "daily_hits_streaming": DAILY_HITS_STREAMING,
     "bot_stats_streaming": BOT_STATS_STREAMING,
     "word_count_streaming": WORD_COUNT_STREAMING,

@@ -5,6 +5,11 @@ micro-batch writes the totals it changed into its own ``batch_id=N`` folder.
 A replayed batch after a restart rewrites the same folder, so the write is
 idempotent.  Readers take, per key, the row of the latest batch: that is the
 upsert, resolved when the table is read.
+
+``compact`` writes a snapshot of the current rows tagged with the last batch
+it covers; readers given the snapshot read only the batch folders after it
+(``batch_id`` is a partition column, so older folders are pruned), which
+keeps reads bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -24,13 +29,43 @@ def batch_upsert(result_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_rows(spark: SparkSession, result_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def latest_rows(
+    spark: SparkSession,
+    result_dir: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    snapshot_dir: str | None = None,
+) -> DataFrame:
     """The current table: for every key, the values written by its latest batch.
 
-    NULL keys are ordinary keys here (a NULL month is a real group).
+    NULL keys are ordinary keys here (a NULL month is a real group).  With a
+    ``snapshot_dir`` made by :func:`compact`, only later batches are read.
     """
-    written = spark.read.parquet(result_dir)
+    written = spark.read.parquet(result_dir).select(*keys, *values, "batch_id")
+    if snapshot_dir:
+        snapshot = spark.read.parquet(snapshot_dir).select(*keys, *values, "batch_id")
+        covered = snapshot.agg(F.max("batch_id")).scalar()
+        written = snapshot.unionByName(written.filter(F.col("batch_id") > covered))
     latest = written.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def compact(
+    spark: SparkSession,
+    result_dir: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    snapshot_dir: str,
+    previous_snapshot: str | None = None,
+) -> None:
+    """Write the current rows, tagged with the last batch they cover, to ``snapshot_dir``.
+
+    ``previous_snapshot`` continues from an earlier snapshot so only the
+    batches after it are read.  Nothing is deleted: ``snapshot_dir`` should be
+    a new folder for each compaction.
+    """
+    current = latest_rows(spark, result_dir, keys, values, previous_snapshot)
+    last = spark.read.parquet(result_dir).agg(F.max("batch_id")).scalar()
+    current.withColumn("batch_id", last).write.mode("overwrite").parquet(snapshot_dir)

@@ -62,3 +62,20 @@ def test_word_counts_stream(spark, scratch):
     jobs.run(jobs.start_word_counts(spark, f"{scratch}/in", f"{scratch}/c", f"{scratch}/o", max_files=1))
     got = {r.word: r.n for r in jobs.word_counts_table(spark, f"{scratch}/o").collect()}
     assert got == {"the": 2, "cat": 2, "dog": 1, "a": 1}
+
+
+def test_compacted_snapshot_reads_only_later_batches(spark, scratch):
+    from logsift.streaming.tables import compact, latest_rows
+
+    landing, ckpt, result = f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/out"
+    wave(spark, make_rows(0, 4, "01"), f"{landing}/w0")
+    jobs.run(jobs.start_daily_hits(spark, landing, ckpt, result, max_files=1))
+    compact(spark, result, ["log_date"], ["hits"], f"{scratch}/snap1")
+    wave(spark, make_rows(4, 3, "01") + make_rows(7, 2, "02"), f"{landing}/w1")
+    jobs.run(jobs.start_daily_hits(spark, landing, ckpt, result, max_files=1))
+    full = {r.log_date.day: r.hits for r in jobs.daily_hits_table(spark, result).collect()}
+    snap = latest_rows(spark, result, ["log_date"], ["hits"], snapshot_dir=f"{scratch}/snap1")
+    assert {r.log_date.day: r.hits for r in snap.collect()} == full == {1: 7, 2: 2}
+    compact(spark, result, ["log_date"], ["hits"], f"{scratch}/snap2", previous_snapshot=f"{scratch}/snap1")
+    snap2 = latest_rows(spark, result, ["log_date"], ["hits"], snapshot_dir=f"{scratch}/snap2")
+    assert {r.log_date.day: r.hits for r in snap2.collect()} == full

@@ -107,6 +107,9 @@ def merge_counts(df: DataFrame, key: str, count: str, name: str = "n") -> DataFr
 
     ``count`` is text: an optionally signed decimal integer, surrounding white
     space allowed, within BIGINT.  Anything else ("7.5", "x", "") is skipped.
+    Totals are summed exactly (as DECIMAL(38,0)), so the result does not
+    depend on the order of partial sums; a total outside the BIGINT range is
+    NULL instead of failing the job.
     """
     c = F.btrim(F.col(count), F.lit(" \t\n\u000b\f\r"))
     n = F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
@@ -114,5 +117,5 @@ def merge_counts(df: DataFrame, key: str, count: str, name: str = "n") -> DataFr
         df.select(F.col(key), n.alias("_n"))
         .filter(F.col("_n").isNotNull())
         .groupBy(key)
-        .agg(F.sum("_n").alias(name))
+        .agg(F.sum(F.col("_n").cast("decimal(38,0)")).try_cast("bigint").alias(name))
     )

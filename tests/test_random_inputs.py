@@ -129,3 +129,89 @@ def test_tokenizers_match_python_rules(spark, texts):
     for r in df.select("i", "line", *cols).collect():
         for m, lc in modes:
             assert r[f"{m}_{lc}"] == reference_tokens(r.line, m, lc), (m, lc, r.line)
+
+
+_WS = " \t\n\x0b\f\r"
+_count_text = st.sampled_from(["7", " 7 ", "-3", "+4", "7.5", "x", "", "007", "99999999999999999999", "9223372036854775807", "-9223372036854775808", "1e3", "٣"])
+_word_text = st.sampled_from(["the", "The", "the ", "a,b", "", "ß"])
+
+
+@st.composite
+def shard_lines(draw):
+    """A partial-count line, sometimes without a tab or with a third field."""
+    word, count = draw(_word_text), draw(_count_text)
+    shape = draw(st.sampled_from(["{w}\t{c}", "{w}\t{c}", " {w}\t{c}\r", "{w}{c}", "{w}\t{c}\t1"]))
+    return shape.format(w=word, c=count)
+
+
+def reference_merge(lines):
+    totals = {}
+    for line in lines:
+        text = line.strip(_WS)
+        if "\t" not in text:
+            continue
+        word, count = text.split("\t", 1)
+        count = count.strip(_WS)
+        if not re.fullmatch(r"[+-]?[0-9]+", count, re.ASCII) or not -(2**63) <= int(count) < 2**63:
+            continue
+        totals[word] = totals.get(word, 0) + int(count)
+    return {w: (n if -(2**63) <= n < 2**63 else None) for w, n in totals.items()}
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(shard_lines(), min_size=10, max_size=80))
+def test_count_merging_matches_python_rules(spark, lines):
+    from logsift.operators.relational import merge_counts
+
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    trimmed = F.btrim(F.col("line"), F.lit(_WS))
+    parts = F.split(trimmed, "\t", 2)
+    pairs = df.select(F.get(parts, 0).alias("word"), F.get(parts, 1).alias("count")).filter(F.col("count").isNotNull())
+    got = {r.word: r.n for r in merge_counts(pairs, "word", "count").collect()}
+    assert got == reference_merge(lines)
+
+
+@st.composite
+def lookup_lines(draw):
+    ip = draw(st.sampled_from(["10.0.0.1", " 10.0.0.1", "10.0.0.2", "ip", "", "2001:db8::1"]))
+    country = draw(st.sampled_from(["Aland", "aland", "Borland\r", " Celand ", "", "Isles, Outer", "Ölçü"]))
+    return draw(st.sampled_from(["{i}\t{c}", "{i}\t{c}", "{i}", "{i}\t{c}\tx"])).format(i=ip, c=country)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(lookup_lines(), min_size=5, max_size=60))
+def test_lookup_cleaning_matches_python_rules(spark, lines):
+    from logsift.operators.geo import clean_ip_lookup
+
+    expected = {}
+    for line in lines:
+        fields = line.split("\t")
+        if len(fields) != 2:
+            continue
+        ip, country = fields[0].strip(_WS), fields[1].strip(_WS)
+        if ip and country:
+            best = expected.get(ip)
+            if best is None or country.encode() > best.encode():
+                expected[ip] = country
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.ip: r.country for r in clean_ip_lookup(df).collect()} == expected
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(
+    st.lists(st.sampled_from(["1", "Title", "2012-05-09 12:00:00", "0000-00-00 00:00:00", "\\N", "2012-5-09",
+                              "05/09/2012", "2012-05-09T12:00:00Z", "2012-05", "body\ttext", ""]), max_size=7).map("\t".join),
+    min_size=5, max_size=60,
+))
+def test_article_months_match_python_rules(spark, lines):
+    from logsift.operators.articles import article_month, field_count
+
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = [(r.m, r.f) for r in df.select(article_month(F.col("line")).alias("m"), field_count(F.col("line")).alias("f")).collect()]
+    expected = []
+    for line in lines:
+        fields = line.split("\t")
+        third = fields[2] if len(fields) > 2 else ""
+        month = third[:7] if re.match(r"[0-9]{4}-[0-9]{2}-", third) else None
+        expected.append((month, len(fields)))
+    assert got == expected

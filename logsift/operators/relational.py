@@ -50,6 +50,8 @@ def split_totals(df: DataFrame, keys: Sequence[ColumnOrName], flag: str, measure
 
     A NULL flag counts with the other rows.  ``bytes`` ignores NULL measures
     (NULL when all are NULL); the flagged and other sums treat them as 0.
+    Sums use ``try_sum``: for non-negative measures such as sizes a total
+    beyond BIGINT is NULL rather than an error that stops the job.
     """
     f = F.coalesce(F.col(flag), F.lit(False))
     m = F.coalesce(F.col(measure), F.lit(0))
@@ -57,9 +59,9 @@ def split_totals(df: DataFrame, keys: Sequence[ColumnOrName], flag: str, measure
         F.count(F.lit(1)).alias("hits"),
         F.count_if(f).alias(f"{prefix}bot_hits"),
         F.count_if(~f).alias(f"{prefix}nonbot_hits"),
-        F.sum(measure).alias("bytes"),
-        F.sum(F.when(f, m).otherwise(F.lit(0))).alias(f"{prefix}bot_bytes"),
-        F.sum(F.when(f, F.lit(0)).otherwise(m)).alias(f"{prefix}nonbot_bytes"),
+        F.try_sum(measure).alias("bytes"),
+        F.try_sum(F.when(f, m).otherwise(F.lit(0))).alias(f"{prefix}bot_bytes"),
+        F.try_sum(F.when(f, F.lit(0)).otherwise(m)).alias(f"{prefix}nonbot_bytes"),
     )
 
 

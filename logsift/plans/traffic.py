@@ -104,7 +104,7 @@ def hourly_hits_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and bytes per UTC hour."""
     hits = inputs.hits(spark, data_dir)
     return hits.groupBy(utc_hour(F.col("ts")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("hits"), F.sum("size").alias("bytes")
+        F.count(F.lit(1)).alias("hits"), F.try_sum("size").alias("bytes")
     )
 
 
@@ -118,7 +118,7 @@ def bytes_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = inputs.hits(spark, data_dir)
     return hits.groupBy("wikipage").agg(
         F.count(F.lit(1)).alias("hits"),
-        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.coalesce(F.try_sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
         F.count_if(F.col("size").isNull()).alias("dash_sizes"),
     )
 

@@ -53,3 +53,10 @@ def test_total_distinct_and_orders(spark):
     assert [r.w for r in sort_by_key(df, "w").collect()] == ["a", "a", "b", "c"]
     assert [r.w for r in first_k(df, 2, "w").collect()] == ["a", "a"]
     assert [r.w for r in sample_rows(df, 3, "w").collect()] == ["a", "a", "b"]
+
+
+def test_byte_totals_beyond_bigint_do_not_fail(spark):
+    big = 9_000_000_000_000_000_000
+    df = spark.createDataFrame([("m", True, big), ("m", True, big), ("n", False, 5)], "month string, bot boolean, size bigint")
+    got = {r.month: (r.hits, r.bytes, r.bot_bytes) for r in split_totals(df, ["month"], "bot", "size").collect()}
+    assert got == {"m": (2, None, None), "n": (1, 5, 0)}

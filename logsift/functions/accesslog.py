@@ -114,7 +114,9 @@ def typed_fields(g: Column) -> Column:
         keep(g["agent"]).alias("agent"),
         keep(ts).alias("ts"),
         keep(F.try_to_date(F.substring_index(time_raw, ":", 1), "dd/MMM/yyyy")).alias("log_date"),
-        keep(F.regexp_extract(time_raw, r":(\d\d:\d\d:\d\d) ", 1)).alias("log_time"),
+        # A time that parsed has the fixed layout dd/MMM/yyyy:HH:mm:ss, so the
+        # clock time as written is characters 13 to 20.
+        keep(F.substring(time_raw, 13, 8)).alias("log_time"),
         keep(wikipage(url)).alias("wikipage"),
     )
 

@@ -28,3 +28,20 @@ def test_ingest_outputs_and_rerun(spark, scratch):
     assert [(r.line_no, r.line) for r in read_quarantine(spark, out).collect()] == [(3, ROWS[2][2])]
     (a,) = read_audit(spark, out).collect()
     assert (a.rows_read, a.valid, a.quarantined) == (3, 2, 1)
+
+
+def test_reports_run_on_the_ingested_table(spark, sf001, scratch):
+    from logsift.plans import inputs, traffic
+    from logsift.operators import geo
+
+    ingest_lines(spark, inputs.access_lines(spark, sf001), f"{scratch}/typed")
+    hits = read_ingested(spark, f"{scratch}/typed")
+    assert sorted(tuple(r) for r in traffic.daily_hit_counts(hits).collect()) == sorted(
+        tuple(r) for r in traffic.daily_hit_counts(inputs.hits(spark, sf001)).collect()
+    )
+    lookup = inputs.lookup(spark, sf001)
+    assert sorted(tuple(r) for r in geo.country_hits(hits, lookup).collect()) == sorted(
+        tuple(r) for r in geo.country_hits(inputs.hits(spark, sf001), lookup).collect()
+    )
+    december = hits.filter(hits.month == "2012-12")
+    assert "PartitionFilters: [isnotnull(month" in december._jdf.queryExecution().executedPlan().toString()

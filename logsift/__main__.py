@@ -1,6 +1,7 @@
 """Run one report from the command line.
 
     python -m logsift REPORT DATA_DIR [--out FOLDER] [--format parquet|tsv|show]
+    python -m logsift --list
 
 ``DATA_DIR`` holds the raw tables as ``<name>.parquet``.  The result is
 written to ``--out`` (Parquet by default, or TSV) or printed with ``show``.
@@ -19,9 +20,16 @@ from logsift.sources.reports import write_tsv
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="logsift", description="Run a logsift report.")
-    parser.add_argument("report", choices=sorted(REPORTS))
-    parser.add_argument("data_dir")
+    if argv is None:
+        import sys
+
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print("\n".join(sorted(REPORTS)))
+        return
+    parser = argparse.ArgumentParser(prog="logsift", description="Run a logsift report (--list shows the names).")
+    parser.add_argument("report", choices=sorted(REPORTS), metavar="REPORT", help="report name")
+    parser.add_argument("data_dir", help="folder holding the raw tables as <name>.parquet")
     parser.add_argument("--out")
     parser.add_argument("--format", choices=("parquet", "tsv", "show"), default="parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print with --format show")

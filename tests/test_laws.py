@@ -155,3 +155,12 @@ def test_utc_fields_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert utc == other
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
+    plan = _plan(geo.country_hits(spark, sf001))
+    assert "ReadSchema: struct<line:string>" in plan.replace("\n", " ") or "struct<line:string>" in plan
+    sig = _plan(forensics.attack_count(spark, sf001))
+    assert "StringContains(line,CHAR(45,113,55,45,90,45))" in sig
+    wc = _plan(words.word_top10_regex(spark, sf001))
+    assert "struct<line:string>" in wc and "book" not in wc.split("ReadSchema")[-1].split("\n")[0]

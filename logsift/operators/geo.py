@@ -137,3 +137,38 @@ def country_hits_by_network(hits: DataFrame, blocks: DataFrame, *keys: str) -> D
         return per_ip.join(located, "ip").groupBy("country", *keys).agg(F.sum("hits").alias("hits"))
     located = locate_addresses(hits_per_address(hits), blocks, carry=("hits",))
     return located.filter(F.col("country").isNotNull()).groupBy("country").agg(F.sum("hits").alias("hits"))
+
+
+def hot_addresses(hits: DataFrame, share: float) -> DataFrame:
+    """Addresses sending more than ``share`` of all hits, with their hit counts.
+
+    At most ``1 / share`` addresses can qualify, so the result has a proven
+    size bound whatever the data.  Costs one aggregation over the hits.
+    """
+    per_ip = hits_per_address(hits)
+    total = per_ip.agg(F.sum("hits")).scalar()
+    return per_ip.filter(F.col("hits") > total * F.lit(share))
+
+
+def geolocate_split(hits: DataFrame, lookup: DataFrame, share: float = 0.01) -> DataFrame:
+    """:func:`geolocate` with hot addresses kept out of any one shuffle partition.
+
+    Addresses above ``share`` of all hits (at most ``1 / share`` of them) get
+    their country from a broadcast of their own lookup rows.  Their hits then
+    carry a per-row salt that no lookup row has, so in the join that places
+    every other hit they are spread evenly over the partitions instead of
+    meeting in one.  The hits are read once by the join (plus once by
+    :func:`hot_addresses`).  Use it where adaptive skew-join splitting is not
+    available; the rows equal those of :func:`geolocate`.
+    """
+    hot = hot_addresses(hits, share).select("ip", F.lit(True).alias("_hot"))
+    hot_lookup = lookup.join(hot, "ip", "left_semi").select("ip", F.col("country").alias("_hot_country"))
+    tagged = hits.join(F.broadcast(hot), "ip", "left").join(F.broadcast(hot_lookup), "ip", "left")
+    salted = tagged.withColumn(
+        "_salt", F.when(F.col("_hot"), F.monotonically_increasing_id() + 1).otherwise(F.lit(0).cast("bigint"))
+    )
+    placed = salted.join(lookup.withColumn("_salt", F.lit(0).cast("bigint")), ["ip", "_salt"], "left")
+    country = F.coalesce(F.col("_hot_country"), F.col("country"))
+    return placed.withColumn("country", country).filter(F.col("country").isNotNull()).drop(
+        "_salt", "_hot", "_hot_country"
+    )

@@ -67,14 +67,20 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[st
     return audit
 
 
+def _written(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    # The data folder always exists after a write, even when one kind has no
+    # rows; the kind partition filter prunes the other kind's folders.
+    return spark.read.parquet(f"{out_dir}/data").filter(F.col("kind") == kind)
+
+
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed table written by :func:`ingest_lines`."""
-    return spark.read.parquet(table_path(out_dir)).select(*TABLE_COLUMNS)
+    """The typed table written by :func:`ingest_lines` (empty when no line was valid)."""
+    return _written(spark, out_dir, "valid").select(*TABLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantined lines written by :func:`ingest_lines`."""
-    return spark.read.parquet(quarantine_path(out_dir)).select(*QUARANTINE_COLUMNS)
+    """The quarantined lines written by :func:`ingest_lines` (empty when none)."""
+    return _written(spark, out_dir, "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:

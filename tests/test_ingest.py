@@ -44,4 +44,17 @@ def test_reports_run_on_the_ingested_table(spark, sf001, scratch):
         tuple(r) for r in geo.country_hits(inputs.hits(spark, sf001), lookup).collect()
     )
     december = hits.filter(hits.month == "2012-12")
-    assert "PartitionFilters: [isnotnull(month" in december._jdf.queryExecution().executedPlan().toString()
+    explained = spark._jvm.PythonSQLUtils.explainString(december._jdf.queryExecution(), "formatted")
+    scan = explained[explained.index("Scan parquet"):]
+    assert "PartitionFilters:" in scan and "(month#" in scan and "(kind#" in scan
+
+
+def test_ingest_when_one_kind_is_empty(spark, scratch):
+    good = spark.createDataFrame(ROWS[:2], "file string, line_no bigint, line string")
+    assert ingest_lines(spark, good, f"{scratch}/good") == {"rows_read": 2, "valid": 2, "quarantined": 0}
+    assert read_ingested(spark, f"{scratch}/good").count() == 2
+    assert read_quarantine(spark, f"{scratch}/good").count() == 0
+    bad = spark.createDataFrame(ROWS[2:], "file string, line_no bigint, line string")
+    assert ingest_lines(spark, bad, f"{scratch}/bad") == {"rows_read": 1, "valid": 0, "quarantined": 1}
+    assert read_ingested(spark, f"{scratch}/bad").count() == 0
+    assert [r.line_no for r in read_quarantine(spark, f"{scratch}/bad").collect()] == [3]

@@ -39,6 +39,10 @@ def line_stream(spark: SparkSession, landing_dir: str, schema: str, max_files: i
 
 
 def _start(df: DataFrame, name: str, checkpoint_dir: str, result_dir: str, available_now: bool) -> StreamingQuery:
+    # An empty batch -1 gives readers the table's schema before any batch
+    # has run; "ignore" leaves it alone on restarts.
+    seed = df.sparkSession.createDataFrame([], df.schema)
+    seed.write.mode("ignore").parquet(f"{result_dir}/batch_id=-1")
     writer = (
         df.writeStream.queryName(name)
         .outputMode("update")

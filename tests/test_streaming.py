@@ -79,3 +79,14 @@ def test_compacted_snapshot_reads_only_later_batches(spark, scratch):
     compact(spark, result, ["log_date"], ["hits"], f"{scratch}/snap2", previous_snapshot=f"{scratch}/snap1")
     snap2 = latest_rows(spark, result, ["log_date"], ["hits"], snapshot_dir=f"{scratch}/snap2")
     assert {r.log_date.day: r.hits for r in snap2.collect()} == full
+
+
+def test_tables_read_empty_before_any_rows(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    jobs.run(jobs.start_daily_hits(spark, f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/out"))
+    assert jobs.daily_hits_table(spark, f"{scratch}/out").count() == 0
+    wave(spark, make_rows(0, 2, "05"), f"{scratch}/in/w0")
+    jobs.run(jobs.start_daily_hits(spark, f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/out"))
+    assert [(r.log_date.day, r.hits) for r in jobs.daily_hits_table(spark, f"{scratch}/out").collect()] == [(5, 2)]

@@ -26,6 +26,14 @@ from logsift.plans import inputs
 TABLE_COLUMNS = ("file", "line_no", *LOG_FIELDS, "month")
 QUARANTINE_COLUMNS = ("file", "line_no", "line")
 
+# Schema of everything under data/, partition columns last.
+DATA_SCHEMA = (
+    "file string, line_no bigint, ip string, identity string, user string, time_raw string, "
+    "request string, method string, url string, protocol string, status int, size bigint, "
+    "referrer string, agent string, ts timestamp, log_date date, log_time string, wikipage string, "
+    "line string, kind string, month string"
+)
+
 
 def table_path(out_dir: str) -> str:
     """Folder of the typed, month-partitioned table."""
@@ -70,7 +78,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[st
 def _written(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     # The data folder always exists after a write, even when one kind has no
     # rows; the kind partition filter prunes the other kind's folders.
-    return spark.read.parquet(f"{out_dir}/data").filter(F.col("kind") == kind)
+    return spark.read.schema(DATA_SCHEMA).parquet(f"{out_dir}/data").filter(F.col("kind") == kind)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -105,6 +105,7 @@ def word_counts_table(spark: SparkSession, result_dir: str) -> DataFrame:
 
 
 ALERT_COLUMNS = ("file", "line_no", "ip", "ts", "request", "line")
+ALERT_SCHEMA = "file string, line_no bigint, ip string, ts timestamp, request string, line string"
 
 
 def start_attack_alerts(
@@ -119,9 +120,9 @@ def start_attack_alerts(
     """
     lines = line_stream(spark, landing_dir, ACCESS_SCHEMA, max_files)
     hits = parse_access_log(lines.filter(F.col("line").contains(signature)), on_error="null")
+    alerts = hits.select(*ALERT_COLUMNS)
     writer = (
-        hits.select(*ALERT_COLUMNS)
-        .writeStream.queryName("attack_alerts")
+        alerts.writeStream.queryName("attack_alerts")
         .outputMode("append")
         .format("parquet")
         .option("checkpointLocation", checkpoint_dir)
@@ -132,4 +133,4 @@ def start_attack_alerts(
 
 
 def alerts_table(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    return spark.read.parquet(alerts_dir).select(*ALERT_COLUMNS)
+    return spark.read.schema(ALERT_SCHEMA).parquet(alerts_dir).select(*ALERT_COLUMNS)

@@ -90,3 +90,14 @@ def test_tables_read_empty_before_any_rows(spark, scratch):
     wave(spark, make_rows(0, 2, "05"), f"{scratch}/in/w0")
     jobs.run(jobs.start_daily_hits(spark, f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/out"))
     assert [(r.log_date.day, r.hits) for r in jobs.daily_hits_table(spark, f"{scratch}/out").collect()] == [(5, 2)]
+
+
+def test_alerts_read_empty_before_any_batch(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    jobs.run(jobs.start_attack_alerts(spark, f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/alerts"))
+    assert jobs.alerts_table(spark, f"{scratch}/alerts").count() == 0
+    wave(spark, [("f", 1, "x CHAR(45,113,55,45,90,45)"), ("f", 2, "y")], f"{scratch}/in/w0")
+    jobs.run(jobs.start_attack_alerts(spark, f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/alerts"))
+    assert [r.line_no for r in jobs.alerts_table(spark, f"{scratch}/alerts").collect()] == [1]

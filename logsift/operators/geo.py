@@ -5,11 +5,14 @@ Scale notes
 * Hits are counted per address *before* any join.  One crawler can send a
   tenth of all hits; the partial aggregation folds its rows inside each task,
   so the join sees one row per (address, key) instead of every hit.
-* Joins carry no broadcast hint.  Spark's planner broadcasts a side only when
-  its measured or estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
-  (adaptive execution re-checks it from the real shuffle sizes) and falls
-  back to a sort-merge join otherwise, with skewed partitions split by
-  ``spark.sql.adaptive.skewJoin``.
+* Joins carry no broadcast hint unless the side has a proven size bound.
+  Spark's planner broadcasts a side only when its measured or estimated size
+  is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution
+  re-checks it from the real shuffle sizes) and falls back to a sort-merge
+  join otherwise, with skewed partitions split by
+  ``spark.sql.adaptive.skewJoin``.  The one explicit broadcast is of the
+  addresses above a share of all hits, of which there are at most one over
+  that share (:func:`geolocate_split`).
 * A range join (``address BETWEEN start AND end``) would plan as a nested
   loop.  Instead each block is listed under every /24 bucket it covers, the
   addresses are equi-joined on their bucket, and the range test runs inside

@@ -89,9 +89,18 @@ def first_k(df: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
     return df.orderBy(*[F.col(c).asc() if isinstance(c, str) else c for c in order]).limit(k)
 
 
-def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Total ascending order by the given keys (range-partitioned sort)."""
-    return df.orderBy(*[F.col(k).asc() for k in keys])
+def sort_by_key(df: DataFrame, *keys: str, bounded: bool = False) -> DataFrame:
+    """Total ascending order by the given keys.
+
+    By default a range-partitioned sort, which scales with the data.  With
+    ``bounded=True``, for results bounded by the calendar or by k, the rows
+    are gathered into one partition and sorted there, which saves the
+    sampling pass of a range partitioning.
+    """
+    order = [F.col(k).asc() for k in keys]
+    if bounded:
+        return df.repartition(1).sortWithinPartitions(*order)
+    return df.orderBy(*order)
 
 
 def sort_by_count(df: DataFrame, count: str, key: str) -> DataFrame:

@@ -70,7 +70,8 @@ def bot_stats_monthly(spark: SparkSession, data_dir: str, out_dir: str | None =
 def bot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bot and non-bot hits for valid months, ascending."""
     stats = monthly_bot_stats(cleaned_agents(spark, data_dir))
-    return sort_by_key(stats.filter(F.col("month").isNotNull()).select("month", "bot_hits", "nonbot_hits"), "month")
+    valid_months = stats.filter(F.col("month").isNotNull()).select("month", "bot_hits", "nonbot_hits")
+    return sort_by_key(valid_months, "month", bounded=True)
 
 
 def os_bot_hits(spark: SparkSession, data_dir: str) -> DataFrame:

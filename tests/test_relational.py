@@ -51,6 +51,7 @@ def test_total_distinct_and_orders(spark):
     assert sorted(tuple(r) for r in distinct_values(df, "w", "n").collect()) == [("a", 2), ("b", 2), ("c", 5)]
     assert [r.w for r in sort_by_count(df, "n", "w").collect()] == ["c", "a", "a", "b"]
     assert [r.w for r in sort_by_key(df, "w").collect()] == ["a", "a", "b", "c"]
+    assert [r.w for r in sort_by_key(df.repartition(3), "w", bounded=True).collect()] == ["a", "a", "b", "c"]
     assert [r.w for r in first_k(df, 2, "w").collect()] == ["a", "a"]
     assert [r.w for r in sample_rows(df, 3, "w").collect()] == ["a", "a", "b"]
 

@@ -215,3 +215,34 @@ def test_article_months_match_python_rules(spark, lines):
         month = third[:7] if re.match(r"[0-9]{4}-[0-9]{2}-", third) else None
         expected.append((month, len(fields)))
     assert got == expected
+
+
+_octet = st.sampled_from(["0", "1", "9", "10", "99", "127", "192", "255", "256", "01", "00", "1000", "", "a"])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(_octet, _octet, _octet, _octet, st.sampled_from(["", "/0", "/8", "/24", "/25", "/32", "/33", "/07", "/"])), min_size=20, max_size=80))
+def test_ipv4_and_cidr_match_python_ipaddress(spark, parts):
+    import ipaddress
+
+    from logsift.functions.ipv4 import cidr_end, cidr_prefix, cidr_start, ipv4_to_long
+
+    texts = [".".join(p[:4]) + p[4] for p in parts]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(
+        ipv4_to_long(F.col("t")).alias("v"), cidr_start(F.col("t")).alias("s"), cidr_end(F.col("t")).alias("e"), cidr_prefix(F.col("t")).alias("p")
+    ).collect()
+    for text, row in zip(texts, got):
+        try:
+            addr = int(ipaddress.IPv4Address(text))
+        except ValueError:
+            addr = None
+        assert row.v == addr, text
+        net = None
+        if "/" in text and re.fullmatch(r"[0-9.]+/(3[0-2]|[12]?[0-9])", text):
+            try:
+                net = ipaddress.ip_network(text, strict=False)
+            except ValueError:
+                net = None
+        expected = (int(net.network_address), int(net.broadcast_address), net.prefixlen) if net else (None, None, None)
+        assert (row.s, row.e, row.p) == expected, text

@@ -16,7 +16,7 @@ from logsift.operators.logs import for_page
 from logsift.operators.relational import first_k, top_k
 from logsift.plans import inputs
 from logsift.plans.traffic import MAIN_PAGE
-from logsift.sources.lines import tag_by_file
+from logsift.sources.lines import read_tables, tag_by_file
 from logsift.sources.reports import read_keyed_json, read_tsv, write_keyed_json, write_tsv
 
 
@@ -148,8 +148,9 @@ TAG_RULES = (("addr-country", "lookup"), ("access.log", "log"))
 
 
 def tagged_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines per (tag, file) over the mixed log and lookup inputs, tagged by file name."""
-    mixed = inputs.access_lines(spark, data_dir).select("file").unionByName(
-        inputs.ip_lookup_lines(spark, data_dir).select("file")
-    )
+    """Lines per (tag, file) over the mixed log and lookup inputs, tagged by file name.
+
+    Both inputs are read by one file scan; only the ``file`` column is read.
+    """
+    mixed = read_tables(spark, data_dir, ["access_lines", "ip_lookup_lines"]).select("file")
     return tag_by_file(mixed, TAG_RULES).groupBy("tag", "file").agg(F.count(F.lit(1)).alias("lines"))

@@ -23,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """Several tables stored as ``<data_dir>/<name>.parquet`` in one scan.
+
+    Schemas are merged by column name; a column missing from a table is NULL
+    in its rows.
+    """
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in names]
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster when the scan yields fewer partitions than cores.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators.logs import LOG_FIELDS, parse_access_log
 from logsift.plans import inputs
+from logsift.sources.lines import read_line_table, spread
 
 TABLE_COLUMNS = ("file", "line_no", *LOG_FIELDS, "month")
 QUARANTINE_COLUMNS = ("file", "line_no", "line")
@@ -97,7 +98,12 @@ def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def ingest_access_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest every file of the log tree and return the written typed table."""
+    """Ingest every file of the log tree and return the written typed table.
+
+    Every Parquet line file below ``<data_dir>/access_lines.parquet`` is read,
+    however deeply nested, including folders outside the expected years.
+    """
     out = inputs.out_folder(spark, out_dir, "ingest_access_logs")
-    ingest_lines(spark, inputs.spread_access_lines(spark, data_dir), out)
+    tree = read_line_table(spark, f"{data_dir.rstrip('/')}/access_lines.parquet", recursive=True)
+    ingest_lines(spark, spread(tree), out)
     return read_ingested(spark, out)

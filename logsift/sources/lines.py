@@ -48,10 +48,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_line_table(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """A Parquet line table (``file, line_no, line`` or similar)."""
+def read_line_table(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> DataFrame:
+    """A Parquet line table (``file, line_no, line`` or similar).
+
+    ``recursive`` reads every Parquet file below the given folders, however
+    deeply nested (a year/month/server tree of line files).
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.parquet(*paths)
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    return reader.parquet(*paths)
 
 
 def read_lines(

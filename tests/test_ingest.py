@@ -58,3 +58,12 @@ def test_ingest_when_one_kind_is_empty(spark, scratch):
     assert ingest_lines(spark, bad, f"{scratch}/bad") == {"rows_read": 1, "valid": 0, "quarantined": 1}
     assert read_ingested(spark, f"{scratch}/bad").count() == 0
     assert [r.line_no for r in read_quarantine(spark, f"{scratch}/bad").collect()] == [3]
+
+
+def test_line_tables_are_read_recursively(spark, scratch):
+    from logsift.sources.lines import read_line_table
+
+    df = spark.createDataFrame(ROWS, "file string, line_no bigint, line string")
+    df.limit(1).write.parquet(f"{scratch}/tree/2012/11/a")
+    df.filter("line_no > 1").write.parquet(f"{scratch}/tree/2013/x/y/b")
+    assert read_line_table(spark, f"{scratch}/tree", recursive=True).count() == 3

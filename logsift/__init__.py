@@ -11,7 +11,9 @@ Layout:
 * ``logsift.functions`` - Column expressions (log grammar, tokenizers, IPv4).
 * ``logsift.sources``   - readers and writers for line files and reports.
 * ``logsift.operators`` - DataFrame -> DataFrame building blocks.
-* ``logsift.plans``     - end-to-end reports over a folder of input tables.
+* ``logsift.plans``     - end-to-end reports over a folder of input tables,
+  listed by name in ``logsift.plans.catalog`` and runnable with
+  ``python -m logsift REPORT DATA_DIR``.
 * ``logsift.streaming`` - incremental versions of the reports over arriving files.
 """
 

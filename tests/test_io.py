@@ -120,3 +120,14 @@ def test_keyed_json_with_several_values(spark, scratch):
     write_keyed_json(df, "day", ["hits", "note"], out, order=[F.col("hits").desc()], single_file=True)
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines == ['"2012-01-01"\t[3,"x\\"y"]', "null\t[1,null]"]
+
+
+def test_read_tables_in_one_scan(spark, scratch):
+    from logsift.sources.lines import read_tables
+
+    spark.createDataFrame([("logs/a/access.log-20120101", 1, "x")], "file string, line_no bigint, line string").write.parquet(f"{scratch}/t/access_lines.parquet")
+    spark.createDataFrame([("lookup/addr-country-0001.tsv", "ip\tc")], "file string, line string").write.parquet(f"{scratch}/t/ip_lookup_lines.parquet")
+    df = read_tables(spark, f"{scratch}/t", ["access_lines", "ip_lookup_lines"])
+    rows = sorted((r.file, r.line_no, r.line) for r in df.collect())
+    assert rows == [("logs/a/access.log-20120101", 1, "x"), ("lookup/addr-country-0001.tsv", None, "ip\tc")]
+    assert df.select("file")._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1

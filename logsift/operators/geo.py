@@ -167,11 +167,17 @@ def geolocate_split(hits: DataFrame, lookup: DataFrame, share: float = 0.01) ->
     hot = hot_addresses(hits, share).select("ip", F.lit(True).alias("_hot"))
     hot_lookup = lookup.join(hot, "ip", "left_semi").select("ip", F.col("country").alias("_hot_country"))
     tagged = hits.join(F.broadcast(hot), "ip", "left").join(F.broadcast(hot_lookup), "ip", "left")
-    salted = tagged.withColumn(
-        "_salt", F.when(F.col("_hot"), F.monotonically_increasing_id() + 1).otherwise(F.lit(0).cast("bigint"))
+    # The join key pairs the address with a salt: 0 for ordinary hits and for
+    # every lookup row, a distinct positive number for each hot hit.  Keeping
+    # both in one key column stops the optimizer from turning the constant
+    # lookup salt into a filter and shuffling on the address alone.
+    salt = F.when(F.col("_hot"), F.monotonically_increasing_id() + 1).otherwise(F.lit(0).cast("bigint"))
+    salted = tagged.withColumn("_key", F.struct(F.col("ip").alias("ip"), salt.alias("salt")))
+    keyed_lookup = lookup.select(
+        F.struct(F.col("ip").alias("ip"), F.lit(0).cast("bigint").alias("salt")).alias("_key"), "country"
     )
-    placed = salted.join(lookup.withColumn("_salt", F.lit(0).cast("bigint")), ["ip", "_salt"], "left")
+    placed = salted.join(keyed_lookup, "_key", "left")
     country = F.coalesce(F.col("_hot_country"), F.col("country"))
     return placed.withColumn("country", country).filter(F.col("country").isNotNull()).drop(
-        "_salt", "_hot", "_hot_country"
+        "_key", "_hot", "_hot_country"
     )

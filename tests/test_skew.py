@@ -69,3 +69,25 @@ def test_hot_addresses_are_joined_apart_with_the_same_rows(spark):
     with conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
         plan = geo.geolocate_split(hits, lookup, 0.05)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+
+
+def test_split_spreads_hot_rows_without_adaptive_execution(spark):
+    # Made-up hits: one address sends nearly all of them.
+    hot = spark.range(4000).select(F.lit("10.0.0.127").alias("ip"), F.col("id").cast("string").alias("url"))
+    cold = spark.range(400).select(F.concat(F.lit("10.1."), (F.col("id") % 40).cast("string"), F.lit(".1")).alias("ip"), F.lit("/q").alias("url"))
+    hits = hot.unionByName(cold)
+    lookup = spark.createDataFrame([("10.0.0.127", "B")] + [(f"10.1.{i}.1", "A") for i in range(40)], "ip string, country string")
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    with conf(spark, **settings):
+        def partitions_of_hot(df):
+            hot_rows = df.filter(F.col("ip") == "10.0.0.127").select(F.spark_partition_id().alias("p"))
+            return hot_rows.distinct().count(), hot_rows.count()
+
+        plain = partitions_of_hot(geo.geolocate(hits, lookup))
+        split = partitions_of_hot(geo.geolocate_split(hits, lookup, 0.05))
+    assert plain == (1, 4000)
+    assert split[1] == 4000 and split[0] == 8

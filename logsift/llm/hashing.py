@@ -23,7 +23,11 @@ def hashed_words(texts: list[bytes], letters: np.ndarray) -> tuple[np.ndarray, n
     edges = np.flatnonzero(np.diff(data > 0))
     first, last = edges[::2] + 1, edges[1::2]
     # A word's hash is a polynomial in its bytes: a difference of running sums, shifted to the word's start.
-    sums = np.cumsum(data * np.cumprod(np.full(len(data), BASE)))
-    word = mixed((sums[last] - sums[first - 1]) * np.cumprod(np.full(len(data), INVERSE))[first])
+    # Both long arrays are worked on in place, as they take eight times the memory of the texts.
+    sums = np.cumprod(np.full(len(data), BASE))
+    np.cumsum(np.multiply(sums, data, out=sums), out=sums)
+    word = sums[last] - sums[first - 1]
+    sums[:] = INVERSE
+    word = mixed(word * np.cumprod(sums, out=sums)[first])
     ends = np.cumsum([len(t) + 1 for t in texts]) + 1
-    return word, data[last] * np.uint64(256) + data[last - 1], np.diff(np.searchsorted(first, ends), prepend=0)
+    return word, data[last].astype(np.uint64) * np.uint64(256) + data[last - 1], np.diff(np.searchsorted(first, ends), prepend=0)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.texts import free_name
+from logsift.llm.texts import bound_batches, free_name
 from logsift.sources.lines import read_table
 
 UNKNOWN = "und"
@@ -228,6 +228,7 @@ def identify(docs: DataFrame, models: LanguageModels | None, text_col: str = "te
     accepted; so is every text when there is no model.  Among equal languages
     the first in order wins.  Columns of these names are replaced.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(models)
     result, columns = free_name(docs, "identified"), ["lang_pred", "lang_score", "lang_accepted"]
 

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.texts import free_name
+from logsift.llm.texts import bound_batches, free_name
 from logsift.sources.lines import read_table
 
 SPACE = "▁"
@@ -135,6 +135,7 @@ def read_model(model_file: str | None = None) -> bytes:
 
 def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add the ids of every whole text; NULL gives NULL, an empty text no ids."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<int>")
@@ -148,6 +149,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str =
 
 def decode(encoded: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """Add the text of every array of ids; NULL gives NULL."""
+    bound_batches(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")

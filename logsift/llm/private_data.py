@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.texts import UPPER, document_key, free_name, stored, words
+from logsift.llm.texts import UPPER, bound_batches, document_key, free_name, stored, words
 from logsift.sources.lines import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -91,6 +91,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach:
                 rows.append(([dict(zip(names[0], x)) for x in found], [dict(zip(names[1], x)) for x in near]))
             yield pd.DataFrame(rows, columns=["found", "near"])
 
+    bound_batches(docs.sparkSession)
     return docs.select(document_key(id_col, text_col).alias("doc"), search(F.col(text_col)).alias("s")).select("doc", "s.found", "s.near")
 
 

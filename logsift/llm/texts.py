@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.session import fresh_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Everything between words: ASCII characters that are neither digits nor lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -43,6 +44,16 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def bound_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Send at most ``rows`` rows to a Python worker at once from now on.
+
+    Spark's default of 10,000 suits short rows; that many whole texts can
+    outgrow an executor.  A smaller setting of the session stays.
+    """
+    if int(spark.conf.get(BATCH_ROWS)) > rows:
+        spark.conf.set(BATCH_ROWS, rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared root and read it back.
 

@@ -35,8 +35,8 @@ def word_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return stored(index, "word-index")
 
 
-def find_windows(index: DataFrame, wanted: DataFrame, slack: int = 0) -> DataFrame:
-    """Where the windows occur: ``doc, start`` (word number from 1), ``length, item, exact``.
+def find_windows(docs: DataFrame, index: DataFrame, wanted: DataFrame, id_col: str = "doc_id", text_col: str = "text", slack: int = 0) -> DataFrame:
+    """Where the windows occur in ``docs``, whose ``word_index`` is given: ``doc, start`` (word number from 1), ``length, item, exact``.
 
     With ``slack`` above 0, places that hold all words of a window in any
     order, with up to that many more words on either side of where the rarest
@@ -57,7 +57,10 @@ def find_windows(index: DataFrame, wanted: DataFrame, slack: int = 0) -> DataFra
         .filter(F.col("start") > 1 - F.lit(max(slack, 1)))
         .distinct()
     )
-    places = stored(places.join(wanted, "window").select("doc", "start", "item", F.col("tokens").alias("window")), "places")
+    places = places.join(wanted, "window").groupBy("doc").agg(F.collect_list(F.struct("start", "item", F.col("tokens").alias("window"))).alias("places"))
+    # Texts are smaller to move than their words, and only those with a possible place are split again.
+    texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text")).join(stored(places, "places"), "doc")
+    candidates = texts.select("doc", "places", words(F.col("text")).alias("tokens")).select("doc", "tokens", F.inline("places"))
     length = F.size("window")
 
     def around(margin: int) -> Column:
@@ -67,7 +70,7 @@ def find_windows(index: DataFrame, wanted: DataFrame, slack: int = 0) -> DataFra
     exact = F.when(F.col("start") < 1, False).otherwise(around(0) == F.col("window"))
     near = F.size(F.array_except("window", around(slack))) == 0 if slack else F.lit(False)
     return (
-        index.join(places, "doc").withColumn("exact", exact).filter(F.col("exact") | near)
+        candidates.withColumn("exact", exact).filter(F.col("exact") | near)
         .select("doc", "start", length.alias("length"), "item", "exact").distinct()
     )
 
@@ -85,7 +88,7 @@ def contamination(
     words; items without an id count in ``n_hit`` only.
     """
     index = word_index(docs, id_col, text_col)
-    found = find_windows(index, windows(items, item_col, item_text_col, size))
+    found = find_windows(docs, index, windows(items, item_col, item_text_col, size), id_col, text_col)
     # Windows overlap: each adds only the words beyond the furthest one before it.
     before = Window.partitionBy("doc").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")

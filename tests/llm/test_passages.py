@@ -79,7 +79,7 @@ def test_contamination_equals_brute_force(spark):
 def test_close_words_in_any_order(spark):
     docs = table(spark, [(1, "x red green blue y"), (2, "x blue p red green y"), (3, "red q q q q green blue")])
     items = decontaminate.windows(spark.createDataFrame([(9, "Red green blue")], "item long, text string"), "item", "text", 13)
-    found = decontaminate.find_windows(decontaminate.word_index(docs, "doc_id", "text"), items, slack=3)
+    found = decontaminate.find_windows(docs, decontaminate.word_index(docs, "doc_id", "text"), items, slack=3)
     assert {(r.doc.id, r.exact) for r in found.collect()} == {(1, True), (2, False)}
 
 

@@ -10,9 +10,7 @@ Scale notes
   is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution
   re-checks it from the real shuffle sizes) and falls back to a sort-merge
   join otherwise, with skewed partitions split by
-  ``spark.sql.adaptive.skewJoin``.  The one explicit broadcast is of the
-  addresses above a share of all hits, of which there are at most one over
-  that share (:func:`geolocate_split`).
+  ``spark.sql.adaptive.skewJoin``.
 * A range join (``address BETWEEN start AND end``) would plan as a nested
   loop.  Instead each block is listed under every /24 bucket it covers, the
   addresses are equi-joined on their bucket, and the range test runs inside
@@ -54,18 +52,28 @@ def clean_ip_lookup(lookup_lines: DataFrame, line_col: str = "line") -> DataFram
     )
 
 
+def _by_address(lookup: DataFrame) -> DataFrame:
+    """The lookup keyed by its address in a struct.
+
+    The cleaned lookup ends in a grouping by ``ip``.  A join on ``ip`` would
+    reuse that partitioning, and Spark splits a crawler's many hits over
+    several tasks only where both sides are shuffled for the join itself.
+    """
+    return lookup.withColumn("_address", F.struct("ip")).drop("ip")
+
+
 def geolocate(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     """Inner, many-to-one join of hits to the cleaned lookup on the exact address.
 
     ``lookup`` has one row per ip, so the join never adds rows; unmatched
     hits are left out.
     """
-    return hits.join(lookup, "ip", "inner")
+    return hits.join(_by_address(lookup), F.struct("ip") == F.col("_address"), "inner").drop("_address")
 
 
 def unlocated(hits: DataFrame, lookup: DataFrame) -> DataFrame:
     """Hits whose address has no country in the lookup."""
-    return hits.join(lookup.select("ip"), "ip", "left_anti")
+    return hits.join(_by_address(lookup.select("ip")), F.struct("ip") == F.col("_address"), "left_anti")
 
 
 def hits_per_address(hits: DataFrame, *keys: str) -> DataFrame:
@@ -140,44 +148,3 @@ def country_hits_by_network(hits: DataFrame, blocks: DataFrame, *keys: str) -> D
         return per_ip.join(located, "ip").groupBy("country", *keys).agg(F.sum("hits").alias("hits"))
     located = locate_addresses(hits_per_address(hits), blocks, carry=("hits",))
     return located.filter(F.col("country").isNotNull()).groupBy("country").agg(F.sum("hits").alias("hits"))
-
-
-def hot_addresses(hits: DataFrame, share: float) -> DataFrame:
-    """Addresses sending more than ``share`` of all hits, with their hit counts.
-
-    At most ``1 / share`` addresses can qualify, so the result has a proven
-    size bound whatever the data.  Costs one aggregation over the hits.
-    """
-    per_ip = hits_per_address(hits)
-    total = per_ip.agg(F.sum("hits")).scalar()
-    return per_ip.filter(F.col("hits") > total * F.lit(share))
-
-
-def geolocate_split(hits: DataFrame, lookup: DataFrame, share: float = 0.01) -> DataFrame:
-    """:func:`geolocate` with hot addresses kept out of any one shuffle partition.
-
-    Addresses above ``share`` of all hits (at most ``1 / share`` of them) get
-    their country from a broadcast of their own lookup rows.  Their hits then
-    carry a per-row salt that no lookup row has, so in the join that places
-    every other hit they are spread evenly over the partitions instead of
-    meeting in one.  The hits are read once by the join (plus once by
-    :func:`hot_addresses`).  Use it where adaptive skew-join splitting is not
-    available; the rows equal those of :func:`geolocate`.
-    """
-    hot = hot_addresses(hits, share).select("ip", F.lit(True).alias("_hot"))
-    hot_lookup = lookup.join(hot, "ip", "left_semi").select("ip", F.col("country").alias("_hot_country"))
-    tagged = hits.join(F.broadcast(hot), "ip", "left").join(F.broadcast(hot_lookup), "ip", "left")
-    # The join key pairs the address with a salt: 0 for ordinary hits and for
-    # every lookup row, a distinct positive number for each hot hit.  Keeping
-    # both in one key column stops the optimizer from turning the constant
-    # lookup salt into a filter and shuffling on the address alone.
-    salt = F.when(F.col("_hot"), F.monotonically_increasing_id() + 1).otherwise(F.lit(0).cast("bigint"))
-    salted = tagged.withColumn("_key", F.struct(F.col("ip").alias("ip"), salt.alias("salt")))
-    keyed_lookup = lookup.select(
-        F.struct(F.col("ip").alias("ip"), F.lit(0).cast("bigint").alias("salt")).alias("_key"), "country"
-    )
-    placed = salted.join(keyed_lookup, "_key", "left")
-    country = F.coalesce(F.col("_hot_country"), F.col("country"))
-    return placed.withColumn("country", country).filter(F.col("country").isNotNull()).drop(
-        "_key", "_hot", "_hot_country"
-    )

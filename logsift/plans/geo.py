@@ -152,5 +152,5 @@ def tagged_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both inputs are read by one file scan; only the ``file`` column is read.
     """
-    mixed = read_tables(spark, data_dir, ["access_lines", "ip_lookup_lines"]).select("file")
+    mixed = read_tables(spark, data_dir, ["access_lines", "ip_lookup_lines"], "file string")
     return tag_by_file(mixed, TAG_RULES).groupBy("tag", "file").agg(F.count(F.lit(1)).alias("lines"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators.logs import LOG_FIELDS, parse_access_log
 from logsift.plans import inputs
-from logsift.sources.lines import read_line_table, spread
+from logsift.sources.lines import read_line_table
 
 TABLE_COLUMNS = ("file", "line_no", *LOG_FIELDS, "month")
 QUARANTINE_COLUMNS = ("file", "line_no", "line")
@@ -68,7 +68,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[st
         F.count_if(F.col("kind") == "valid").alias("valid"),
         F.count_if(F.col("kind") == "quarantine").alias("quarantined"),
     )
-    observed.write.mode("overwrite").partitionBy("kind", "month").parquet(f"{out_dir}/data")
+    observed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "month").parquet(f"{out_dir}/data")
     audit = {k: int(v) for k, v in counts.get.items()}
     spark.createDataFrame([audit]).select("rows_read", "valid", "quarantined").coalesce(1).write.mode(
         "overwrite"
@@ -105,5 +105,5 @@ def ingest_access_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = inputs.out_folder(spark, out_dir, "ingest_access_logs")
     tree = read_line_table(spark, f"{data_dir.rstrip('/')}/access_lines.parquet", recursive=True)
-    ingest_lines(spark, spread(tree), out)
+    ingest_lines(spark, tree, out)
     return read_ingested(spark, out)

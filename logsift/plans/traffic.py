@@ -14,7 +14,7 @@ from logsift.functions.accesslog import file_date, is_bot, referrer_host, utc_da
 from logsift.operators.logs import exclude_urls, filter_matches, for_page, parse_access_log, rejects
 from logsift.operators.relational import count_by, first_k, top_k
 from logsift.plans import inputs
-from logsift.sources.lines import spread, under_folder
+from logsift.sources.lines import under_folder
 from logsift.sources.reports import read_keyed_json, read_tsv, write_keyed_json, write_tsv
 
 MAIN_PAGE = "Main_Page"
@@ -30,7 +30,7 @@ def parsed_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines the parser rejects, written to a quarantine folder (Parquet) and returned."""
-    bad = rejects(inputs.spread_access_lines(spark, data_dir)).select("file", "line_no", "line")
+    bad = rejects(inputs.access_lines(spark, data_dir)).select("file", "line_no", "line")
     out = inputs.out_folder(spark, out_dir, "access_log_rejects")
     bad.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -114,11 +114,11 @@ def status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bytes_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits, bytes served (0 if none known) and hits of unknown size per page group."""
+    """Hits, bytes served (0 if none known, NULL beyond BIGINT) and hits of unknown size per page group."""
     hits = inputs.hits(spark, data_dir)
     return hits.groupBy("wikipage").agg(
         F.count(F.lit(1)).alias("hits"),
-        F.coalesce(F.try_sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.when(F.count("size") == 0, 0).otherwise(F.try_sum("size")).cast("bigint").alias("bytes"),
         F.count_if(F.col("size").isNull()).alias("dash_sizes"),
     )
 
@@ -145,7 +145,7 @@ def month_folder_daily_hits(spark: SparkSession, data_dir: str, folder: str = "l
     pushed into the scan and other folders' data is skipped.
     """
     lines = under_folder(inputs.access_lines(spark, data_dir), folder)
-    return daily_hit_counts(parse_access_log(spread(lines), on_error="drop"))
+    return daily_hit_counts(parse_access_log(lines, on_error="drop"))
 
 
 def late_lines_by_day(spark: SparkSession, data_dir: str, rotation: str = ROTATION_TIME) -> DataFrame:

@@ -23,29 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str], schema: str) -> DataFrame:
     """Several tables stored as ``<data_dir>/<name>.parquet`` in one scan.
 
-    Schemas are merged by column name; a column missing from a table is NULL
-    in its rows.
+    ``schema`` lists the columns to read, so no file is opened to find them;
+    a column missing from a table is NULL in its rows.
     """
     paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in names]
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer partitions than cores.
-
-    Parsing and tokenizing are CPU-bound per line.  A table stored as a few
-    large row groups, or a day of logs in one gzip file (which cannot be
-    split), would leave every core but one idle.  In that case the rows are
-    dealt round-robin over ``defaultParallelism`` partitions; a large input
-    already has far more partitions than cores and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_line_table(spark: SparkSession, paths: str | Sequence[str], recursive: bool = False) -> DataFrame:

@@ -35,17 +35,21 @@ def latest_rows(
     keys: Sequence[str],
     values: Sequence[str],
     snapshot_dir: str | None = None,
+    until: int | None = None,
 ) -> DataFrame:
     """The current table: for every key, the values written by its latest batch.
 
     NULL keys are ordinary keys here (a NULL month is a real group).  With a
-    ``snapshot_dir`` made by :func:`compact`, only later batches are read.
+    ``snapshot_dir`` made by :func:`compact`, only later batches are read; ``until`` leaves out
+    batches after that one.
     """
     written = spark.read.parquet(result_dir).select(*keys, *values, "batch_id")
+    if until is not None:
+        written = written.filter(F.col("batch_id") <= until)
     if snapshot_dir:
         snapshot = spark.read.parquet(snapshot_dir).select(*keys, *values, "batch_id")
         covered = snapshot.agg(F.max("batch_id")).scalar()
-        written = snapshot.unionByName(written.filter(F.col("batch_id") > covered))
+        written = snapshot.unionByName(written.filter(F.col("batch_id") > F.coalesce(covered, F.lit(-1))))
     latest = written.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
@@ -66,6 +70,7 @@ def compact(
     batches after it are read.  Nothing is deleted: ``snapshot_dir`` should be
     a new folder for each compaction.
     """
-    current = latest_rows(spark, result_dir, keys, values, previous_snapshot)
-    last = spark.read.parquet(result_dir).agg(F.max("batch_id")).scalar()
-    current.withColumn("batch_id", last).write.mode("overwrite").parquet(snapshot_dir)
+    # The last batch is fixed first: one that lands meanwhile is left to the next snapshot.
+    last = spark.read.parquet(result_dir).agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    current = latest_rows(spark, result_dir, keys, values, previous_snapshot, until=last)
+    current.withColumn("batch_id", F.lit(last)).write.mode("overwrite").parquet(snapshot_dir)

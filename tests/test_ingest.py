@@ -67,3 +67,23 @@ def test_line_tables_are_read_recursively(spark, scratch):
     df.limit(1).write.parquet(f"{scratch}/tree/2012/11/a")
     df.filter("line_no > 1").write.parquet(f"{scratch}/tree/2013/x/y/b")
     assert read_line_table(spark, f"{scratch}/tree", recursive=True).count() == 3
+
+
+def test_a_new_load_replaces_every_month(spark, scratch):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for row in ROWS[:2]:
+            ingest_lines(spark, spark.createDataFrame([row], "file string, line_no bigint, line string"), f"{scratch}/months")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.month for r in read_ingested(spark, f"{scratch}/months").collect()] == ["2012-12"]
+
+
+def test_bytes_beyond_bigint_are_unknown(spark, scratch):
+    from logsift.plans.traffic import bytes_by_page
+
+    # Invented lines: two hits whose sizes add up to more than a BIGINT holds, and one of unknown size.
+    line = '10.0.0.1 - - [30/Nov/2012:10:00:00 -0800] "GET /wiki/{} HTTP/1.1" 200 {} "-" "a"'
+    rows = [("f", i, line.format(*x)) for i, x in enumerate([("Big", 9 * 10**18), ("Big", 9 * 10**18), ("None", "-"), ("Small", 7)])]
+    spark.createDataFrame(rows, "file string, line_no bigint, line string").write.parquet(f"{scratch}/access_lines.parquet")
+    assert {r.wikipage: r.bytes for r in bytes_by_page(spark, scratch).collect()} == {"Big": None, "None": 0, "Small": 7}

@@ -127,7 +127,7 @@ def test_read_tables_in_one_scan(spark, scratch):
 
     spark.createDataFrame([("logs/a/access.log-20120101", 1, "x")], "file string, line_no bigint, line string").write.parquet(f"{scratch}/t/access_lines.parquet")
     spark.createDataFrame([("lookup/addr-country-0001.tsv", "ip\tc")], "file string, line string").write.parquet(f"{scratch}/t/ip_lookup_lines.parquet")
-    df = read_tables(spark, f"{scratch}/t", ["access_lines", "ip_lookup_lines"])
+    df = read_tables(spark, f"{scratch}/t", ["access_lines", "ip_lookup_lines"], "file string, line_no bigint, line string")
     rows = sorted((r.file, r.line_no, r.line) for r in df.collect())
     assert rows == [("logs/a/access.log-20120101", 1, "x"), ("lookup/addr-country-0001.tsv", None, "ip\tc")]
     assert df.select("file")._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1

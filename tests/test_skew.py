@@ -31,6 +31,7 @@ def test_hot_address_is_split_in_sort_merge_join(spark):
     hits = hot.unionByName(cold).repartition(8)
     lookup = spark.range(200).select(F.concat(F.lit("10.1."), F.col("id").cast("string"), F.lit(".1")).alias("ip"), F.lit("A").alias("country"))
     lookup = lookup.unionByName(spark.createDataFrame([("10.0.0.127", "B")], "ip string, country string"))
+    lookup = lookup.groupBy("ip").agg(F.max("country").alias("country"))  # ends like the cleaned lookup
     with conf(
         spark,
         **{
@@ -51,43 +52,3 @@ def test_hot_address_is_split_in_sort_merge_join(spark):
     assert counts == {"B": 60000, "A": 6000}
     assert "SortMergeJoin" in plan
     assert "isSkewJoin=true" in final or "skew=true" in final.lower()
-
-
-def test_hot_addresses_are_joined_apart_with_the_same_rows(spark):
-    # Made-up hits: a crawler address with most of them, and a spread of others.
-    hot = spark.range(5000).select(F.lit("10.0.0.127").alias("ip"), F.col("id").cast("string").alias("url"))
-    cold = spark.range(3000).select(F.concat(F.lit("10.1."), (F.col("id") % 300).cast("string"), F.lit(".1")).alias("ip"), F.lit("/q").alias("url"))
-    unplaced = spark.range(2000).select(F.lit("10.9.9.9").alias("ip"), F.lit("/u").alias("url"))
-    hits = hot.unionByName(cold).unionByName(unplaced)
-    lookup = spark.createDataFrame(
-        [("10.0.0.127", "B")] + [(f"10.1.{i}.1", "A") for i in range(0, 300, 2)], "ip string, country string"
-    )
-    assert sorted(r.ip for r in geo.hot_addresses(hits, 0.05).collect()) == ["10.0.0.127", "10.9.9.9"]
-    split = sorted(tuple(r) for r in geo.geolocate_split(hits, lookup, 0.05).select("ip", "url", "country").collect())
-    plain = sorted(tuple(r) for r in geo.geolocate(hits, lookup).select("ip", "url", "country").collect())
-    assert split == plain and len(split) == 5000 + 1500
-    with conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
-        plan = geo.geolocate_split(hits, lookup, 0.05)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
-
-
-def test_split_spreads_hot_rows_without_adaptive_execution(spark):
-    # Made-up hits: one address sends nearly all of them.
-    hot = spark.range(4000).select(F.lit("10.0.0.127").alias("ip"), F.col("id").cast("string").alias("url"))
-    cold = spark.range(400).select(F.concat(F.lit("10.1."), (F.col("id") % 40).cast("string"), F.lit(".1")).alias("ip"), F.lit("/q").alias("url"))
-    hits = hot.unionByName(cold)
-    lookup = spark.createDataFrame([("10.0.0.127", "B")] + [(f"10.1.{i}.1", "A") for i in range(40)], "ip string, country string")
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "8",
-    }
-    with conf(spark, **settings):
-        def partitions_of_hot(df):
-            hot_rows = df.filter(F.col("ip") == "10.0.0.127").select(F.spark_partition_id().alias("p"))
-            return hot_rows.distinct().count(), hot_rows.count()
-
-        plain = partitions_of_hot(geo.geolocate(hits, lookup))
-        split = partitions_of_hot(geo.geolocate_split(hits, lookup, 0.05))
-    assert plain == (1, 4000)
-    assert split[1] == 4000 and split[0] == 8

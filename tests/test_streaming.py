@@ -101,3 +101,29 @@ def test_alerts_read_empty_before_any_batch(spark, scratch):
     wave(spark, [("f", 1, "x CHAR(45,113,55,45,90,45)"), ("f", 2, "y")], f"{scratch}/in/w0")
     jobs.run(jobs.start_attack_alerts(spark, f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/alerts"))
     assert [r.line_no for r in jobs.alerts_table(spark, f"{scratch}/alerts").collect()] == [1]
+
+
+def test_snapshots_keep_later_batches(spark, scratch, monkeypatch):
+    from logsift.streaming import tables
+
+    result = f"{scratch}/totals"
+
+    def put(batch, rows):
+        spark.createDataFrame(rows, "day string, hits long").write.parquet(f"{result}/batch_id={batch}")
+
+    put(0, [])
+    tables.compact(spark, result, ["day"], ["hits"], f"{scratch}/empty")
+    put(1, [("a", 1)])
+    read = lambda snapshot: sorted(tuple(r) for r in tables.latest_rows(spark, result, ["day"], ["hits"], snapshot).collect())
+    assert read(f"{scratch}/empty") == [("a", 1)]
+
+    current = tables.latest_rows
+
+    def late(*args, **kwargs):  # a batch lands while the snapshot is being made
+        put(2, [("a", 5), ("b", 2)])
+        return current(*args, **kwargs)
+
+    monkeypatch.setattr(tables, "latest_rows", late)
+    tables.compact(spark, result, ["day"], ["hits"], f"{scratch}/busy")
+    monkeypatch.undo()
+    assert read(f"{scratch}/busy") == [("a", 5), ("b", 2)]

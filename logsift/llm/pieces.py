@@ -35,19 +35,26 @@ class PieceCoder:
         special = [self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i) for i in ids]
         self.byte_ids = {int(self.model.id_to_piece(i)[1:-1], 16): i for i in ids if self.model.is_byte(i)}
         pieces = {self.model.id_to_piece(i): (self.model.get_score(i), i) for i in ids if not special[i] and not self.model.is_byte(i)}
-        #: Every beginning of a piece, with the score and id of the piece that it is, or None.
-        self.pieces = {p[:n]: pieces.get(p[:n]) for p in pieces for n in range(1, len(p) + 1)}
+        #: Pieces by their first character: the ways to go on from there, and the score and id of the piece so far, or None.
+        self.pieces: dict[str, tuple] = {}
+        for p in pieces:
+            ways = self.pieces
+            for n, character in enumerate(p, 1):
+                ways = ways.setdefault(character, ({}, *pieces.get(p[:n], (None, None))))[0]
         self.longest = max(map(len, pieces), default=1)
         self.unknown = (min((s for s, _ in pieces.values()), default=0) - 10, -1)
         self.bytes_of = [b"" if special[i] else self.model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for byte, i in self.byte_ids.items():
             self.bytes_of[i] = bytes([byte])
-        # No piece spans a place before a space mark or next to a character that longer pieces lack,
-        # so every path has a boundary there and the stretches between can be encoded, and remembered, alone.
-        joined = {c for p in pieces if len(p) > 1 for c in p} - {SPACE}
+        # No piece spans a place before a space mark or between characters of different groups, so every
+        # path has a boundary there and the stretches between can be encoded, and remembered, alone.
+        groups: list[set[str]] = []
+        for joined in {frozenset(p) - {SPACE} for p in pieces if len(p) > 1}:
+            touching = [g for g in groups if g & joined]
+            groups = [g for g in groups if not g & joined] + [set(joined).union(*touching)]
         spanned = any(SPACE in p.lstrip(SPACE) for p in pieces)
-        inner = "".join(map(re.escape, sorted(joined)))
-        self.stretches = re.compile("(?s).+" if spanned or not inner else f"(?s){SPACE}*[{inner}]+|{SPACE}+|.")
+        runs = "|".join(f"[{''.join(map(re.escape, sorted(g)))}]+" for g in sorted(groups, key=len, reverse=True) if g)
+        self.stretches = re.compile("(?s).+" if spanned or not runs else f"(?s){SPACE}*(?:{runs})|{SPACE}+|.")
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
@@ -55,23 +62,25 @@ class PieceCoder:
         """Ids of the best segmentation, given out as soon as they are certain; equal scores prefer the longer last piece."""
         best, back = {0: 0.0}, {}
         committed = 0
-        length, pieces, unknown, window = len(text), self.pieces, self.unknown, 4 * self.longest
+        length, pieces, window, none = len(text), self.pieces, 4 * self.longest, float("-inf")
         for start in range(length):
             score = best.pop(start)
             after = end = start + 1
-            found = pieces.get(text[start]) or unknown
-            while True:
-                if found:
-                    total = score + found[0]
-                    if end not in best or total > best[end]:
-                        best[end] = total
-                        back[end] = (start, found[1])
-                if end == length:
+            found = pieces.get(text[start])
+            if found is None or found[1] is None:
+                total = score + self.unknown[0]
+                if total > best.get(end, none):
+                    best[end], back[end] = total, (start, self.unknown[1])
+            while found:
+                ways, value, piece = found
+                if value is not None:
+                    total = score + value
+                    if total > best.get(end, none):
+                        best[end], back[end] = total, (start, piece)
+                if end == length or not ways:
                     break
+                found = ways.get(text[end])
                 end += 1
-                found = pieces.get(text[start:end], False)
-                if found is False:
-                    break
             if after - committed < window and after < length:
                 continue
             meeting = self._meeting(best, back, committed)

@@ -70,25 +70,27 @@ def groups_struct(line: Column, packed: Column, parts: Column) -> Column:
     return F.when(parts.isNotNull(), fast).when(packed.isNull() & line.rlike(_PATTERN), slow)
 
 
-def raw_groups(line: Column) -> Column:
-    """Struct of the nine raw groups of a line, or NULL when it does not match.
+def instant(g: Column) -> Column:
+    """The time of a struct made by :func:`groups_struct`; NULL when it is no real calendar time."""
+    return F.try_to_timestamp(g["time_raw"], F.lit(TIME_FORMAT))
 
-    As a single expression it may evaluate the grammar more than once per
-    line; ``operators.logs.parse_access_log`` keeps it to one pass.
-    """
-    packed = packed_groups(line)
-    return groups_struct(line, packed, split_groups(packed))
+
+def _written_date(ts: Column, time_raw: Column) -> Column:
+    """The date as written: the instant's date at the UTC offset that ends ``time_raw``."""
+    sign = F.substring(time_raw, 22, 1)
+    hours = F.substring(time_raw, 22, 3).try_cast("int")
+    minutes = F.concat(sign, F.substring(time_raw, 25, 2)).try_cast("int")
+    return F.date_from_unix_date(F.floor((F.unix_seconds(ts) + hours * 3600 + minutes * 60) / 86400).cast("int"))
 
 
-def typed_fields(g: Column) -> Column:
-    """Typed ``logs`` fields from the struct made by :func:`groups_struct`.
+def typed_fields(g: Column, ts: Column) -> Column:
+    """Typed ``logs`` fields from the struct made by :func:`groups_struct` and its :func:`instant`.
 
     The struct has ``is_valid`` and every field of the ``logs`` schema except
     ``line``.  A line is valid when it matches the grammar and its time is a
     real calendar time; otherwise every other field is NULL.
     """
-    ts = F.try_to_timestamp(g["time_raw"], F.lit(TIME_FORMAT))
-    valid = F.coalesce(ts.isNotNull(), F.lit(False))
+    valid = ts.isNotNull()
 
     def keep(c: Column) -> Column:
         return F.when(valid, c)
@@ -113,7 +115,7 @@ def typed_fields(g: Column) -> Column:
         keep(g["referrer"]).alias("referrer"),
         keep(g["agent"]).alias("agent"),
         keep(ts).alias("ts"),
-        keep(F.try_to_date(F.substring_index(time_raw, ":", 1), "dd/MMM/yyyy")).alias("log_date"),
+        keep(_written_date(ts, time_raw)).alias("log_date"),
         # A time that parsed has the fixed layout dd/MMM/yyyy:HH:mm:ss, so the
         # clock time as written is characters 13 to 20.
         keep(F.substring(time_raw, 13, 8)).alias("log_time"),
@@ -121,22 +123,6 @@ def typed_fields(g: Column) -> Column:
     )
 
 
-def parse_line(line: Column) -> Column:
-    """Parse one raw line into the struct of :func:`typed_fields`.
-
-    Handy for a single expression; table code should prefer
-    ``operators.logs.parse_access_log``, which evaluates the grammar once per
-    line in its own projection.
-    """
-    return typed_fields(raw_groups(line))
-
-
-def is_valid_line(line: Column) -> Column:
-    """True when the line matches the grammar and carries a real time."""
-    ts = F.try_to_timestamp(raw_groups(line)["time_raw"], F.lit(TIME_FORMAT))
-    return F.coalesce(ts.isNotNull(), F.lit(False))
-
-
 def _to_int(raw: Column, type_name: str) -> Column:
     """Digits to a number; ``-`` (and anything out of range) to NULL."""
     return F.when(raw != "-", raw.try_cast(type_name))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.accesslog import groups_struct, packed_groups, split_groups, typed_fields
+from logsift.functions.accesslog import groups_struct, instant, packed_groups, split_groups, typed_fields
 
 LOG_FIELDS = (
     "ip", "identity", "user", "time_raw", "request", "method", "url", "protocol",
@@ -54,7 +54,9 @@ def parse_access_log(lines: DataFrame, on_error: str = "null", line_col: str = "
         *keep, "line",
         F.explode(F.array(groups_struct(F.col("line"), F.col("_packed"), F.col("_parts")))).alias("_g"),
     )
-    parsed = grouped.select(*keep, "line", typed_fields(F.col("_g")).alias("_p"))
+    # The time is parsed behind a generator of its own for the same reason.
+    timed = grouped.select(*keep, "line", "_g", F.explode(F.array(instant(F.col("_g")))).alias("_ts"))
+    parsed = timed.select(*keep, "line", typed_fields(F.col("_g"), F.col("_ts")).alias("_p"))
     out = parsed.select(*keep, "line", "_p.is_valid", *[f"_p.{f}" for f in LOG_FIELDS])
     if on_error == "drop":
         return out.filter("is_valid")

@@ -24,11 +24,6 @@ def count_by(df: DataFrame, *keys: ColumnOrName, name: str = "n", having: Column
     return out.filter(having) if having is not None else out
 
 
-def sum_by(df: DataFrame, *keys: ColumnOrName, value: str, name: str | None = None) -> DataFrame:
-    """Sum of an already-counted column per key."""
-    return df.groupBy(*keys).agg(F.sum(value).alias(name or value))
-
-
 def count_by_period(df: DataFrame, ts: ColumnOrName, grain: str, name: str = "n") -> DataFrame:
     """Rows per calendar day (``day``, a DATE) or month (``month``, ``yyyy-MM``).
 

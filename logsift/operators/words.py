@@ -7,9 +7,8 @@ very frequent words ("the") are summed inside each task before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,36 +39,9 @@ def document_frequency(df: DataFrame, mode: str, doc_col: str, text_col: str = "
     return per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("books"), F.sum("n").alias("n"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over batches of tokens.
-
-    Keeps at most ``counters`` words.  Each batch is counted exactly with
-    pandas, merged into the running summary, and when more than ``counters``
-    words are held, the (counters+1)-th largest count is subtracted from all
-    and non-positive ones dropped.  Emits the surviving ``word, cnt`` rows and
-    one row with a NULL word carrying the partition's token total.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            words = batch["word"].dropna()
-            seen += len(words)
-            if words.empty:
-                continue
-            summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"word": summary.index.astype(object), "cnt": summary.values.astype("int64")})
-        total = pd.DataFrame({"word": [None], "cnt": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, mode: str, support: float, error: float, work_dir: str, text_col: str = "line") -> DataFrame:
+def heavy_hitters(
+    df: DataFrame, mode: str, support: float, error: float, work_dir: str, text_col: str = "line", groups: int = 200
+) -> DataFrame:
     """Approximate frequent words in one pass over the text.
 
     Returns every word whose exact count exceeds ``support * T`` (T is the
@@ -77,29 +49,21 @@ def heavy_hitters(df: DataFrame, mode: str, support: float, error: float, work_d
     nothing else.  Each ``n`` lies between the exact count and the exact count
     plus ``error * T``.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters;
-    summaries are merged by adding counters and subtracting the next largest
-    one, which keeps the guarantee: a word's true count exceeds its summary
-    count by at most ``(T - S) / (k + 1)``, S being the sum of the summary's
-    counters.  That bound is added to every estimate.  Memory per task and the
-    shuffled data are bounded by the number of counters, not by the text.
-
-    The merged summary (at most counters x partitions rows, plus the token
-    total under a NULL word) is written to ``work_dir`` once, so the text is
-    tokenized and summarized exactly once however many figures are derived
-    from the summary.
+    Every task keeps a frequent-items sketch.  A sketch tracking ``m`` words
+    overestimates by less than ``3.5 * T / m``, which sets ``m``.  The sketches
+    are merged in ``groups`` of partitions first and written to ``work_dir``,
+    so the last task merges ``groups`` sketches however long the text is.
     """
-    counters = int(-(-1 // error))  # ceil(1 / error)
-    toks = explode_tokens(df, mode, text_col)
-    summaries = toks.mapInPandas(_misra_gries(counters), schema="word string, cnt bigint")
-    summaries.groupBy("word").agg(F.sum("cnt").alias("cnt")).write.mode("overwrite").parquet(work_dir)
-    merged_all = df.sparkSession.read.parquet(work_dir)
-    t = merged_all.filter(F.col("word").isNull()).select(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
-    merged = merged_all.filter(F.col("word").isNotNull())
-    cut = merged.orderBy(F.col("cnt").desc()).offset(counters).limit(1).select("cnt")
-    cut_value = F.coalesce(cut.scalar(), F.lit(0))
-    reduced = merged.select("word", (F.col("cnt") - cut_value).alias("cnt")).filter(F.col("cnt") > 0)
-    kept = reduced.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("s"))
-    slack = (t - kept.select("s").scalar()) / F.lit(counters + 1)
-    est = (F.col("cnt") + F.floor(slack)).cast("bigint")
-    return reduced.select("word", est.alias("n")).filter(F.col("n") > F.lit(support) * t)
+    tracked = math.ceil(3.5 / error)
+    most = math.ceil(1 / (support - error))  # so many words can exceed support - error
+    toks = explode_tokens(df, mode, text_col).withColumn("part", F.spark_partition_id() % groups)
+    sketches = toks.groupBy("part").agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("tokens")
+    )
+    sketches.write.mode("overwrite").parquet(work_dir)
+    # A grouped aggregate, even by a constant, skips tasks without rows; a sketch of nothing cannot be merged.
+    merged = df.sparkSession.read.schema(sketches.schema).parquet(work_dir).groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("tokens").alias("tokens")
+    )
+    found = merged.select("tokens", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+    return found.filter(F.col("count") > F.lit(support) * F.col("tokens")).select(F.col("item").alias("word"), F.col("count").alias("n"))

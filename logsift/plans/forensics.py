@@ -45,7 +45,8 @@ def attack_requests(spark: SparkSession, data_dir: str, marker: str = MARKER) ->
 
 
 def _sources(spark: SparkSession, data_dir: str, signature: str) -> DataFrame:
-    return attack_sources(spark, data_dir, signature).filter(F.col("ip").isNotNull())
+    """The signature's senders, written first: they are few, which the joins below can then rely on."""
+    return inputs.written(attack_sources(spark, data_dir, signature).filter(F.col("ip").isNotNull()), "attack_sources")
 
 
 def attacker_other_requests(spark: SparkSession, data_dir: str, signature: str = SIGNATURE, marker: str = MARKER) -> DataFrame:
@@ -59,10 +60,8 @@ def attacker_other_requests(spark: SparkSession, data_dir: str, signature: str =
 def attack_timeline(spark: SparkSession, data_dir: str, signature: str = SIGNATURE, marker: str = MARKER) -> DataFrame:
     """Per source address and written day: signature lines, other marker lines, the rest.
 
-    The line tests become three counts per (address, day) before anything is
-    joined, so the shuffle carries small partial counts instead of raw lines,
-    and a busy address is summed inside each task.  Only then are the counts
-    restricted to the signature's senders.
+    Only the senders' hits are counted: Spark sees that their table is small
+    and moves the semi-join below the aggregation.
     """
     hits = inputs.hits(spark, data_dir)
     sig = F.col("line").contains(signature)

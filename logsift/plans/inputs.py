@@ -44,6 +44,16 @@ def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return block_countries(read_table(spark, data_dir, "net_blocks"), read_table(spark, data_dir, "geo_locations"))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back.
+
+    Spark then knows the size of a small join side before it plans the join.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def out_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """``out_dir`` when given, else a fresh folder for this run in the shared folder."""
     return out_dir if out_dir else fresh_dir(spark, name)

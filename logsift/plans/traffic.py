@@ -162,14 +162,15 @@ def late_lines_by_day(spark: SparkSession, data_dir: str, rotation: str = ROTATI
 def replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows delivered more than once, by file and line number.
 
-    A replayed row repeats its file, line number and text, so the rows are
-    counted per (file, line_no, line): a single hash aggregation with a
-    fixed-size count, which carries each row's key and text through one
-    shuffle.  A keys-only count followed by a join back for the text would
-    shuffle the whole table a second time.
+    A replayed row repeats its file, line number and text.  Places that occur
+    more than once are found from the two short key columns alone and written;
+    only the text of those few rows is then read into the count.
     """
     lines = inputs.access_lines(spark, data_dir)
-    counted = count_by(lines, "file", "line_no", "line", name="copies")
+    places = count_by(lines, "file", "line_no", name="copies").filter(F.col("copies") > 1).select("file", "line_no")
+    repeated = inputs.written(places, "replayed_places")
+    again = lines.join(repeated, lines["file"].eqNullSafe(repeated["file"]) & lines["line_no"].eqNullSafe(repeated["line_no"]), "left_semi")
+    counted = count_by(again, "file", "line_no", "line", name="copies")
     return counted.filter(F.col("copies") > 1).select("file", "line_no", "copies", "line")
 
 

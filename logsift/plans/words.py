@@ -27,14 +27,15 @@ def _counts(spark: SparkSession, data_dir: str, mode: str, lowercase: bool = Tru
 def word_count_ranked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole vocabulary under the punctuation rule, by descending count.
 
-    Written as a tab-separated ``word, n`` report in total order (range
+    Written as a tab-separated ``n, word`` report in total order (range
     partitioned, so the part files follow each other in order) and read back.
-    Punctuation-rule words hold no white space, so the report is lossless.
+    Punctuation-rule words hold no white space, so the report is lossless; the
+    count comes first because readers strip a byte-order mark that starts a file.
     """
     counts = _counts(spark, data_dir, "punct")
     out = inputs.out_folder(spark, out_dir, "word_count_ranked")
-    write_tsv(sort_by_count(counts, "n", "word"), out, ["word", "n"])
-    return read_tsv(spark, out, "word string, n bigint")
+    write_tsv(sort_by_count(counts, "n", "word"), out, ["n", "word"])
+    return read_tsv(spark, out, "n bigint, word string").select("word", "n")
 
 
 def word_top10_whitespace(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
@@ -121,8 +122,8 @@ def approx_top_words(
 
     Every word above ``support`` of all tokens is returned, none below
     ``support - error``, each count at most ``error`` of all tokens too high.
-    The merged summary is kept in ``work_dir`` (default: a fresh folder in
-    the shared checkpoint folder).
+    The summaries are kept in ``work_dir`` (default: a fresh folder in the
+    shared checkpoint folder).
     """
     work = inputs.out_folder(spark, work_dir, "approx_top_words")
     return heavy_hitters(prose_lines(spark, data_dir), "punct", support, error, work)

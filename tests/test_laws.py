@@ -126,7 +126,7 @@ def _report_lines(folder):
 def test_written_reports_are_in_order(spark, sf001, scratch):
     words.word_count_ranked(spark, sf001, out_dir=f"{scratch}/wc")
     _, lines = _report_lines(f"{scratch}/wc")
-    keys = [(-int(n), w.encode()) for w, n in (line.split("\t") for line in lines)]
+    keys = [(-int(n), w.encode()) for n, w in (line.split("\t") for line in lines)]
     assert keys == sorted(keys) and len(lines) == len(set(lines))
     traffic.daily_hits_sorted(spark, sf001, out_dir=f"{scratch}/daily")
     parts, lines = _report_lines(f"{scratch}/daily")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logsift.functions.tokenize import tokens
 from logsift.operators.relational import merge_counts, top_k
 from logsift.operators.words import document_frequency, heavy_hitters, word_counts
+from logsift.plans.words import word_count_ranked
 
 TEXT = "The cat's well-fed, (the) 42 [Exit.]"
 
@@ -85,3 +86,18 @@ def test_heavy_hitters_bounds_against_exact_counts(spark, scratch):
     for w, n in got.items():
         assert exact[w] > (support - error) * total
         assert exact[w] <= n <= exact[w] + error * total
+
+
+def test_ranked_words_keep_a_leading_byte_order_mark(spark, scratch):
+    # Made-up book that starts with U+FEFF, as many text files do.
+    rows = [("vol", 1, "﻿project"), ("vol", 2, "﻿project"), ("vol", 3, "project")]
+    spark.createDataFrame(rows, "book string, line_no bigint, line string").write.parquet(f"{scratch}/prose_lines.parquet")
+    got = [tuple(r) for r in word_count_ranked(spark, scratch).collect()]
+    assert got == [("﻿project", 2), ("project", 1)]
+
+
+def test_heavy_hitters_stay_in_the_jvm(spark, scratch):
+    df = spark.createDataFrame([("a b a",)], "line string")
+    got = heavy_hitters(df, "punct", 0.01, 0.005, f"{scratch}/summary")
+    assert {tuple(r) for r in got.collect()} == {("a", 2), ("b", 1)}
+    assert "Python" not in got._jdf.queryExecution().toString()

@@ -35,10 +35,12 @@ class PieceCoder:
         special = [self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i) for i in ids]
         self.byte_ids = {int(self.model.id_to_piece(i)[1:-1], 16): i for i in ids if self.model.is_byte(i)}
         pieces = {self.model.id_to_piece(i): (self.model.get_score(i), i) for i in ids if not special[i] and not self.model.is_byte(i)}
-        #: Pieces by their first character: the ways to go on from there, and the score and id of the piece so far, or None.
-        self.pieces: dict[str, tuple] = {}
+        #: Score and id of every piece.
+        self.pieces = pieces
+        #: The same by first character: the ways to go on from there, and the score and id of the piece so far, or None.
+        self.tree: dict[str, tuple] = {}
         for p in pieces:
-            ways = self.pieces
+            ways = self.tree
             for n, character in enumerate(p, 1):
                 ways = ways.setdefault(character, ({}, *pieces.get(p[:n], (None, None))))[0]
         self.longest = max(map(len, pieces), default=1)
@@ -62,11 +64,11 @@ class PieceCoder:
         """Ids of the best segmentation, given out as soon as they are certain; equal scores prefer the longer last piece."""
         best, back = {0: 0.0}, {}
         committed = 0
-        length, pieces, window, none = len(text), self.pieces, 4 * self.longest, float("-inf")
+        length, tree, window, none = len(text), self.tree, 4 * self.longest, float("-inf")
         for start in range(length):
             score = best.pop(start)
             after = end = start + 1
-            found = pieces.get(text[start])
+            found = tree.get(text[start])
             if found is None or found[1] is None:
                 total = score + self.unknown[0]
                 if total > best.get(end, none):

@@ -4,38 +4,103 @@ Passages (single lines, and paragraphs of several lines) and templates
 are lower-cased and reduced to words.  Their likeness is the Dice coefficient
 over word bigrams counted with repetition: twice the shared bigrams divided
 by the bigrams of both.  A passage of n bigrams can reach a score s only with
-templates of s/(2-s)*n to (2-s)/s*n bigrams, which prunes most pairs unseen.
+templates of s/(2-s)*n to (2-s)/s*n bigrams, and it then shares at least
+s/(2-s) of the template's bigrams.  So it holds one of the template's rarest
+ones, as many as it may lack and one more; all other pairs are left out unseen.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.texts import document_key, words
+from logsift.llm.texts import UPPER, document_key, words
 from logsift.sources.lines import read_table
 
-#: Licence id and the wording of its usual notice or of its permission text.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+LOWER = str.maketrans(UPPER, UPPER.lower())
+#: Names by which short notices call a licence.
+NAMES = {
+    "0BSD": ("Zero-Clause BSD License",),
+    "Apache-2.0": ("Apache License, Version 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "EPL-1.0": ("Eclipse Public License, Version 1.0",),
+    "EPL-2.0": ("Eclipse Public License, Version 2.0",),
+    "ISC": ("ISC License",),
+    "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0",),
+    "Zlib": ("zlib License",),
+}
+#: GNU licences with their versions; an id stands for "this version only" and "or any later version" alike.
+GNU = (
+    ("GPL-1.0", "General Public License", "1"),
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+GNU_NOTICES = (
+    "This work is licensed under the GNU {name}, version {version}.",
+    "Licensed under the GNU {name} v{long}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} version {version} as published by the Free Software Foundation.",
+)
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-{none}",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-{none}",
+}
+CREATIVE_COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+BSD_CONDITIONS = "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+BSD_NAMES = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+BSD_DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
+
+#: Licence id and the wording of a usual notice or of its permission text.  The
+#: BSD licences open alike, so the opening alone is reported as ``BSD``.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    *[(i, f"{verb} under the {name}.") for i, names in NAMES.items() for name in names for verb in ("Licensed", "Released")],
+    *[(i, notice.format(name=name, version=v, long=v if "." in v else f"{v}.0")) for i, name, v in GNU for notice in GNU_NOTICES],
+    *[
+        (f"CC-{short}-{v}", wording)
+        for v, scope in CREATIVE_COMMONS_VERSIONS.items()
+        for short, name in CREATIVE_COMMONS.items()
+        for wording in (
+            f"Licensed under CC {short} {v}.",
+            f"This work is licensed under a Creative Commons {name.format(none='NoDerivatives' if v == '4.0' else 'NoDerivs')} {v} {scope} License.",
+        )
+    ],
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("BSD", BSD_OPENING),
+    ("BSD-2-Clause", f"{BSD_OPENING} {BSD_CONDITIONS} {BSD_DISCLAIMER}"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("BSD-3-Clause", f"{BSD_OPENING} {BSD_CONDITIONS} {BSD_NAMES} {BSD_DISCLAIMER}"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at http://www.boost.org/LICENSE_1_0.txt)"),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide. This software is distributed without any warranty."),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("MIT", f"{MIT_GRANT}, subject to the following conditions:"),
+    ("MIT-0", f"{MIT_GRANT}."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
 )
 
 
@@ -46,6 +111,23 @@ def bigrams(tokens: Column) -> Column:
     return F.when(F.size(tokens) > 1, pairs).otherwise(F.array().cast("array<string>"))
 
 
+def rare_bigrams(wordings: Sequence[str], min_score: float) -> list[tuple[int, str, int]]:
+    """``(template, bigram, place)`` of bigrams of which a passage has at least one if it scores ``min_score``.
+
+    Any choice of enough bigrams is right; long ones that few templates have
+    are rare in other texts too, which keeps the comparisons few.
+    """
+    pairs = [[f"{a} {b}" for a, b in zip(w, w[1:])] for w in (WORD.findall(x.translate(LOWER)) for x in wordings)]
+    holding = Counter(p for own in pairs for p in set(own))
+    found = []
+    for template, own in enumerate(pairs):
+        # The small surplus keeps rounding from taking one bigram too few.
+        lacking = int(len(own) * (1 - min_score / (2 - min_score)) + 1e-9)
+        places = sorted(range(len(own)), key=lambda i: (-len(own[i]) / holding[own[i]], own[i], i))
+        found += [(template, own[i], i) for i in places[: lacking + 1]]
+    return found
+
+
 def find_licenses(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -61,43 +143,52 @@ def find_licenses(
     are reported once.  ``templates`` is a list held by the caller, so its
     bigrams are a small table that is sent to every executor.
     """
-    spark = docs.sparkSession
-    low, high = min_score / (2 - min_score), (2 - min_score) / min_score
-    rows = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(n).alias("license"), F.lit(t).alias("wording")) for i, (n, t) in enumerate(templates)])
-    wanted = spark.range(1).select(F.inline(rows)).withColumn("parts", bigrams(words(F.col("wording")))).select(
-        "template", "license", F.size("parts").alias("size"), F.explode("parts").alias("bigram")
-    ).groupBy("template", "license", "size", "bigram").agg(F.count("*").alias("times"))
-
-    sizes = {len(re.findall(r"[0-9a-z\x80-\U0010FFFF]+", wording.lower())) - 1 for _, wording in templates}
-    in_reach = [n for n in range(1, int(high * max(sizes, default=0)) + 1) if any(low * s <= n <= high * s for s in sizes)]
+    rare = rare_bigrams([wording for _, wording in templates], min_score)
 
     def numbered(kind: str, parts: Column) -> Column:
         return F.transform(parts, lambda x, i: F.struct(F.lit(kind).alias("kind"), i.alias("number"), x.alias("passage"), words(x).alias("words")))
 
     lines = numbered("line", F.split("text", "\n"))
     several = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
-    passages = (
-        docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-        .select("doc", F.inline(F.concat(lines, numbered("paragraph", several))))
-        .withColumn("length", F.size("words") - 1)
-        .filter(F.col("length").isin(in_reach))
-    )
-    found = (
-        passages.select("doc", "kind", "number", "passage", "length", F.explode(bigrams(F.col("words"))).alias("bigram"))
-        .join(F.broadcast(wanted), "bigram")
-        .filter(F.col("length").between(F.col("size") * low, F.col("size") * high))
-    )
-    keys = ["doc", "kind", "number", "passage", "length", "template", "license", "size"]
-    shared = found.groupBy(*keys, "bigram", "times").agg(F.count("*").alias("n"))
-    scored = (
-        shared.groupBy(*keys).agg(F.sum(F.least("n", "times")).alias("common"))
-        .withColumn("score", 2 * F.col("common") / (F.col("length") + F.col("size")))
-        .filter(F.col("score") >= min_score)
-    )
+    passages = with_rare_bigrams(docs, id_col, text_col, rare).select("doc", F.inline(F.concat(lines, numbered("paragraph", several))))
+    pairs = passages.withColumn("hit", F.explode(rare_places(F.col("words"), rare))).join(F.broadcast(rare_table(docs.sparkSession, rare)), F.col("hit.bigram") == F.col("bigram"))
+    scored = with_scores(pairs.dropDuplicates(["doc", "kind", "number", "template"]), templates, min_score)
     best = scored.groupBy("doc", "kind", "number", "passage").agg(F.min(F.struct((-F.col("score")).alias("rank"), "license")).alias("best"))
     return best.select(F.col("doc.id").alias(id_col), "kind", "number", F.col("best.license").alias("license"), (-F.col("best.rank")).alias("score"), "passage")
 
 
+def with_rare_bigrams(docs: DataFrame, id_col: str, text_col: str, rare: list[tuple[int, str, int]]) -> DataFrame:
+    """``doc, text, words`` of the texts that hold any rare bigram; only these can have a notice."""
+    # A one-row explode keeps Spark from splitting the text again for each use of its words.
+    texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"), F.explode(F.array(words(F.col(text_col)))).alias("words"))
+    return texts.filter(F.exists(bigrams(F.col("words")), lambda b: b.isin([b for _, b, _ in rare])))
+
+
+def rare_places(tokens: Column, rare: list[tuple[int, str, int]]) -> Column:
+    """The rare bigrams among ``tokens`` as ``bigram, at``."""
+    placed = F.transform(bigrams(tokens), lambda b, i: F.struct(b.alias("bigram"), i.alias("at")))
+    return F.filter(placed, lambda p: p["bigram"].isin([b for _, b, _ in rare]))
+
+
+def rare_table(spark: SparkSession, rare: list[tuple[int, str, int]]) -> DataFrame:
+    rows = F.array(*[F.struct(F.lit(t).alias("template"), F.lit(b).alias("bigram"), F.lit(i).alias("place")) for t, b, i in rare])
+    return spark.range(1).select(F.inline(rows))
+
+
+def with_scores(pairs: DataFrame, templates: Sequence[tuple[str, str]], min_score: float) -> DataFrame:
+    """``pairs`` of ``words`` and ``template`` that score ``min_score``, with ``license``, ``common`` bigrams and ``score``."""
+    rows = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(n).alias("license"), F.lit(t).alias("wording")) for i, (n, t) in enumerate(templates)])
+    wanted = pairs.sparkSession.range(1).select(F.inline(rows)).withColumn("parts", bigrams(words(F.col("wording")))).select(
+        "template", "license", F.size("parts").alias("size"), F.explode("parts").alias("bigram")
+    ).groupBy("template", "license", "size", "bigram").agg(F.count("*").cast("int").alias("times"))
+    wanted = wanted.groupBy("template", "license", "size").agg(F.collect_list(F.struct("bigram", "times")).alias("parts"))
+    low, high, length = min_score / (2 - min_score), (2 - min_score) / min_score, F.size("words") - 1
+    near = pairs.join(F.broadcast(wanted), "template").filter(length.between(F.col("size") * low - 1e-9, F.col("size") * high + 1e-9))
+    own = near.withColumn("own", F.explode(F.array(bigrams(F.col("words")))))
+    common = F.aggregate("parts", F.lit(0), lambda n, p: n + F.least(p["times"], F.size(F.filter("own", lambda b: b == p["bigram"]))))
+    return own.withColumn("common", F.explode(F.array(common))).withColumn("score", 2 * F.col("common") / (length + F.col("size"))).filter(F.col("score") >= min_score)
+
+
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in the whole texts of all documents."""
     return find_licenses(read_table(spark, data_dir, "documents"))

@@ -119,6 +119,28 @@ def test_license_scores_equal_brute_force(spark):
     assert (902, "paragraph", 0) in expected
 
 
+def test_no_template_is_nearer_to_another_license():
+    for name, wording in license_scan.TEMPLATES:
+        assert max(dice(wording, w) for n, w in license_scan.TEMPLATES if n != name) < 1, (name, wording)
+
+
+def test_standard_notices_get_their_own_license(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = {
+        "GPL-2.0": gnu.format("program", "General Public License", "2"),
+        "GPL-3.0": gnu.format("program", "General Public License", "3"),
+        "LGPL-2.1": gnu.format("library", "Lesser General Public License", "2.1"),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", "3"),
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+        "BSD": license_scan.BSD_OPENING,
+        "BSD-2-Clause": f"{license_scan.BSD_OPENING} {license_scan.BSD_CONDITIONS}",
+        "BSD-3-Clause": f"{license_scan.BSD_OPENING} {license_scan.BSD_CONDITIONS} {license_scan.BSD_NAMES}",
+    }
+    got = license_scan.find_licenses(table(spark, enumerate(notices.values()))).collect()
+    assert {r.doc_id: r.license for r in got} == dict(enumerate(notices))
+
+
 def test_new_shard_takes_rows_only_for_itself(spark):
     rows = spark.range(4000).withColumn("a", sharding.shard_of(sharding.F.col("id"), [1, 2, 1]))
     rows = rows.withColumn("b", sharding.shard_of(sharding.F.col("id"), [1, 2, 1, 1])).collect()

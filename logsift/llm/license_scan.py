@@ -11,6 +11,7 @@ ones, as many as it may lack and one more; all other pairs are left out unseen.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.texts import UPPER, document_key, words
+from logsift.llm.texts import UPPER, document_key, stored, words
 from logsift.sources.lines import read_table
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -111,8 +112,8 @@ def bigrams(tokens: Column) -> Column:
     return F.when(F.size(tokens) > 1, pairs).otherwise(F.array().cast("array<string>"))
 
 
-def rare_bigrams(wordings: Sequence[str], min_score: float) -> list[tuple[int, str, int]]:
-    """``(template, bigram, place)`` of bigrams of which a passage has at least one if it scores ``min_score``.
+def rare_bigrams(wordings: Sequence[str], min_score: float) -> list[tuple[int, str, int, int]]:
+    """``(template, bigram, place, size)`` of bigrams of which a passage has at least one if it scores ``min_score``.
 
     Any choice of enough bigrams is right; long ones that few templates have
     are rare in other texts too, which keeps the comparisons few.
@@ -123,8 +124,8 @@ def rare_bigrams(wordings: Sequence[str], min_score: float) -> list[tuple[int, s
     for template, own in enumerate(pairs):
         # The small surplus keeps rounding from taking one bigram too few.
         lacking = int(len(own) * (1 - min_score / (2 - min_score)) + 1e-9)
-        places = sorted(range(len(own)), key=lambda i: (-len(own[i]) / holding[own[i]], own[i], i))
-        found += [(template, own[i], i) for i in places[: lacking + 1]]
+        places = sorted(range(len(own)), key=lambda i: (-(len(own[i]) ** 2) / holding[own[i]], own[i], i))
+        found += [(template, own[i], i, len(own)) for i in places[: lacking + 1]]
     return found
 
 
@@ -141,7 +142,8 @@ def find_licenses(
     the text's lines or several-line paragraphs, from 0), ``license``, ``score`` and ``passage``.  Ties go to the licence id that
     sorts first.  NULL and empty texts have no passages; wholly repeated rows
     are reported once.  ``templates`` is a list held by the caller, so its
-    bigrams are a small table that is sent to every executor.
+    bigrams are a small table that is sent to every executor.  Notices inside
+    longer passages are found by ``find_embedded_licenses``.
     """
     rare = rare_bigrams([wording for _, wording in templates], min_score)
 
@@ -151,27 +153,70 @@ def find_licenses(
     lines = numbered("line", F.split("text", "\n"))
     several = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
     passages = with_rare_bigrams(docs, id_col, text_col, rare).select("doc", F.inline(F.concat(lines, numbered("paragraph", several))))
-    pairs = passages.withColumn("hit", F.explode(rare_places(F.col("words"), rare))).join(F.broadcast(rare_table(docs.sparkSession, rare)), F.col("hit.bigram") == F.col("bigram"))
+    low, high, length = min_score / (2 - min_score), (2 - min_score) / min_score, F.size("words") - 1
+    longest = max((size for *_, size in rare), default=0)
+    hits = passages.filter(length <= longest * high + 1e-9).withColumn("hit", F.explode(rare_places(F.col("words"), rare)))
+    pairs = hits.join(F.broadcast(rare_table(docs.sparkSession, rare)), F.col("hit.bigram") == F.col("bigram"))
+    pairs = pairs.filter(length.between(F.col("size") * low - 1e-9, F.col("size") * high + 1e-9)).drop("size")
     scored = with_scores(pairs.dropDuplicates(["doc", "kind", "number", "template"]), templates, min_score)
     best = scored.groupBy("doc", "kind", "number", "passage").agg(F.min(F.struct((-F.col("score")).alias("rank"), "license")).alias("best"))
     return best.select(F.col("doc.id").alias(id_col), "kind", "number", F.col("best.license").alias("license"), (-F.col("best.rank")).alias("score"), "passage")
 
 
-def with_rare_bigrams(docs: DataFrame, id_col: str, text_col: str, rare: list[tuple[int, str, int]]) -> DataFrame:
+def find_embedded_licenses(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_score: float = 0.8,
+) -> DataFrame:
+    """Notices anywhere in a text, whatever its lines, comment signs and blank lines.
+
+    Each rare bigram of a template sets a window of the template's length
+    where the template would stand.  Of overlapping windows that score
+    ``min_score`` the one with most shared bigrams, weighed by its score, stays.
+    Columns as in ``find_licenses``: ``kind`` is window, ``number`` the place
+    of its first word in the text, ``passage`` its words.
+    """
+    rare = rare_bigrams([wording for _, wording in templates], min_score)
+    hits = with_rare_bigrams(docs, id_col, text_col, rare).select("doc", "words", F.explode(rare_places(F.col("words"), rare)).alias("hit"))
+    start = F.col("hit.at") - F.col("place")
+    windows = hits.join(F.broadcast(rare_table(docs.sparkSession, rare)), F.col("hit.bigram") == F.col("bigram")).select(
+        "doc", "template", F.greatest(start, F.lit(0)).alias("start"),
+        F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("size") + 1 + F.least(start, F.lit(0))).alias("words"),
+    )
+    scored = with_scores(windows.dropDuplicates(["doc", "template", "start"]), templates, min_score)
+    found = F.struct(
+        (-F.col("common") * F.col("score")).alias("rank"), (-F.col("score")).alias("less"), "license", "start",
+        (F.col("start") + F.size("words")).alias("end"), F.array_join("words", " ").alias("passage"),
+    )
+
+    def added(kept: Column, new: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["start"] < new["end"]) & (new["start"] < k["end"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(new)))
+
+    ranked = scored.groupBy("doc").agg(F.array_sort(F.collect_set(found)).alias("found"))
+    kept = ranked.select("doc", F.explode(F.aggregate("found", F.slice("found", 1, 0), added)).alias("w"))
+    return kept.select(
+        F.col("doc.id").alias(id_col), F.lit("window").alias("kind"), F.col("w.start").alias("number"), "w.license", (-F.col("w.less")).alias("score"), "w.passage",
+    )
+
+
+def with_rare_bigrams(docs: DataFrame, id_col: str, text_col: str, rare: list[tuple[int, str, int, int]]) -> DataFrame:
     """``doc, text, words`` of the texts that hold any rare bigram; only these can have a notice."""
     # A one-row explode keeps Spark from splitting the text again for each use of its words.
     texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"), F.explode(F.array(words(F.col(text_col)))).alias("words"))
-    return texts.filter(F.exists(bigrams(F.col("words")), lambda b: b.isin([b for _, b, _ in rare])))
+    return texts.filter(F.exists(bigrams(F.col("words")), lambda b: b.isin(sorted({b for _, b, *_ in rare}))))
 
 
-def rare_places(tokens: Column, rare: list[tuple[int, str, int]]) -> Column:
+def rare_places(tokens: Column, rare: list[tuple[int, str, int, int]]) -> Column:
     """The rare bigrams among ``tokens`` as ``bigram, at``."""
     placed = F.transform(bigrams(tokens), lambda b, i: F.struct(b.alias("bigram"), i.alias("at")))
-    return F.filter(placed, lambda p: p["bigram"].isin([b for _, b, _ in rare]))
+    return F.filter(placed, lambda p: p["bigram"].isin(sorted({b for _, b, *_ in rare})))
 
 
-def rare_table(spark: SparkSession, rare: list[tuple[int, str, int]]) -> DataFrame:
-    rows = F.array(*[F.struct(F.lit(t).alias("template"), F.lit(b).alias("bigram"), F.lit(i).alias("place")) for t, b, i in rare])
+def rare_table(spark: SparkSession, rare: list[tuple[int, str, int, int]]) -> DataFrame:
+    rows = F.from_json(F.lit(json.dumps([{"template": t, "bigram": b, "place": i, "size": n} for t, b, i, n in rare])), "array<struct<template:int,bigram:string,place:int,size:int>>")
     return spark.range(1).select(F.inline(rows))
 
 
@@ -182,13 +227,18 @@ def with_scores(pairs: DataFrame, templates: Sequence[tuple[str, str]], min_scor
         "template", "license", F.size("parts").alias("size"), F.explode("parts").alias("bigram")
     ).groupBy("template", "license", "size", "bigram").agg(F.count("*").cast("int").alias("times"))
     wanted = wanted.groupBy("template", "license", "size").agg(F.collect_list(F.struct("bigram", "times")).alias("parts"))
-    low, high, length = min_score / (2 - min_score), (2 - min_score) / min_score, F.size("words") - 1
-    near = pairs.join(F.broadcast(wanted), "template").filter(length.between(F.col("size") * low - 1e-9, F.col("size") * high + 1e-9))
-    own = near.withColumn("own", F.explode(F.array(bigrams(F.col("words")))))
+    own = pairs.join(F.broadcast(wanted), "template").withColumn("own", F.explode(F.array(bigrams(F.col("words")))))
     common = F.aggregate("parts", F.lit(0), lambda n, p: n + F.least(p["times"], F.size(F.filter("own", lambda b: b == p["bigram"]))))
-    return own.withColumn("common", F.explode(F.array(common))).withColumn("score", 2 * F.col("common") / (length + F.col("size"))).filter(F.col("score") >= min_score)
+    return own.withColumn("common", F.explode(F.array(common))).withColumn("score", 2 * F.col("common") / (F.size("words") - 1 + F.col("size"))).filter(F.col("score") >= min_score)
 
 
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence notices in the whole texts of all documents."""
-    return find_licenses(read_table(spark, data_dir, "documents"))
+    """Licence notices in the whole texts of all documents.
+
+    A notice that fills a line or paragraph is reported as such and as a window.
+    """
+    rare = rare_bigrams([wording for _, wording in TEMPLATES], 0.8)
+    # Few texts can have a notice; these are kept, so that all texts are split into words once.
+    docs = with_rare_bigrams(read_table(spark, data_dir, "documents"), "doc_id", "text", rare)
+    docs = stored(docs.select(F.col("doc.id").alias("doc_id"), "text"), "license-texts")
+    return find_licenses(docs).unionByName(find_embedded_licenses(docs))

@@ -141,6 +141,25 @@ def test_standard_notices_get_their_own_license(spark):
     assert {r.doc_id: r.license for r in got} == dict(enumerate(notices))
 
 
+def test_notices_inside_longer_passages(spark):
+    grant = license_scan.MIT_GRANT.split()
+    comment = "/*\n * Copyright A. Person\n *\n" + "\n".join(" * " + " ".join(grant[i : i + 9]) for i in range(0, len(grant), 9)) + ", subject to the following conditions:\n *\n * More words here.\n */\nint main"
+    bsd = f"{license_scan.BSD_OPENING}\n\n{license_scan.BSD_CONDITIONS}\n\n{{}}{license_scan.BSD_DISCLAIMER} and any express or implied warranties are disclaimed. " + "More follows. " * 40
+    docs = [
+        "A short tool. Released under the MIT License. Have fun with it.",
+        comment,
+        "See below. Released under the MIT License. Licensed under CC BY-SA 4.0. The end of it.",
+        bsd.format(""),
+        bsd.format(license_scan.BSD_NAMES + "\n\n"),
+        "The licence of this text is not known. " * 9,
+        "MIT License", "", None,
+    ]
+    got = license_scan.find_embedded_licenses(table(spark, enumerate(docs))).collect()
+    expected = [(0, 3, "MIT"), (1, 3, "MIT"), (2, 2, "MIT"), (2, 7, "CC-BY-SA-4.0"), (3, 0, "BSD-2-Clause"), (4, 0, "BSD-3-Clause")]
+    assert sorted((r.doc_id, r.number, r.license) for r in got) == expected
+    assert all(r.score == 1 for r in got)
+
+
 def test_new_shard_takes_rows_only_for_itself(spark):
     rows = spark.range(4000).withColumn("a", sharding.shard_of(sharding.F.col("id"), [1, 2, 1]))
     rows = rows.withColumn("b", sharding.shard_of(sharding.F.col("id"), [1, 2, 1, 1])).collect()

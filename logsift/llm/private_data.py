@@ -1,11 +1,11 @@
 """Find personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their
-form.  Words beside them are weighed by what the corpus says about them: a
+form.  Words of the same documents are weighed by what the corpus says: a
 word reveals an entity to the degree that its pointwise mutual information
 with the entity reaches the entity's own information content, so 1 means
 that whoever reads the word can name the entity.  Words above a threshold
-are marked too, in the documents that hold the entity.
+are marked too, wherever they occur, also in documents without the entity.
 """
 
 from __future__ import annotations
@@ -62,56 +62,85 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def neighbours(text: str, found: list[tuple[str, int, int]], reach: int, width: int) -> list[tuple[str, int, int, str, str]]:
-    """Words within ``reach`` words (and ``width`` characters) of an entity: ``(term, start, end, entity, context)``."""
-    near = []
+def neighbours(text: str, found: list[tuple[str, int, int]], reach: int, width: int) -> list[tuple[str, str, str]]:
+    """Contexts of the entities: ``(term, entity, context)``.
+
+    A context is the words within ``reach`` words (and ``width`` characters) of
+    the entity.  It comes once with an empty term and once with each of its words.
+    """
+    near = set()
     for kind, start, end in found:
         low, high = max(0, start - width), end + width
         before = [m for m in WORD.finditer(text, low, start) if m.start() > low or low == 0][-reach:]
         after = [m for m in WORD.finditer(text, end, high) if m.end() < high][:reach]
-        context = " ".join(m[0] for m in (*before, *after))
+        entity, context = f"{kind}:{text[start:end]}", " ".join(m[0] for m in (*before, *after))
+        near.add(("", entity, context))
         for m in (*before, *after):
             if not m[0].isdigit() and not any(s < m.end() and m.start() < e for _, s, e in found):
-                near.append((m[0].translate(LOWER), *m.span(), f"{kind}:{text[start:end]}", context))
-    return near
+                near.add((m[0].translate(LOWER), entity, context))
+    return sorted(near)
+
+
+def without(text: str, found: list[tuple[str, int, int]]) -> str:
+    """``text`` with a space in place of every entity."""
+    parts, at = [], 0
+    for start, end in sorted(x[1:] for x in found):
+        parts.append(text[at:start])
+        at = max(at, end)
+    return " ".join([*parts, text[at:]])
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 5, width: int = 200) -> DataFrame:
-    """``doc, found, near`` of every whole text: its entities and the words beside them."""
-    kinds = "found array<struct<kind:string,start:int,end:int>>, near array<struct<term:string,start:int,end:int,entity:string,context:string>>"
+    """``doc, found, near, rest, copies`` of every whole text.
+
+    ``near`` are the contexts of its entities, ``rest`` is the text without its
+    entities (NULL if it has none), ``copies`` counts wholly repeated rows.
+    """
+    kinds = "found array<struct<kind:string,start:int,end:int>>, near array<struct<term:string,entity:string,context:string>>, rest string"
 
     @F.pandas_udf(kinds)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        names = ("kind", "start", "end"), ("term", "start", "end", "entity", "context")
+        names = ("kind", "start", "end"), ("term", "entity", "context")
         for texts in batches:
             rows = []
             for text in texts:
                 found = entities(text or "")
                 near = neighbours(text, found, reach, width) if found else []
-                rows.append(([dict(zip(names[0], x)) for x in found], [dict(zip(names[1], x)) for x in near]))
-            yield pd.DataFrame(rows, columns=["found", "near"])
+                places = [dict(zip(names[0], x)) for x in found], [dict(zip(names[1], x)) for x in near]
+                rows.append((*places, without(text, found) if found else None))
+            yield pd.DataFrame(rows, columns=["found", "near", "rest"])
 
     bound_batches(docs.sparkSession)
-    return docs.select(document_key(id_col, text_col).alias("doc"), search(F.col(text_col)).alias("s")).select("doc", "s.found", "s.near")
+    found = docs.select(document_key(id_col, text_col).alias("doc"), search(F.col(text_col)).alias("s"))
+    return found.groupBy("doc").agg(F.first("s").alias("s"), F.count("*").alias("copies")).select("doc", "s.*", "copies")
 
 
 def revealing_terms(docs: DataFrame, scanned: DataFrame, text_col: str = "text", threshold: float = 0.9, support: int = 3) -> DataFrame:
     """``term, entity, disclosure`` of words that reveal an entity.
 
     With N documents, of which n(t) hold the word, n(e) the entity and
-    n(t, e) both side by side, disclosure is log(N n(t,e) / n(t) n(e)) over
-    log(N / n(e)).  A pair needs ``support`` different contexts, so copies of
-    one passage are no evidence.
+    n(t, e) both, at any distance, disclosure is log(N n(t,e) / n(t) n(e)) over
+    log(N / n(e)).  A pair needs ``support`` different contexts of the entity, so
+    copies of one passage are no evidence: one of each document that holds the
+    word, and all that the word itself stands in.
     """
-    near = scanned.select("doc", F.explode("near").alias("near")).select("doc", "near.*")
-    pairs = near.groupBy("term", "entity").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc").alias("both")).filter(F.col("contexts") >= support)
+    near = scanned.select("doc", "copies", F.explode("near").alias("near")).select("doc", "copies", "near.*")
+    # Entities with fewer contexts have no pair with enough of them.
+    several = near.filter("term = ''").select("entity", "context").distinct().groupBy("entity").count().filter(F.col("count") >= support)
+    near = stored(near.join(several, "entity", "left_semi"), "recurring-entities")
+    held = stored(near.filter("term = ''").groupBy("doc", "entity").agg(F.min("context").alias("context"), F.first("copies").alias("copies")), "recurring-places")
+    owners = held.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    terms = scanned.filter("rest IS NOT NULL").join(held, "doc", "left_semi").select("doc", F.explode(F.array_distinct(words(F.col("rest")))).alias("term"))
+    together = terms.filter(~F.col("term").rlike("^[0-9]+$")).join(held, "doc").select("term", "entity", "context", "copies")
+    beside = near.filter("term <> ''").select("term", "entity", "context", F.lit(0).cast("long").alias("copies"))
+    together = together.union(beside).groupBy("term", "entity", "context").agg(F.sum("copies").alias("n"))
+    pairs = together.groupBy("term", "entity").agg(F.count("*").alias("contexts"), F.sum("n").alias("both")).filter(F.col("contexts") >= support)
     pairs = stored(pairs, "revealing-pairs")
     wanted = stored(pairs.select("term").distinct(), "revealing-terms")
     holding = (
-        docs.select(F.xxhash64(text_col).alias("text"), F.explode(words(F.col(text_col))).alias("term"))
-        .join(wanted, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
+        docs.select(F.explode(F.array_distinct(words(F.col(text_col)))).alias("term"))
+        .join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
     )
-    owners = near.groupBy("entity").agg(F.countDistinct("doc").alias("with_entity"))
     everything = F.lit(float(max(docs.count(), 2)))
     shared, own = F.col("both") / (F.greatest("with_term", "both") * F.col("with_entity")), 1 / F.col("with_entity")
     disclosure = F.log(everything * shared) / F.greatest(F.log(everything * own), F.lit(1e-9))
@@ -121,22 +150,36 @@ def revealing_terms(docs: DataFrame, scanned: DataFrame, text_col: str = "text",
     )
 
 
+def term_places(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc, terms``: the sorted places of every occurrence of ``terms`` outside entities, in all texts."""
+
+    @F.pandas_udf("array<struct<start:int,end:int>>")
+    def places(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+        out = []
+        for text, terms in zip(texts, wanted):
+            found, terms = entities(text), set(terms)
+            marked = [m.span() for m in WORD.finditer(text) if m[0].translate(LOWER) in terms]
+            out.append([{"start": a, "end": b} for a, b in marked if not any(s < b and a < e for _, s, e in found)])
+        return pd.Series(out, dtype=object)
+
+    keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+    holding = keyed.select("doc", F.explode(F.array_distinct(words(F.col("text")))).alias("term")).join(terms, "term")
+    # Read back with its real size, so that Spark moves whole texts only if many hold such words.
+    holding = stored(holding.groupBy("doc").agg(F.collect_set("term").alias("wanted")), "revealing-places")
+    return keyed.join(holding, "doc").select("doc", places("text", "wanted").alias("terms")).dropDuplicates(["doc"]).filter(F.size("terms") > 0)
+
+
 def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9, support: int = 3) -> DataFrame:
     """Personal data of every document: ``doc``, ``found`` and ``terms``.
 
     ``found`` are the entities by kind and position, ``terms`` the sorted
-    places of words that reveal them; positions count characters from 0, ends
+    places of words that reveal an entity of any document; positions count characters from 0, ends
     are exclusive.  NULL and empty texts have none; wholly repeated rows give
     one row.
     """
     scanned = stored(scan(docs, id_col, text_col), "private-data")
-    revealing = revealing_terms(docs, scanned, text_col, threshold, support).select(F.struct("term", "entity").alias("pair"))
-    near = scanned.select("doc", F.explode("near").alias("near")).select("doc", "near.*")
-    added = (
-        near.join(revealing, F.struct("term", "entity") == F.col("pair"), "left_semi")
-        .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
-    )
-    return scanned.select("doc", "found").dropDuplicates(["doc"]).join(added, "doc", "left")
+    revealing = stored(revealing_terms(docs, scanned, text_col, threshold, support).select("term").distinct(), "revealing-words")
+    return scanned.select("doc", "found").join(term_places(docs, revealing, id_col, text_col), "doc", "left")
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9, support: int = 3) -> DataFrame:

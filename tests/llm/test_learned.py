@@ -127,6 +127,17 @@ def test_words_that_reveal_an_entity_are_marked(spark):
     assert clean[0] == "Day a0  wrote to [EMAIL] about k0" and clean[90] is None and clean[10] == docs[6][1]
 
 
+def test_revealing_words_are_marked_at_any_distance(spark):
+    # Names and addresses are made up for the test.
+    apart = " ".join(["they", "wrote", "to", "the", "office"] * 9)
+    docs = [(i, f"Zorbian {apart} s{i} t{i} z@mail.example.com u{i}") for i in range(6)] + [(7, "Ask Zorbian, then zorbian.")]
+    docs += [(i, f"They wrote to the office about day w{i}") for i in range(10, 90)]
+    docs += [(i, f"Quentor can be reached at q@mail.example.com on all days, copied text {i}") for i in range(100, 104)]
+    texts, spans = dict(docs), private_data.private_spans(table(spark, docs)).collect()
+    marked = {r.doc.id: [texts[r.doc.id][s.start : s.end] for s in r.terms] for r in spans if r.terms}
+    assert marked == {**{i: ["Zorbian"] for i in range(6)}, 7: ["Zorbian", "zorbian"]}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-9, 9, (400, 6))

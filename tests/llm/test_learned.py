@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import random
 import re
+from inspect import signature
+from math import comb
 
 import numpy as np
 import pytest
@@ -67,6 +69,21 @@ def test_pairs_stay_while_the_threshold_is_likely():
     assert limits == sorted(limits) and all(0 < m < 0.8 * n for m, n in zip(limits, similar_texts.STEPS))
 
 
+def chance_to_lose(similarity, limits):
+    """How often a pair falls under a limit at any step, when its values match independently."""
+    kept, done = np.ones(1), 0
+    for step, limit in zip(similar_texts.STEPS, limits):
+        n = step - done
+        kept = np.convolve(kept, [comb(n, m) * similarity**m * (1 - similarity) ** (n - m) for m in range(n + 1)])
+        kept[:limit], done = 0, step
+    return 1 - kept.sum()
+
+
+def test_pairs_at_the_threshold_are_hardly_ever_lost():
+    tolerance = signature(similar_texts.similar_texts).parameters["tolerance"].default
+    assert chance_to_lose(0.8, similar_texts.least_matches(0.8, tolerance)) < 2e-5
+
+
 @pytest.fixture(scope="module")
 def coder():
     return pieces.PieceCoder(pieces.read_model())

@@ -8,12 +8,6 @@ The grammar below accepts anything after the agent's closing quote, because
 real logs often end in a space or carry extra fields.  It does not understand
 backslash-escaped quotes: a ``\\"`` inside the agent simply ends the quoted
 field early and the rest falls into the open tail.
-
-Parsing runs the regular expression once per line: ``regexp_replace`` rewrites
-a matching line into its nine groups joined by NUL characters, and ``split``
-cuts them apart.  A line that itself contains a NUL character cannot be
-packed that way, so it takes an exact fallback with one ``regexp_extract`` per
-group; such lines are rare and almost always broken anyway.
 """
 
 from __future__ import annotations
@@ -22,56 +16,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Groups: ip, identity, user, time, request, status, size, referrer, agent.
+# DOTALL lets the open tail also accept line terminators.
 LOG_PATTERN = (
-    r'^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\d{3}|-) (\d+|-) "([^"]*)" "([^"]*)".*$'
+    r'(?s)^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\d{3}|-) (\d+|-) "([^"]*)" "([^"]*)".*$'
 )
-# The same grammar with DOTALL, so the open tail also accepts line terminators.
-_PATTERN = "(?s)" + LOG_PATTERN
+# A status or size of "-" is no number and becomes NULL.
+LOG_SCHEMA = "ip string, identity string, user string, time_raw string, request string, status int, size bigint, referrer string, agent string"
+
+# The older layout without referrer and agent; only spaces may follow.
+COMMON_PATTERN = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\d{3}|-) (\d+|-) *'
+COMMON_SCHEMA = "ip string, identity string, user string, time_raw string, request string, status int, size bigint"
 
 # Time as written in the brackets: day, English month, year, time, UTC offset.
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-FIELDS = ("ip", "identity", "user", "time_raw", "request", "status_raw", "size_raw", "referrer", "agent")
-
-_SEP = "\u0000"
-_PACKED = _SEP + _SEP.join(f"${i}" for i in range(1, 10))
-
 # Where a wiki page title starts inside a URL, and what ends it.
 WIKIPAGE_PATTERN = r"(?:/wiki/|index\.php\?title=)([^ &]*)"
 
 
-def packed_groups(line: Column) -> Column:
-    """The line rewritten as its nine groups, each preceded by a NUL.
-
-    NULL when the line itself holds a NUL (the packing would be ambiguous).
-    A line that does not match comes back unchanged, so it does not start
-    with a NUL.
-    """
-    return F.when(F.instr(line, _SEP) == 0, F.regexp_replace(line, F.lit(_PATTERN), F.lit(_PACKED)))
-
-
-def split_groups(packed: Column) -> Column:
-    """Array of the nine groups of a packed line; NULL when it did not match."""
-    return F.when(F.startswith(packed, F.lit(_SEP)), F.split(F.substring(packed, 2, 1 << 30), _SEP, -1))
-
-
-def groups_struct(line: Column, packed: Column, parts: Column) -> Column:
-    """Struct of the nine raw groups of a line.
-
-    ``packed`` and ``parts`` are the columns made by :func:`packed_groups` and
-    :func:`split_groups`.  Lines holding a NUL take the slow, exact path of
-    one ``regexp_extract`` per group.  The struct is NULL when the line does
-    not match.
-    """
-    fast = F.struct(*[F.get(parts, i).alias(name) for i, name in enumerate(FIELDS)])
-    slow = F.struct(
-        *[F.regexp_extract(line, _PATTERN, i + 1).alias(name) for i, name in enumerate(FIELDS)]
-    )
-    return F.when(parts.isNotNull(), fast).when(packed.isNull() & line.rlike(_PATTERN), slow)
-
-
 def instant(g: Column) -> Column:
-    """The time of a struct made by :func:`groups_struct`; NULL when it is no real calendar time."""
+    """The time of a struct of raw groups (``LOG_SCHEMA``); NULL when it is no real calendar time."""
     return F.try_to_timestamp(g["time_raw"], F.lit(TIME_FORMAT))
 
 
@@ -84,7 +48,7 @@ def _written_date(ts: Column, time_raw: Column) -> Column:
 
 
 def typed_fields(g: Column, ts: Column) -> Column:
-    """Typed ``logs`` fields from the struct made by :func:`groups_struct` and its :func:`instant`.
+    """Typed ``logs`` fields from a struct of raw groups (``LOG_SCHEMA``) and its :func:`instant`.
 
     The struct has ``is_valid`` and every field of the ``logs`` schema except
     ``line``.  A line is valid when it matches the grammar and its time is a
@@ -110,8 +74,8 @@ def typed_fields(g: Column, ts: Column) -> Column:
         keep(F.get(tokens, 0)).alias("method"),
         keep(url).alias("url"),
         keep(F.when(has_three, F.get(tokens, 2))).alias("protocol"),
-        keep(_to_int(g["status_raw"], "int")).alias("status"),
-        keep(_to_int(g["size_raw"], "bigint")).alias("size"),
+        keep(g["status"]).alias("status"),
+        keep(g["size"]).alias("size"),
         keep(g["referrer"]).alias("referrer"),
         keep(g["agent"]).alias("agent"),
         keep(ts).alias("ts"),
@@ -123,11 +87,6 @@ def typed_fields(g: Column, ts: Column) -> Column:
     )
 
 
-def _to_int(raw: Column, type_name: str) -> Column:
-    """Digits to a number; ``-`` (and anything out of range) to NULL."""
-    return F.when(raw != "-", raw.try_cast(type_name))
-
-
 def wikipage(url: Column) -> Column:
     """Page title after the first ``/wiki/`` or ``index.php?title=``.
 

@@ -16,6 +16,8 @@ Scale notes
   addresses are equi-joined on their bucket, and the range test runs inside
   that join.  A /24 bucket holds at most 256 addresses and the blocks that
   cover it, so no bucket can grow with the data.
+* IPv6 blocks are found by equality alone: each address is listed once per
+  prefix length that any block has (at most 129), cut to that many bits.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.ipv4 import cidr_end, cidr_prefix, cidr_start, ipv4_to_long
+from logsift.functions.ipv6 import cidr6_prefix, ipv6_number, network_bits
 
 # Width of the buckets used by the block range join, as a shift of the address.
 BUCKET_SHIFT = 8
@@ -148,3 +151,53 @@ def country_hits_by_network(hits: DataFrame, blocks: DataFrame, *keys: str) -> D
         return per_ip.join(located, "ip").groupBy("country", *keys).agg(F.sum("hits").alias("hits"))
     located = locate_addresses(hits_per_address(hits), blocks, carry=("hits",))
     return located.filter(F.col("country").isNotNull()).groupBy("country").agg(F.sum("hits").alias("hits"))
+
+
+def block_countries_v6(blocks: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every IPv6 block with its prefix length, leading bits and country name (NULL when unknown)."""
+    names = locations.select("geoname_id", F.col("country_name").alias("country"))
+    parsed = blocks.select(
+        "network", "geoname_id", cidr6_prefix(F.col("network")).alias("prefix"), ipv6_number(F.substring_index("network", "/", 1)).alias("number")
+    ).filter(F.col("prefix").isNotNull() & F.col("number").isNotNull())
+    cut = parsed.withColumn("bits", network_bits(F.col("number"), F.col("prefix")))
+    return cut.join(names, "geoname_id", "left").select("network", "prefix", "bits", "country")
+
+
+def locate_addresses_v6(addresses: DataFrame, blocks: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Longest-prefix block for each distinct IPv6 address, as :func:`locate_addresses` does for IPv4.
+
+    ``blocks`` comes from :func:`block_countries_v6`.  Addresses keep the text
+    they have in ``addresses``; different texts of one address get one block.
+    """
+    lengths = blocks.agg(F.collect_set("prefix")).scalar()
+    numbered = addresses.select("ip", *carry, ipv6_number(F.col("ip")).alias("number")).filter(F.col("number").isNotNull())
+    spread = numbered.withColumn("prefix", F.explode(lengths)).withColumn("bits", network_bits(F.col("number"), F.col("prefix")))
+    best = spread.join(blocks, ["prefix", "bits"]).groupBy("ip").agg(
+        *[F.max(c).alias(c) for c in carry], F.max_by(F.struct("network", "country"), F.col("prefix")).alias("b")
+    )
+    return best.select("ip", *carry, "b.network", "b.country")
+
+
+def country_hits_by_network_v6(hits: DataFrame, blocks: DataFrame) -> DataFrame:
+    """IPv6 hits per country through the most specific block; hits are counted per address first."""
+    located = locate_addresses_v6(hits_per_address(hits), blocks, carry=("hits",))
+    return located.filter(F.col("country").isNotNull()).groupBy("country").agg(F.sum("hits").alias("hits"))
+
+
+def address_countries(addresses: DataFrame, lookup: DataFrame, blocks: DataFrame, blocks_v6: DataFrame) -> DataFrame:
+    """``ip, country, located_by`` of every distinct address that can be placed.
+
+    The exact lookup comes first (``lookup``); addresses that it lacks get the
+    country of their most specific IPv4 or IPv6 block (``block``).
+    """
+    known = addresses.select("ip").join(lookup, "ip", "left")
+    left = known.filter(F.col("country").isNull()).select("ip")
+    by_block = locate_addresses(left, blocks).unionByName(locate_addresses_v6(left, blocks_v6)).filter(F.col("country").isNotNull())
+    by_lookup = known.filter(F.col("country").isNotNull())
+    return by_lookup.select("ip", "country", F.lit("lookup").alias("located_by")).unionByName(by_block.select("ip", "country", F.lit("block").alias("located_by")))
+
+
+def with_country(hits: DataFrame, places: DataFrame) -> DataFrame:
+    """Every hit with ``country`` and ``located_by`` from :func:`address_countries`; unplaced hits get NULL and ``none``."""
+    joined = hits.join(_by_address(places), F.struct("ip") == F.col("_address"), "left").drop("_address")
+    return joined.withColumn("located_by", F.coalesce("located_by", F.lit("none")))

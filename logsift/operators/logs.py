@@ -14,10 +14,15 @@ fields a report does not read and no row ever leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from logsift.functions.accesslog import groups_struct, instant, packed_groups, split_groups, typed_fields
+from logsift.functions.accesslog import COMMON_PATTERN, COMMON_SCHEMA, LOG_PATTERN, LOG_SCHEMA, instant, typed_fields
+from logsift.sources.regex_table import regex_table
 
 LOG_FIELDS = (
     "ip", "identity", "user", "time_raw", "request", "method", "url", "protocol",
@@ -27,6 +32,57 @@ LOG_FIELDS = (
 ON_ERROR = ("null", "drop", "fail")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a log line is written: a pattern whose groups are the named, typed columns of ``schema``.
+
+    The columns are among those of ``LOG_SCHEMA``; ``time_raw`` must be there.
+    """
+
+    name: str
+    pattern: str
+    schema: str
+
+
+COMBINED = Layout("combined", LOG_PATTERN, LOG_SCHEMA)
+COMMON = Layout("common", COMMON_PATTERN, COMMON_SCHEMA)
+
+
+def _with_all_groups(col: str, schema: str) -> Column:
+    """A struct of raw groups with every field of ``LOG_SCHEMA``, those that ``schema`` lacks as NULL."""
+    if schema == LOG_SCHEMA:
+        return F.col(col)
+    given = StructType.fromDDL(schema).names
+    return F.struct(*[(F.col(col)[f.name] if f.name in given else F.lit(None).cast(f.dataType)).alias(f.name) for f in StructType.fromDDL(LOG_SCHEMA)])
+
+
+def parse_layouts(lines: DataFrame, layouts: Sequence[Layout] = (COMBINED, COMMON), line_col: str = "line") -> DataFrame:
+    """Parse log lines of several layouts into one typed table.
+
+    A line has the first layout whose pattern it matches with a real calendar
+    time; ``layout`` names it, and fields that the layout lacks are NULL.  A
+    line without a layout has ``is_valid`` false and NULL fields.  Later
+    layouts are only tried on lines that are left over.  Other columns are
+    carried through.
+    """
+    keep = [*(c for c in lines.columns if c != line_col), "line"]
+    rows = lines.select(*keep[:-1], F.col(line_col).alias("line"))
+    best: tuple[str, ...] = ()  # layout, groups and time of the lines parsed so far
+    for layout in layouts:
+        if best:
+            rows = rows.withColumn("_left", F.when(F.col("_ts").isNull(), F.col("line")))
+        grouped = regex_table(rows, layout.pattern, layout.schema, "_left" if best else "line", [*keep, *best], into="_new")
+        # The time is parsed behind a generator of its own, so it is parsed once.
+        timed = grouped.select(*keep, *best, "_new", F.explode(F.array(instant(F.col("_new")))).alias("_time"))
+        name, groups, time = F.when(F.col("_time").isNotNull(), layout.name), _with_all_groups("_new", layout.schema), F.col("_time")
+        if best:
+            known = F.col("_ts").isNotNull()
+            name, groups, time = F.coalesce("layout", name), F.when(known, F.col("_g")).otherwise(groups), F.coalesce("_ts", time)
+        rows, best = timed.select(*keep, name.alias("layout"), groups.alias("_g"), time.alias("_ts")), ("layout", "_g", "_ts")
+    parsed = rows.select(*keep, "layout", typed_fields(F.col("_g"), F.col("_ts")).alias("_p"))
+    return parsed.select(*keep, "layout", "_p.is_valid", *[f"_p.{f}" for f in LOG_FIELDS])
+
+
 def parse_access_log(lines: DataFrame, on_error: str = "null", line_col: str = "line") -> DataFrame:
     """Parse raw access-log lines.
 
@@ -41,23 +97,7 @@ def parse_access_log(lines: DataFrame, on_error: str = "null", line_col: str = "
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
-    keep = [c for c in lines.columns if c != line_col]
-    line = F.col(line_col).alias("line")
-    # The grammar runs exactly once per line.  Its packed result and the
-    # split groups are columns of their own, and the groups come out of a
-    # one-row ``explode``: Catalyst never pushes a filter below a generator,
-    # so a report's filter on a parsed field cannot copy the regular
-    # expression into the scan's filter and evaluate it a second time.
-    packed = lines.select(*keep, line, packed_groups(F.col(line_col)).alias("_packed"))
-    split = packed.select(*keep, "line", "_packed", split_groups(F.col("_packed")).alias("_parts"))
-    grouped = split.select(
-        *keep, "line",
-        F.explode(F.array(groups_struct(F.col("line"), F.col("_packed"), F.col("_parts")))).alias("_g"),
-    )
-    # The time is parsed behind a generator of its own for the same reason.
-    timed = grouped.select(*keep, "line", "_g", F.explode(F.array(instant(F.col("_g")))).alias("_ts"))
-    parsed = timed.select(*keep, "line", typed_fields(F.col("_g"), F.col("_ts")).alias("_p"))
-    out = parsed.select(*keep, "line", "_p.is_valid", *[f"_p.{f}" for f in LOG_FIELDS])
+    out = parse_layouts(lines, (COMBINED,), line_col).drop("layout")
     if on_error == "drop":
         return out.filter("is_valid")
     if on_error == "fail":

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.tokenize import tokens
@@ -25,20 +25,38 @@ def word_counts(df: DataFrame, mode: str, text_col: str = "line", lowercase: boo
     return explode_tokens(df, mode, text_col, lowercase).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def counts_per_document(df: DataFrame, mode: str, doc_col: str, text_col: str = "line") -> DataFrame:
+    """``<doc_col>, word, n``: occurrences of every word in every document."""
+    return explode_tokens(df, mode, text_col, keep=(doc_col,)).groupBy(doc_col, "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def document_frequency(df: DataFrame, mode: str, doc_col: str, text_col: str = "line") -> DataFrame:
     """``word, books, n``: in how many documents each word occurs, and how often.
 
     Counted per (document, word) first, so a frequent word is spread over
     as many tasks as there are documents before the second aggregation.
     """
-    per_doc = (
-        explode_tokens(df, mode, text_col, keep=(doc_col,))
-        .groupBy(doc_col, "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_doc = counts_per_document(df, mode, doc_col, text_col)
     return per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("books"), F.sum("n").alias("n"))
 
 
+def keywords(df: DataFrame, mode: str, doc_col: str, k: int = 10, text_col: str = "line") -> DataFrame:
+    """The ``k`` words that best set each document apart: ``<doc_col>, rank, word, n, books, score``.
+
+    A word scores its occurrences in the document times the logarithm of all
+    documents by those that hold it, rounded to six decimals; ties go by word.
+    Words that every document holds are left out.  Spark keeps the first ``k``
+    rows of each document in every task before it shuffles them.
+    """
+    per_doc = counts_per_document(df, mode, doc_col, text_col)
+    total = df.agg(F.count_distinct(doc_col)).scalar()
+    spread = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("books")).select(F.struct("word").alias("same"), "books")
+    # Keyed by a struct, both sides are shuffled for the join alone, so Spark can split a word that every document has.
+    scored = per_doc.join(spread.filter(F.col("books") < total), F.struct("word") == F.col("same")).withColumn("score", F.round(F.col("n") * F.ln(total / F.col("books")), 6))
+    best = Window.partitionBy(doc_col).orderBy(F.col("score").desc(), F.col("word").asc())
+    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(doc_col, "rank", "word", "n", "books", "score")
+
+
 def heavy_hitters(
     df: DataFrame, mode: str, support: float, error: float, work_dir: str, text_col: str = "line", groups: int = 200
 ) -> DataFrame:

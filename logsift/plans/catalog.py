@@ -14,6 +14,7 @@ REPORTS: dict[str, Report] = {
     # access-log loading and checks
     "parse_access_log": traffic.parsed_access_log,
     "ingest_access_logs": ingest.ingest_access_logs,
+    "multi_layout_log_load": ingest.multi_layout_log_load,
     "access_log_rejects": traffic.access_log_rejects,
     "ingest_audit": geo.ingest_audit,
     "tagged_input_counts": geo.tagged_input_counts,
@@ -53,6 +54,8 @@ REPORTS: dict[str, Report] = {
     "block_countries": geo.block_countries,
     "network_countries": geo.network_countries,
     "country_hits_by_network": geo.country_hits_by_network,
+    "country_hits_by_network_v6": geo.country_hits_by_network_v6,
+    "enriched_hits": geo.enriched_hits,
     "lookup_block_disagreement": geo.lookup_block_disagreement,
     # user agents
     "os_hits": agents.os_hits,
@@ -74,6 +77,8 @@ REPORTS: dict[str, Report] = {
     # articles
     "articles_by_month": articles.articles_by_month,
     "article_month_rejects": articles.article_month_rejects,
+    "article_dump_load": articles.article_dump_load,
+    "page_upkeep_report": articles.page_upkeep_report,
     # words
     "word_count_ranked": words.word_count_ranked,
     "word_top10_whitespace": words.word_top10_whitespace,
@@ -84,6 +89,7 @@ REPORTS: dict[str, Report] = {
     "word_top20_h_prefix": words.word_top20_h_prefix,
     "word_top40_alnum": words.word_top40_alnum,
     "word_document_frequency": words.word_document_frequency,
+    "book_keywords": words.book_keywords,
     "merge_partial_counts": words.merge_partial_counts,
     "approx_top_words": words.approx_top_words,
     # exports

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.functions.accesslog import is_bot
 from logsift.operators import geo
+from logsift.operators.agents import with_os
 from logsift.operators.logs import for_page
 from logsift.operators.relational import first_k, top_k
 from logsift.plans import inputs
@@ -87,6 +89,30 @@ def country_hits_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.country_hits_by_network(inputs.hits(spark, data_dir), inputs.blocks(spark, data_dir)).select("country", "hits")
 
 
+def country_hits_by_network_v6(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched hits of IPv6 addresses, in any text form, per country of their longest-prefix block."""
+    return geo.country_hits_by_network_v6(inputs.hits(spark, data_dir), inputs.blocks_v6(spark, data_dir)).select("country", "hits")
+
+
+ENRICHED_COLUMNS = ("file", "line_no", "ip", "ts", "log_date", "url", "wikipage", "status", "size", "os", "bot", "country", "located_by")
+
+
+def enriched_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every hit with its country, operating system and bot flag, written as one Parquet table.
+
+    Each address is placed once, by the exact lookup or else by its network
+    block, and the hits are joined to the result.  Addresses are taken from
+    the raw lines (all before the first space), so no line is parsed twice.
+    """
+    lines = inputs.access_lines(spark, data_dir)
+    addresses = lines.select(F.substring_index("line", " ", 1).alias("ip")).distinct()
+    places = geo.address_countries(addresses, inputs.lookup(spark, data_dir), inputs.blocks(spark, data_dir), inputs.blocks_v6(spark, data_dir))
+    hits = with_os(inputs.hits(spark, data_dir)).withColumn("bot", F.coalesce(is_bot(F.col("agent")), F.lit(False)))
+    out = inputs.out_folder(spark, out_dir, "enriched_hits")
+    geo.with_country(hits, inputs.written(places, "address_countries")).select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def unlocated_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits whose address the lookup cannot place."""
     hits = inputs.hits(spark, data_dir).select("ip", "log_date", "url", "line")

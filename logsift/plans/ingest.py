@@ -3,8 +3,9 @@
 One scan, one parse and one write produce both outputs under ``out_dir``:
 
 * ``data/kind=valid/month=yyyy-MM/`` - the typed table of valid rows,
-  partitioned by the month of the written date;
-* ``data/kind=quarantine/`` - the invalid rows (``file, line_no, line``);
+  partitioned by the month of the written date; read it with ``read_ingested``;
+* ``data/kind=quarantine/`` - the invalid rows (``file, line_no, line``); read
+  them with ``read_quarantine``;
 * ``audit/`` - one JSON row with the numbers of rows read, valid and
   quarantined, taken from ``observe`` metrics of the write.
 
@@ -17,10 +18,12 @@ replaces all outputs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.operators.logs import LOG_FIELDS, parse_access_log
+from logsift.operators.logs import COMBINED, COMMON, LOG_FIELDS, Layout, parse_layouts
 from logsift.plans import inputs
 from logsift.sources.lines import read_line_table
 
@@ -32,32 +35,24 @@ DATA_SCHEMA = (
     "file string, line_no bigint, ip string, identity string, user string, time_raw string, "
     "request string, method string, url string, protocol string, status int, size bigint, "
     "referrer string, agent string, ts timestamp, log_date date, log_time string, wikipage string, "
-    "line string, kind string, month string"
+    "line string, layout string, kind string, month string"
 )
 
 
-def table_path(out_dir: str) -> str:
-    """Folder of the typed, month-partitioned table."""
-    return f"{out_dir}/data/kind=valid"
-
-
-def quarantine_path(out_dir: str) -> str:
-    """Folder of the quarantined lines."""
-    return f"{out_dir}/data/kind=quarantine"
-
-
-def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, int]:
+def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str, layouts: Sequence[Layout] = (COMBINED,)) -> dict[str, int]:
     """Parse ``lines`` (file, line_no, line); write table, quarantine and audit.
 
+    A line in none of the ``layouts`` is invalid.
     Returns the audit counts; ``rows_read = valid + quarantined`` always.
     """
-    parsed = parse_access_log(lines, on_error="null")
+    parsed = parse_layouts(lines, layouts)
     valid = F.col("is_valid")
     rows = parsed.select(
         "file",
         "line_no",
         *LOG_FIELDS,
         F.when(~valid, F.col("line")).alias("line"),
+        "layout",
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("kind"),
         F.when(valid, F.date_format("log_date", "yyyy-MM")).alias("month"),
     )
@@ -82,9 +77,12 @@ def _written(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     return spark.read.schema(DATA_SCHEMA).parquet(f"{out_dir}/data").filter(F.col("kind") == kind)
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed table written by :func:`ingest_lines` (empty when no line was valid)."""
-    return _written(spark, out_dir, "valid").select(*TABLE_COLUMNS)
+def read_ingested(spark: SparkSession, out_dir: str, columns: Sequence[str] = TABLE_COLUMNS) -> DataFrame:
+    """The typed table written by :func:`ingest_lines` (empty when no line was valid).
+
+    ``columns`` may also name ``layout``, the layout of each line.
+    """
+    return _written(spark, out_dir, "valid").select(*columns)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -107,3 +105,19 @@ def ingest_access_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     tree = read_line_table(spark, f"{data_dir.rstrip('/')}/access_lines.parquet", recursive=True)
     ingest_lines(spark, tree, out)
     return read_ingested(spark, out)
+
+
+LAYOUT_COLUMNS = (
+    "file", "line_no", "layout", "ip", "user", "ts", "log_date", "method", "url", "status", "size", "referrer", "agent", "wikipage"
+)
+
+
+def multi_layout_log_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load lines in the combined or the common layout into one typed table; other lines are quarantined.
+
+    Lines without referrer and agent, which the combined layout alone would
+    reject, are kept with these two fields NULL.
+    """
+    out = inputs.out_folder(spark, out_dir, "multi_layout_log_load")
+    ingest_lines(spark, inputs.access_lines(spark, data_dir), out, (COMBINED, COMMON))
+    return read_ingested(spark, out, LAYOUT_COLUMNS)

@@ -1,7 +1,7 @@
 """The raw tables a report reads, by name, from a data folder.
 
 ``access_lines`` (file, line_no, line), ``ip_lookup_lines`` (file, line),
-``net_blocks`` and ``geo_locations`` (geolocation reference data),
+``net_blocks``, ``net_blocks_v6`` and ``geo_locations`` (geolocation data),
 ``article_lines`` (file, line), ``prose_lines`` (book, line_no, line) and
 ``count_shards`` (shard, line).
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators.geo import block_countries, clean_ip_lookup
+from logsift.operators.geo import block_countries, block_countries_v6, clean_ip_lookup
 from logsift.operators.logs import parse_access_log
 from logsift.session import fresh_dir
 from logsift.sources.lines import read_table
@@ -44,6 +44,11 @@ def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return block_countries(read_table(spark, data_dir, "net_blocks"), read_table(spark, data_dir, "geo_locations"))
 
 
+def blocks_v6(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IPv6 network blocks with their leading bits and country names."""
+    return block_countries_v6(read_table(spark, data_dir, "net_blocks_v6"), read_table(spark, data_dir, "geo_locations"))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read back.
 

@@ -113,6 +113,48 @@ best AS (
 addr_block AS (SELECT ip, b.network AS network, b.country AS country FROM best)
 """
 
+# IPv6 blocks and distinct hit addresses as 128 binary digits.  An address is
+# written out group by group: "::" becomes the zero groups that are missing.
+_V6_BITS = r"""
+  SELECT DISTINCT src, list_aggregate(list_transform(
+      CASE WHEN len(h) = 2
+           THEN list_concat(l, list_transform(range(8 - len(l) - len(r)), lambda x: '0'), r) ELSE l END,
+      lambda g: bin(('0x' || g)::INTEGER + 65536)[2:]), 'string_agg', '') AS bits
+  FROM (SELECT *, list_filter(string_split(h[1], ':'), lambda x: x <> '') AS l, list_filter(string_split(coalesce(h[2], ''), ':'), lambda x: x <> '') AS r
+        FROM (SELECT src, string_split(txt, '::') AS h FROM (
+          SELECT src, CASE WHEN q IS NULL THEN lower(src)
+                           ELSE lower(regexp_extract(src, '^(.*:)[0-9.]+$', 1)) || to_hex(q[1] * 256 + q[2]) || ':' || to_hex(q[3] * 256 + q[4]) END AS txt
+          FROM (SELECT src, CASE WHEN contains(src, '.') THEN string_split(regexp_extract(src, '([0-9.]+)$', 1), '.')::INTEGER[] END AS q FROM src))))
+  WHERE len(h) = 2 AND len(l) + len(r) < 8 OR len(h) = 1 AND len(l) = 8
+"""
+_V6_TEXT = rf"(?i)^([0-9a-f]{{1,4}}(:[0-9a-f]{{1,4}})*)?(::([0-9a-f]{{1,4}}(:[0-9a-f]{{1,4}})*)?)?((^|:|::){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET})?$"
+ADDRESS_BLOCKS_V6 = rf"""
+, addr6 AS (WITH src AS (SELECT DISTINCT ip AS src FROM hits WHERE contains(ip, ':') AND regexp_matches(ip, '{_V6_TEXT}')) {_V6_BITS}),
+net6 AS (WITH src AS (SELECT split_part(network, '/', 1) AS src FROM net_blocks_v6) {_V6_BITS}),
+blocks6 AS (
+  SELECT network, split_part(network, '/', 2)::INTEGER AS prefix, bits, country_name AS country
+  FROM net_blocks_v6 JOIN net6 ON src = split_part(network, '/', 1) LEFT JOIN geo_locations USING (geoname_id)
+),
+addr_block6 AS (
+  SELECT a.src AS ip, arg_max({{'country': country}}, prefix).country AS country
+  FROM addr6 a JOIN blocks6 b ON left(a.bits, prefix) = left(b.bits, prefix) GROUP BY a.src
+)
+"""
+
+COUNTRY_HITS_BY_NETWORK_V6 = LOGS + ADDRESS_BLOCKS_V6 + (
+    "SELECT country, count(*) AS hits FROM hits JOIN addr_block6 USING (ip) WHERE country IS NOT NULL GROUP BY country"
+)
+
+ENRICHED_HITS = LOGS + LOOKUP + BLOCKS + ADDRESS_BLOCKS + ADDRESS_BLOCKS_V6 + """
+, by_block AS (SELECT ip, country FROM addr_block UNION ALL SELECT ip, country FROM addr_block6)
+SELECT file, line_no, ip, ts, log_date, url, wikipage, status, size,
+       CASE WHEN contains(lower(agent), 'windows') THEN 'windows' WHEN contains(lower(agent), 'mac') THEN 'mac'
+            WHEN contains(lower(agent), 'linux') THEN 'linux' ELSE '' END AS os,
+       contains(lower(agent), 'bot') AS bot, coalesce(l.country, b.country) AS country,
+       CASE WHEN l.country IS NOT NULL THEN 'lookup' WHEN b.country IS NOT NULL THEN 'block' ELSE 'none' END AS located_by
+FROM hits LEFT JOIN lookup l USING (ip) LEFT JOIN by_block b USING (ip)
+"""
+
 DAILY_HITS = LOGS + "SELECT log_date, count(*) AS hits FROM hits GROUP BY log_date"
 
 DAILY_HITS_NO_SPECIAL = LOGS + (
@@ -405,6 +447,18 @@ WORD_DOCUMENT_FREQUENCY = (
     "SELECT word, count(DISTINCT book) AS books, count(*) AS n FROM toks GROUP BY word"
 )
 
+BOOK_KEYWORDS = f"""
+WITH toks AS (SELECT book, lower(unnest({_WORD_TOKENS})) AS word FROM prose_lines),
+per_book AS (SELECT book, word, count(*) AS n FROM toks GROUP BY book, word),
+spread AS (SELECT word, count(*) AS books FROM per_book GROUP BY word),
+scored AS (
+  SELECT book, word, n, books, round(n * ln((SELECT count(DISTINCT book) FROM prose_lines) / books), 6) AS score
+  FROM per_book JOIN spread USING (word) WHERE books < (SELECT count(DISTINCT book) FROM prose_lines)
+)
+SELECT book, row_number() OVER (PARTITION BY book ORDER BY score DESC, word)::INTEGER AS rank, word, n, books, score
+FROM scored QUALIFY rank <= 10
+"""
+
 MERGE_PARTIAL_COUNTS = rf"""
 WITH t AS (SELECT trim(line, {_WS}) AS l FROM count_shards),
 pairs AS (
@@ -483,6 +537,57 @@ SELECT hour, count(*) AS hits,
 FROM flagged GROUP BY hour
 """
 
+MULTI_LAYOUT_LOG_LOAD = LOGS + r"""
+, left_over AS (
+  SELECT file, line_no, regexp_extract(line, '^(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\d{3}|-) (\d+|-) *$',
+         ['ip', 'identity', 'usr', 'time_raw', 'request', 'status_raw', 'size_raw']) AS g
+  FROM logs WHERE NOT is_valid AND regexp_full_match(line, '(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" (\d{3}|-) (\d+|-) *')
+),
+common AS (
+  SELECT *, try_strptime(g.time_raw, '%d/%b/%Y:%H:%M:%S %z') AS tz_ts, string_split(g.request, ' ') AS toks
+  FROM left_over WHERE regexp_matches(g.time_raw, '^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}$')
+),
+typed AS (
+  SELECT *, CASE WHEN len(toks) >= 3 THEN toks[2] ELSE '' END AS url FROM common WHERE tz_ts IS NOT NULL
+)
+SELECT file, line_no, 'combined' AS layout, ip, "user", ts, log_date, method, url, status, size, referrer, agent, wikipage FROM hits
+UNION ALL
+SELECT file, line_no, 'common', g.ip, g.usr, timezone('UTC', tz_ts), CAST(strptime(split_part(g.time_raw, ':', 1), '%d/%b/%Y') AS DATE), toks[1], url,
+       TRY_CAST(nullif(g.status_raw, '-') AS INTEGER), TRY_CAST(nullif(g.size_raw, '-') AS BIGINT), NULL, NULL,
+       nullif(regexp_extract(url, '(?:/wiki/|index\.php\?title=)([^ &]*)', 1), '')
+FROM typed
+"""
+
+# The body is all that follows the sixth tab; a time counts when it exists and is written in one of two ways.
+ARTICLE_DUMP_LOAD = r"""
+WITH cut AS (
+  SELECT line, regexp_extract(line, '(?s)^(-?[0-9]+)\t([^\t]*)\t([^\t]*)\t(-?[0-9]+)\t(-?[0-9]+)\t([01])\t(.*)$',
+                              ['page_id', 'title', 'updated', 'namespace', 'length', 'redirect', 'body']) AS g
+  FROM article_lines WHERE regexp_matches(line, '(?s)^(-?[0-9]+)\t([^\t]*)\t([^\t]*)\t(-?[0-9]+)\t(-?[0-9]+)\t([01])\t(.*)$')
+),
+typed AS (
+  SELECT line, TRY_CAST(g.page_id AS BIGINT) AS page_id, g.title AS title,
+         CASE WHEN regexp_full_match(g.updated, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND NOT starts_with(g.updated, '0000') THEN try_strptime(g.updated, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(g.updated, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z') AND NOT starts_with(g.updated, '0000') THEN try_strptime(g.updated, '%Y-%m-%dT%H:%M:%SZ')
+         END AS updated,
+         TRY_CAST(g.namespace AS BIGINT) AS namespace, TRY_CAST(g.length AS BIGINT) AS length, g.redirect = '1' AS redirect, g.body AS body
+  FROM cut
+)
+SELECT DISTINCT ON (page_id) page_id, title, updated, namespace, length, redirect, body FROM typed
+WHERE page_id IS NOT NULL AND namespace IS NOT NULL AND length IS NOT NULL
+ORDER BY page_id, updated DESC NULLS LAST, line DESC
+"""
+
+PAGE_UPKEEP_REPORT = LOGS + r"""
+, titles AS (
+  SELECT p[2] AS title, max(CASE WHEN regexp_full_match(p[3], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND NOT starts_with(p[3], '0000')
+                                 THEN try_strptime(p[3], '%Y-%m-%d %H:%M:%S') END) AS last_updated
+  FROM (SELECT string_split(line, chr(9)) AS p FROM article_lines) WHERE len(p) > 1 GROUP BY p[2]
+),
+pages AS (SELECT wikipage, count(*) AS hits FROM hits WHERE wikipage IS NOT NULL GROUP BY wikipage)
+SELECT wikipage, hits, title IS NOT NULL AS has_article, last_updated FROM pages LEFT JOIN titles ON title = wikipage
+"""
+
 DAILY_HITS_STREAMING = DAILY_HITS
 BOT_STATS_STREAMING = BOT_STATS_MONTHLY
 WORD_COUNT_STREAMING = WORD_COUNT_RANKED
@@ -522,6 +627,8 @@ ORACLE_SQL: dict[str, str] = {
     "block_countries": BLOCK_COUNTRIES,
     "network_countries": NETWORK_COUNTRIES,
     "country_hits_by_network": COUNTRY_HITS_BY_NETWORK,
+    "country_hits_by_network_v6": COUNTRY_HITS_BY_NETWORK_V6,
+    "enriched_hits": ENRICHED_HITS,
     "lookup_block_disagreement": LOOKUP_BLOCK_DISAGREEMENT,
     "os_hits": OS_HITS,
     "unclassified_bot_agents": UNCLASSIFIED_BOT_AGENTS,
@@ -549,6 +656,10 @@ ORACLE_SQL: dict[str, str] = {
     "word_top40_alnum": WORD_TOP40_ALNUM,
     "word_document_frequency": WORD_DOCUMENT_FREQUENCY,
     "merge_partial_counts": MERGE_PARTIAL_COUNTS,
+    "book_keywords": BOOK_KEYWORDS,
+    "article_dump_load": ARTICLE_DUMP_LOAD,
+    "page_upkeep_report": PAGE_UPKEEP_REPORT,
+    "multi_layout_log_load": MULTI_LAYOUT_LOG_LOAD,
     "daily_hits_tsv_export": DAILY_HITS_TSV_EXPORT,
     "keyed_json_readback": KEYED_JSON_READBACK,
     "status_class_daily": STATUS_CLASS_DAILY,

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators.relational import merge_counts, sort_by_count, top_k
-from logsift.operators.words import document_frequency, heavy_hitters, word_counts
+from logsift.operators.words import document_frequency, heavy_hitters, keywords, word_counts
 from logsift.plans import inputs
 from logsift.sources.lines import read_table
-from logsift.sources.reports import read_tsv, write_tsv
+from logsift.sources.reports import read_text_lines, read_tsv, write_tsv
 
 
 def prose_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +63,12 @@ def word_top10_alpha(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 def word_top20_cased(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 20) -> DataFrame:
     """Top ``k`` delimiter-split words with case kept; written as TSV, replacing the folder."""
     order = [F.col("n").desc(), F.col("word").asc()]
-    # Cased tokens may hold tabs, so the k rows are cached rather than read back.
-    top = top_k(_counts(spark, data_dir, "delims", lowercase=False), k, *order).select("word", "n").cache()
+    top = top_k(_counts(spark, data_dir, "delims", lowercase=False), k, *order).select("word", "n")
     out = inputs.out_folder(spark, out_dir, "word_top20_cased")
     write_tsv(top, out, ["word", "n"], order=order, single_file=True)
-    return top
+    # Words may hold tabs, counts don't: the last tab of a line parts them.
+    lines = read_text_lines(spark, out)
+    return lines.select(F.regexp_extract("line", r"(?s)(.*)\t", 1).alias("word"), F.substring_index("line", "\t", -1).cast("bigint").alias("n"))
 
 
 def word_top20_folded(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -115,6 +116,11 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_frequency(prose_lines(spark, data_dir), "word", "book")
 
 
+def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best set each book apart from the rest of the corpus."""
+    return keywords(prose_lines(spark, data_dir), "word", "book", k)
+
+
 def approx_top_words(
     spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0005, work_dir: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,9 @@ TSV is written as text, not with the CSV writer, because the CSV writer
 quotes empty strings, escapes quotes and trims leading spaces, all of which
 change tokens.  NULL becomes the empty string.
 
+Readers take a byte-order mark that starts a file for a signature and drop it.
+A file whose first line starts with that character therefore gets a second one.
+
 Keyed JSON lines are ``<json key>\\t<json value>``, the layout of the old
 MapReduce job outputs.  Keys and values are encoded with ``to_json`` over
 ``VARIANT`` values and parsed back with ``parse_json``.
@@ -21,6 +24,9 @@ def _text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
 
+BYTE_ORDER_MARK = "\ufeff"
+
+
 def _write(df: DataFrame, line: Column, path: str, order: Sequence[Column] | None, single_file: bool) -> None:
     """Write ``line`` of every row as text, replacing earlier output at ``path``.
 
@@ -37,7 +43,9 @@ def _write(df: DataFrame, line: Column, path: str, order: Sequence[Column] | Non
             out = out.sortWithinPartitions(*order)
     elif order:
         out = out.orderBy(*order)
-    out.select(F.col("_line").alias("value")).write.mode("overwrite").text(path)
+    # The lower 33 bits number the rows of a task, which writes one file.
+    marked = (F.monotonically_increasing_id() % (1 << 33) == 0) & F.startswith("_line", F.lit(BYTE_ORDER_MARK))
+    out.select(F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "_line")).otherwise(F.col("_line")).alias("value")).write.mode("overwrite").text(path)
 
 
 def tsv_line(cols: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "access_lines", "ip_lookup_lines", "net_blocks", "geo_locations",
+    "access_lines", "ip_lookup_lines", "net_blocks", "net_blocks_v6", "geo_locations",
     "article_lines", "prose_lines", "count_shards",
 )
 

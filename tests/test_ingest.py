@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from logsift.plans.ingest import ingest_lines, read_audit, read_ingested, read_quarantine, table_path
+from logsift.plans.ingest import ingest_lines, read_audit, read_ingested, read_quarantine
 
 # Invented lines: two valid months and one broken line.
 ROWS = [
@@ -23,7 +23,7 @@ def test_ingest_outputs_and_rerun(spark, scratch):
     table = read_ingested(spark, out)
     assert table.count() == 2
     assert {r.month for r in table.collect()} == {"2012-11", "2012-12"}
-    folders = sorted(p for p in os.listdir(table_path(out)) if p.startswith("month="))
+    folders = sorted(p for p in os.listdir(f"{out}/data/kind=valid") if p.startswith("month="))
     assert folders == ["month=2012-11", "month=2012-12"]
     assert [(r.line_no, r.line) for r in read_quarantine(spark, out).collect()] == [(3, ROWS[2][2])]
     (a,) = read_audit(spark, out).collect()
@@ -87,3 +87,19 @@ def test_bytes_beyond_bigint_are_unknown(spark, scratch):
     rows = [("f", i, line.format(*x)) for i, x in enumerate([("Big", 9 * 10**18), ("Big", 9 * 10**18), ("None", "-"), ("Small", 7)])]
     spark.createDataFrame(rows, "file string, line_no bigint, line string").write.parquet(f"{scratch}/access_lines.parquet")
     assert {r.wikipage: r.bytes for r in bytes_by_page(spark, scratch).collect()} == {"Big": None, "None": 0, "Small": 7}
+
+
+def test_lines_of_two_layouts(spark, scratch):
+    from logsift.operators.logs import COMBINED, COMMON
+    from logsift.plans.ingest import LAYOUT_COLUMNS
+
+    # Invented lines: common layout with and without trailing spaces, an impossible day, other text at the end.
+    common = '10.0.0.1 - bob [{}/Nov/2012:10:00:00 -0800] "GET /wiki/A HTTP/1.1" 404 -{}'
+    lines = [ROWS[0][2], common.format("30", ""), common.format("30", "  "), common.format("31", ""), common.format("30", " x"), common.format("30", "\n"), "", common.format("30", ' "-"')]
+    rows = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file string, line_no bigint, line string")
+    assert ingest_lines(spark, rows, f"{scratch}/two", (COMBINED, COMMON)) == {"rows_read": 8, "valid": 3, "quarantined": 5}
+    table = {r.line_no: r for r in read_ingested(spark, f"{scratch}/two", LAYOUT_COLUMNS).collect()}
+    assert {i: r.layout for i, r in table.items()} == {0: "combined", 1: "common", 2: "common"}
+    r = table[1]
+    assert (r.user, r.status, r.size, r.referrer, r.agent, r.wikipage, str(r.log_date)) == ("bob", 404, None, None, None, "A", "2012-11-30")
+    assert sorted(r.line for r in read_quarantine(spark, f"{scratch}/two").collect()) == sorted(lines[3:])

@@ -114,6 +114,22 @@ def test_regex_table(spark):
     assert [(r.file, r.a, r.b) for r in got] == [("f", 1, "x"), ("f", 22, "yy"), ("f", None, None), ("f", None, "z")]
 
 
+def test_regex_table_with_precise_types_and_into_a_struct(spark):
+    from logsift.sources.regex_table import regex_table
+
+    # Made-up price lines; one holds a NUL character.
+    df = spark.createDataFrame([("tea 1.25",), ("tea",), ("t\x00 7",), (None,)], "line string")
+    got = regex_table(df, r"(\S+) ([0-9.]+)", "name string, price decimal(10,2)", keep=("line",), into="sale")
+    assert got.dtypes == [("line", "string"), ("sale", "struct<name:string,price:decimal(10,2)>")]
+    assert [r.sale and (r.sale.name, str(r.sale.price)) for r in got.collect()] == [("tea", "1.25"), None, ("t\x00", "7.00"), None]
+
+
+def test_a_leading_byte_order_mark_stays(spark, scratch):
+    df = spark.createDataFrame([("\ufeffa", 2), ("\ufeffb", 1)], "word string, n bigint")
+    write_tsv(df, f"{scratch}/bom", order=[F.col("n").desc()], single_file=True)
+    assert [tuple(r) for r in read_tsv(spark, f"{scratch}/bom", "word string, n bigint").collect()] == [("\ufeffa", 2), ("\ufeffb", 1)]
+
+
 def test_keyed_json_with_several_values(spark, scratch):
     df = spark.createDataFrame([("2012-01-01", 3, "x\"y"), (None, 1, None)], "day string, hits bigint, note string")
     out = f"{scratch}/kjv"

@@ -101,3 +101,20 @@ def test_heavy_hitters_stay_in_the_jvm(spark, scratch):
     got = heavy_hitters(df, "punct", 0.01, 0.005, f"{scratch}/summary")
     assert {tuple(r) for r in got.collect()} == {("a", 2), ("b", 1)}
     assert "Python" not in got._jdf.queryExecution().toString()
+
+
+def test_keywords_of_each_book(spark):
+    from math import log
+
+    from logsift.operators.words import keywords
+
+    # Made-up lines: "the" is in every book, b and c tie in the first, and the last book has no words.
+    lines = [("x", "the b c the"), ("x", "c b a"), ("y", "the A a"), ("z", "the"), ("-", "...")]
+    df = spark.createDataFrame(lines, "book string, line string")
+    got = keywords(df, "word", "book", k=2)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("x", 1, "b", 2, 1, round(2 * log(4), 6)), ("x", 2, "c", 2, 1, round(2 * log(4), 6)),
+        ("y", 1, "a", 2, 2, round(2 * log(2), 6)), ("y", 2, "the", 1, 3, round(log(4 / 3), 6)), ("z", 1, "the", 1, 3, round(log(4 / 3), 6)),
+    ]
+    plan = spark._jvm.PythonSQLUtils.explainString(got._jdf.queryExecution(), "simple")
+    assert "WindowGroupLimit" in plan[plan.index("Exchange"):]

@@ -81,6 +81,11 @@ def top_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None, k:
     return read_keyed_json(spark, out, "wikipage", "string", "hits", "bigint").select("hits", "wikipage")
 
 
+def top_urls(hits: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most requested raw URLs; ties by URL."""
+    return top_k(count_by(hits, "url", name="hits"), k, F.col("hits").desc(), F.col("url").asc())
+
+
 def top_urls_in_year(spark: SparkSession, data_dir: str, year: int = 2012, k: int = 20, wiki_only: bool = False) -> DataFrame:
     """The ``k`` most requested raw URLs among hits written in ``year``; ties by URL.
 
@@ -90,8 +95,7 @@ def top_urls_in_year(spark: SparkSession, data_dir: str, year: int = 2012, k: in
     hits = filter_matches(dated, "_day", f"{year:04d}-.*")
     if wiki_only:
         hits = hits.filter(F.col("url").startswith("/wiki/"))
-    urls = count_by(hits, "url", name="hits")
-    return top_k(urls, k, F.col("hits").desc(), F.col("url").asc())
+    return top_urls(hits, k)
 
 
 def first_main_page_hits(spark: SparkSession, data_dir: str, k: int = 50, page: str = MAIN_PAGE) -> DataFrame:

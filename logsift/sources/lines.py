@@ -49,11 +49,14 @@ def read_lines(
     paths: str | Sequence[str],
     recursive: bool = False,
     glob: str | None = None,
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Text files as ``file, line``; globs and gzip work as in ``spark.read.text``.
 
     ``recursive`` descends into every sub-folder (a year/month/server tree);
-    ``glob`` keeps only file names matching it.
+    ``glob`` keeps only file names matching it.  Lines end at a line feed, a
+    carriage return or both, or only at ``line_sep`` where it is given.  A
+    byte-order mark that starts a file is not part of its first line.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read.format("text")
@@ -61,6 +64,8 @@ def read_lines(
         reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     df = reader.load(paths)
     return df.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 

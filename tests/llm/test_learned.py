@@ -50,10 +50,12 @@ def test_similar_texts_equal_brute_force(spark):
         while todo:
             seen |= todo
             todo = set().union(*[alike[j] for j in todo]) - seen
-        expected[i] = (min(seen), len({text[j] for j in alike[i]} - {text[i]}), sum(text[j] == text[i] for j in ids) if text[i] else 1)
+        expected[i] = (min(seen), len({text[j] for j in alike[i]} - {text[i]}) > 0, sum(text[j] == text[i] for j in ids) if text[i] else 1)
     for part in (1000, 3):  # in one step, and with every group split
         got = similar_texts.similar_texts(table(spark, docs), size=3, part=part, tolerance=1e-6)
-        assert {r.id: (r.class_id, r.n_links, r.n_copies) for r in got.collect()} == expected
+        rows = got.collect()
+        assert {r.id: (r.class_id, r.linked_id is not None, r.n_copies) for r in rows} == expected
+        assert all(r.linked_id in alike[r.id] and text[r.linked_id] != text[r.id] for r in rows if r.linked_id is not None)
 
 
 def test_keeping_one_of_each_class(spark):

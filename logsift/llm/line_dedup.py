@@ -21,7 +21,7 @@ from logsift.sources.lines import read_table
 
 def _measured_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc, line, hash, words`` of every line that has a word."""
-    content = F.trim("content")
+    content = F.regexp_replace("content", r"\A\s+|\s+\z", "")
     return (
         docs.select(document_key(id_col, text_col).alias("doc"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "content"))
         .filter(content.rlike(r"\S"))
@@ -82,7 +82,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Every row stays; a text made of repeats only becomes empty.  NULL and
     empty texts, and runs of fewer than ``min_words`` words, are left alone.
-    Spaces at either end of a line do not count.  Rows that repeat both id and
+    White space at either end of a line, a carriage return included, does not
+    count.  Rows that repeat both id and
     text are one document and keep the same lines.  Other columns pass through.
     """
     key, found = free_name(docs, "doc"), free_name(docs, "repeats")

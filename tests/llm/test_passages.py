@@ -47,6 +47,14 @@ def test_line_dedup_equals_brute_force(spark):
     assert {r.doc_id: r.text for r in got.collect()} == repeats_by_brute_force(docs, 7)
 
 
+def test_white_space_around_lines_adds_no_words(spark):
+    passage = "\r\n".join("\t" + " ".join(f"w{i}{j}" for j in range(4)) + " \v" for i in range(10)) + "\r"
+    docs = table(spark, [(1, passage), (2, passage), (3, passage.replace("\t", "").replace("\r", ""))])
+    whole = {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(docs, min_words=41).collect()}
+    assert whole == {1: 0, 2: 0, 3: 0}
+    assert {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(docs, min_words=40).collect()} == {1: 0, 2: 10, 3: 10}
+
+
 def test_line_dedup_on_null_repeated_and_no_rows(spark):
     long_line = " ".join(f"w{i}" for i in range(60))
     got = line_dedup.remove_repeated_lines(table(spark, [(1, None), (None, long_line), (2, long_line), (2, long_line), (3, "short")]))

@@ -48,9 +48,10 @@ def bound_batches(spark: SparkSession, rows: int = 1_000) -> None:
     """Send at most ``rows`` rows to a Python worker at once from now on.
 
     Spark's default of 10,000 suits short rows; that many whole texts can
-    outgrow an executor.  A smaller setting of the session stays.
+    outgrow an executor.  A smaller setting of the session stays; 0 or less
+    means no limit there.
     """
-    if int(spark.conf.get(BATCH_ROWS)) > rows:
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
         spark.conf.set(BATCH_ROWS, rows)
 
 

@@ -108,7 +108,8 @@ def contamination(
 def remove_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the contaminated ones; other columns pass through."""
     key = free_name(docs, "doc")
-    bad = contamination(docs, items, id_col, text_col).filter("contaminated").select(F.col("doc").alias(key))
+    # Written first, so that Spark sees how short the list is and need not shuffle all texts to leave it out.
+    bad = stored(contamination(docs, items, id_col, text_col).filter("contaminated").select(F.col("doc").alias(key)), "contaminated")
     return docs.withColumn(key, document_key(id_col, text_col)).join(bad, key, "left_anti").drop(key)
 
 

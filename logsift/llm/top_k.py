@@ -1,12 +1,11 @@
 """Exact nearest vectors by inner product through an impact-ordered index.
 
-Vectors are rounded to integers.  A block of vectors is indexed by
-(dimension, value); the vectors that share a value form a segment, and for a
-query every segment has one impact: how much its value adds above the least
-that the dimension can add.  Segments are read from the highest impact down.
-What a vector has gathered is a lower bound of its score, and the impacts not
-yet read bound what it can still gain; reading stops once these bounds prove
-that few vectors can be among the best k, and those are scored exactly.
+Vectors are rounded to integers and indexed by the binary digits of their
+components.  A digit worth twice as much adds twice as much to a score, so the
+digits are read from the highest impact down, for many queries at once.  What a
+vector has gathered bounds its score from below, and the digits not yet read
+bound what it can still gain.  A query stops once these bounds prove that few
+vectors can be among its best k, and those are scored exactly.
 """
 
 from __future__ import annotations
@@ -23,57 +22,50 @@ from logsift.sources.lines import read_table
 
 
 class ImpactIndex:
-    """Segments of one block of integer vectors."""
+    """Binary digits of one block of integer vectors, in layers of falling impact."""
 
-    def __init__(self, vectors: np.ndarray):
+    def __init__(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
-        self.size, self.dims = vectors.shape
-        self.low, self.high = vectors.min(0), vectors.max(0)
-        order = np.argsort(vectors, axis=0, kind="stable").T
-        self.members = np.ascontiguousarray(order, np.int32).ravel()
-        values = np.take_along_axis(vectors.T, order, 1).ravel()
-        dimension = np.repeat(np.arange(self.dims), self.size)
-        starts = np.flatnonzero(np.r_[True, (np.diff(values) != 0) | (np.diff(dimension) != 0)])
-        self.starts, self.lengths = starts, np.diff(np.r_[starts, len(values)])
-        self.values, self.dimension = values[starts], dimension[starts]
-
-    def possible(self, query: np.ndarray, k: int, few: int, layers: int = 8) -> np.ndarray:
-        """Vectors that can be among the best ``k``, ties included: a proven superset, at most ``few`` once the bounds allow it."""
-        if self.size <= few:
-            return np.arange(self.size)
-        least = np.minimum(query * self.low, query * self.high)
-        impact = query[self.dimension] * self.values - least[self.dimension]
-        order = np.argsort(-impact, kind="stable")
-        read = np.cumsum(self.lengths[order])
-        gathered, begin = np.zeros(self.size), 0
-        members = None
-        for layer in range(1, layers + 1):
-            end = np.searchsorted(read, read[-1] * layer / layers, "left") + 1
-            chunk = order[begin:end]
-            lengths = self.lengths[chunk]
-            shift = np.repeat(self.starts[chunk] - np.cumsum(lengths) + lengths, lengths)
-            members = self.members[shift + np.arange(lengths.sum())]
-            gathered += np.bincount(members, np.repeat(impact[chunk], lengths), self.size)
-            begin = end
-            if end >= len(order):
-                rest = 0
-            else:
-                left = np.zeros(self.dims)
-                np.maximum.at(left, self.dimension[order[end:]], impact[order[end:]])
-                rest = left.sum()
-            bound = np.partition(gathered, self.size - k)[self.size - k]
-            chosen = np.flatnonzero(gathered + rest >= bound)
-            if len(chosen) <= few or not rest:
-                return chosen
-        return chosen
-
-    def search(self, ids: np.ndarray, query_id: int, query: np.ndarray, k: int, few: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the best ``k`` vectors other than the query's own; ties go to smaller ids."""
-        chosen = self.possible(query, min(k + 1, self.size), few)
-        chosen = chosen[ids[chosen] != query_id]
-        scores = self.vectors[chosen] @ query
-        best = np.lexsort((ids[chosen], -scores))[:k]
-        return ids[chosen][best], scores[best]
+        above = (vectors - vectors.min(0)).astype(np.int64)
+        digits = int(above.max()).bit_length()
+        # Sums in single precision are exact up to 24 digits, and twice as fast.
+        most = float(above.max()) * np.abs(vectors).max() * vectors.shape[1]
+        self.kind = np.float32 if most < 2**24 else np.float64
+        self.layers, read = [], np.zeros_like(above)
+        for unread in range(digits // 3, -1, -1):
+            now = above >> unread << unread
+            self.layers.append((np.ascontiguousarray((now - read).T, self.kind), 2**unread - 1))
+            read = now
+
+    def possible(self, queries: np.ndarray, k: int, few: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """For each query, the vectors that can be among its best ``k``, ties included, and the layers read.
+
+        The vectors are a proven superset, and at most ``few`` unless all layers were read.
+        """
+        chosen, layers = [np.arange(0)] * len(queries), np.zeros(len(queries), int)
+        active, gathered = np.arange(len(queries)), np.zeros((len(queries), len(self.vectors)), self.kind)
+        for digits, unread in self.layers:
+            gathered += queries[active].astype(self.kind) @ digits
+            layers[active] += 1
+            # What is not read yet changes the difference of two scores by this much at most.
+            slack = np.abs(queries[active]).sum(1) * unread
+            bound = np.partition(gathered, gathered.shape[1] - k, 1)[:, gathered.shape[1] - k] - slack
+            possible = gathered >= bound[:, None]
+            done = (possible.sum(1) <= few) | (unread == 0)
+            for i in np.flatnonzero(done):
+                chosen[active[i]] = np.flatnonzero(possible[i])
+            active, gathered = active[~done], gathered[~done]
+            if not len(active):
+                break
+        return chosen, layers
+
+    def search(self, ids: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, few: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's id with ids and exact scores of the best ``k`` vectors other than its own; ties go to smaller ids."""
+        for query_id, query, chosen in zip(query_ids, queries, self.possible(queries, min(k + 1, len(ids)), few)[0]):
+            chosen = chosen[ids[chosen] != query_id]
+            scores = self.vectors[chosen] @ query
+            best = np.lexsort((ids[chosen], -scores))[:k]
+            yield query_id, ids[chosen][best], scores[best]
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 16_384, queries: int = 4_096) -> DataFrame:
@@ -84,7 +76,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 16_3
     ``queries`` queries, one pair of blocks to a task, and the best of every
     pair are merged.  Returns ``query_id, rank, id, score``; ties go to the
     smaller id, and a query with fewer others gets them all.  Vectors of
-    another length than the query's do not match it.
+    another length than the query's do not match it.  Rows that repeat an id are
+    vectors of their own, but none is a neighbour of its own id.  An empty
+    table gives no rows.
     """
     table = stored(vectors.withColumn("query", is_query).withColumn("dims", F.size("vector")), "vectors")
     total = table.agg(F.count("*").alias("all"), F.coalesce(F.sum(F.col("query").cast("long")), F.lit(0)).alias("queries")).first()
@@ -100,9 +94,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 16_3
         if len(stock) and len(asked):
             ids = stock["id"].to_numpy()
             index = ImpactIndex(np.stack(stock["vector"].to_numpy()).astype(np.float64))
-            for query_id, vector in zip(asked["id"], asked["vector"]):
-                found, scores = index.search(ids, query_id, np.asarray(vector, np.float64), k, max(4 * k, len(ids) // 20))
-                out.append(pd.DataFrame({"query_id": query_id, "id": found, "score": scores.astype(np.int64)}))
+            query_ids, queries = asked["id"].to_numpy(), np.stack(asked["vector"].to_numpy()).astype(np.float64)
+            for at in range(0, len(queries), 256):  # bounds the sums held at once
+                for query_id, found, scores in index.search(ids, query_ids[at : at + 256], queries[at : at + 256], k, max(4 * k, len(ids) // 4)):
+                    out.append(pd.DataFrame({"query_id": query_id, "id": found, "score": scores.astype(np.int64)}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype=np.int64)
 
     cell = ["dims", "across", "down"]

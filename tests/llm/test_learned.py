@@ -174,11 +174,12 @@ def test_nearest_vectors_equal_brute_force(spark):
 
 def test_impact_index_proves_its_candidates():
     rng = np.random.default_rng(3)
-    vectors = rng.integers(-20, 20, (3000, 16)).astype(float)
-    index = top_k.ImpactIndex(vectors)
-    for query in vectors[:20]:
-        chosen = index.possible(query, 20, 300)
-        assert set(np.argsort(-(vectors @ query))[:20]) <= set(chosen) and len(chosen) < 3000
+    vectors = np.floor(64 * np.clip(rng.normal(0, 0.125, (8000, 64)), -1, 1))
+    chosen, layers = top_k.ImpactIndex(vectors).possible(vectors[:200], 21, 2000)
+    for query, found in zip(vectors, chosen):
+        scores = vectors @ query
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-21])) <= set(found) and len(found) <= 2000
+    assert (layers < len(top_k.ImpactIndex(vectors).layers)).mean() > 0.5  # most queries stop early
 
 
 def test_languages_of_held_out_texts(spark):

@@ -21,7 +21,7 @@ from logsift.sources.lines import read_table
 
 def _measured_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc, line, hash, words`` of every line that has a word."""
-    content = F.regexp_replace("content", r"\A\s+|\s+\z", "")
+    content = F.btrim("content", F.lit(" \t\n\v\f\r"))
     return (
         docs.select(document_key(id_col, text_col).alias("doc"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "content"))
         .filter(content.rlike(r"\S"))

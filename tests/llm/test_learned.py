@@ -11,6 +11,7 @@ from inspect import signature
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from logsift.llm import language_id, pieces, private_data, similar_texts, top_k
@@ -123,6 +124,20 @@ def test_entities_by_their_form():
     ]
 
 
+def test_a_chain_of_similar_texts_is_linked_to_one_of_them():
+    # Each made-up text shares 37 of 43 runs of five words with the next one, and ever fewer with those further on.
+    texts = [" ".join(f"w{n}" for n in range(3 * i, 3 * i + 44)) for i in range(40)]
+    keys = [f"t{i:02}" for i in range(40)]
+    rows = pd.DataFrame({"group": "g", "low": 0, "high": 0, "known": keys, "copy": keys, "text": texts, "signature": similar_texts.signatures(texts, 5)})
+    links = similar_texts.verify(rows, 5, 0.8, similar_texts.least_matches(0.8, 1e-6))
+    compared, direct = links[links["compared"]], links[~links["compared"].astype(bool)]
+    assert len(compared) == 39 and all(jaccard(texts[int(a[1:])], texts[int(b[1:])], 5) >= 0.8 for a, b in zip(compared["a"], compared["b"]))
+    assert set(direct["a"]) == set(keys[1:]) and set(direct["b"]) == {"t00"}
+    rows["known"] = ["t00"] * 20 + ["t20"] * 20  # two classes that are known already need one link
+    links = similar_texts.verify(rows, 5, 0.8, similar_texts.least_matches(0.8, 1e-6))
+    assert links[~links["compared"].astype(bool)][["a", "b"]].values.tolist() == [["t20", "t00"]]
+
+
 def test_entities_equal_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")

@@ -40,6 +40,17 @@ def document_frequency(df: DataFrame, mode: str, doc_col: str, text_col: str = "
     return per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("books"), F.sum("n").alias("n"))
 
 
+def postings(df: DataFrame, mode: str, doc_col: str, line_col: str = "line_no", text_col: str = "line") -> DataFrame:
+    """``word, <doc_col>, n, lines``: how often and on which lines each document holds each word.
+
+    Every line number comes once, in ascending order.  Words are counted per
+    line first, so a line that repeats a word, or comes twice, moves once.  One
+    row is as long as the lines of one document that hold its word.
+    """
+    per_line = explode_tokens(df, mode, text_col, keep=(doc_col, line_col)).groupBy("word", doc_col, line_col).agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", doc_col).agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(line_col)).alias("lines"))
+
+
 def keywords(df: DataFrame, mode: str, doc_col: str, k: int = 10, text_col: str = "line") -> DataFrame:
     """The ``k`` words that best set each document apart: ``<doc_col>, rank, word, n, books, score``.
 

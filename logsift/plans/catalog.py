@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.plans import agents, articles, exports, forensics, geo, ingest, traffic, words
+from logsift.plans import agents, articles, completeness, editing, exports, forensics, geo, ingest, sharing, traffic, words
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -21,6 +21,7 @@ REPORTS: dict[str, Report] = {
     "month_folder_daily_hits": traffic.month_folder_daily_hits,
     "late_lines_by_day": traffic.late_lines_by_day,
     "replayed_lines": traffic.replayed_lines,
+    "log_completeness": completeness.log_completeness,
     # traffic
     "daily_hits": traffic.daily_hits,
     "daily_hits_no_special": traffic.daily_hits_no_special,
@@ -74,6 +75,12 @@ REPORTS: dict[str, Report] = {
     "attacker_other_requests": forensics.attacker_other_requests,
     "attack_timeline": forensics.attack_timeline,
     "attacker_countries_by_network": forensics.attacker_countries_by_network,
+    # for editors
+    "dead_links": editing.dead_links,
+    "rising_pages": editing.rising_pages,
+    # to hand on
+    "traffic_cube": sharing.traffic_cube,
+    "shareable_log": sharing.shareable_log,
     # articles
     "articles_by_month": articles.articles_by_month,
     "article_month_rejects": articles.article_month_rejects,
@@ -90,6 +97,7 @@ REPORTS: dict[str, Report] = {
     "word_top40_alnum": words.word_top40_alnum,
     "word_document_frequency": words.word_document_frequency,
     "book_keywords": words.book_keywords,
+    "word_index": words.word_index,
     "merge_partial_counts": words.merge_partial_counts,
     "approx_top_words": words.approx_top_words,
     # exports

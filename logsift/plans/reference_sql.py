@@ -593,6 +593,73 @@ BOT_STATS_STREAMING = BOT_STATS_MONTHLY
 WORD_COUNT_STREAMING = WORD_COUNT_RANKED
 ATTACK_ALERTS_STREAMING = LOGS + f"SELECT file, line_no, ip, ts, request, line FROM logs WHERE contains(line, {_SIG})"
 
+LOG_COMPLETENESS = r"""
+WITH places AS (
+  SELECT DISTINCT file, line_no, regexp_extract(file, '/([^/]+)/access\.log-(\d{8})$', ['server', 'day']) AS f
+  FROM access_lines WHERE line_no >= 1
+),
+files AS (
+  SELECT f.server AS server, CAST(try_strptime(f.day, '%Y%m%d') AS DATE) AS file_date, file,
+         count(*) AS lines, max(line_no) - count(*) AS missing
+  FROM places WHERE f.server <> '' AND try_strptime(f.day, '%Y%m%d') IS NOT NULL GROUP BY ALL
+),
+due AS (
+  SELECT server, CAST(unnest(generate_series(CAST(min(file_date) AS TIMESTAMP), (SELECT CAST(max(file_date) AS TIMESTAMP) FROM files), INTERVAL 1 DAY)) AS DATE) AS file_date
+  FROM files GROUP BY server
+)
+SELECT server, file_date, count(file) AS files, CAST(coalesce(sum(lines), 0) AS BIGINT) AS lines, CAST(sum(missing) AS BIGINT) AS missing_lines
+FROM due LEFT JOIN files USING (server, file_date) GROUP BY server, file_date
+"""
+
+DEAD_LINKS = LOGS + """
+, answered AS (SELECT url, max(ts) AS answered_ts FROM hits WHERE status IS DISTINCT FROM 404 GROUP BY url)
+SELECT url, referrer, count(*) AS hits, min(ts) AS first_ts, max(ts) AS last_ts
+FROM hits LEFT JOIN answered USING (url)
+WHERE status = 404 AND url <> '' AND referrer NOT IN ('-', '') AND (answered_ts IS NULL OR ts > answered_ts)
+GROUP BY url, referrer
+"""
+
+RISING_PAGES = LOGS + """
+, monthly AS (
+  SELECT date_trunc('month', log_date) AS start, wikipage, count(*) AS hits FROM hits
+  WHERE wikipage IS NOT NULL AND NOT contains(lower(agent), 'bot') GROUP BY ALL
+),
+risen AS (
+  SELECT m.start, m.wikipage, m.hits, coalesce(p.hits, 0) AS previous_hits, m.hits - coalesce(p.hits, 0) AS rise
+  FROM monthly m LEFT JOIN monthly p ON p.wikipage = m.wikipage AND p.start + INTERVAL 1 MONTH = m.start
+  WHERE m.start > (SELECT min(start) FROM monthly)
+)
+SELECT strftime(start, '%Y-%m') AS month, CAST(row_number() OVER (PARTITION BY start ORDER BY rise DESC, wikipage) AS INTEGER) AS rank,
+       wikipage, hits, previous_hits, rise
+FROM risen WHERE rise > 0 QUALIFY rank <= 10
+"""
+
+_LOCATED = LOGS + LOOKUP + f"""
+, located AS (
+  SELECT hits.*, country, {_OS} AS os, contains(lower(agent), 'bot') AS bot FROM hits LEFT JOIN lookup USING (ip)
+)
+"""
+
+TRAFFIC_CUBE = _LOCATED + """
+SELECT month, country, os, bot, count(*) AS hits, CAST(sum(coalesce(size, 0)) AS BIGINT) AS bytes, count(DISTINCT ip) AS addresses
+FROM (SELECT strftime(log_date, '%Y-%m') AS month, coalesce(country, '') AS country, os, bot, size, ip FROM located)
+GROUP BY CUBE (month, country, os, bot)
+"""
+
+# The released log with real addresses in place of pseudonyms, which have no fixed value.
+SHAREABLE_LOG = _LOCATED + """
+SELECT ip, log_date,
+       CASE WHEN wikipage IN (SELECT wikipage FROM hits WHERE wikipage IS NOT NULL GROUP BY wikipage HAVING count(DISTINCT ip) >= 5) THEN wikipage END AS page,
+       CASE WHEN country IN (SELECT country FROM located WHERE country IS NOT NULL GROUP BY country HAVING count(DISTINCT ip) >= 5) THEN country END AS country,
+       status, size, os, bot
+FROM located
+"""
+
+WORD_INDEX = (
+    f"WITH toks AS (SELECT book, line_no, lower(unnest({_WORD_TOKENS})) AS word FROM prose_lines)\n"
+    "SELECT word, book, count(*) AS n, list_sort(list(DISTINCT line_no)) AS lines FROM toks GROUP BY word, book"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "parse_access_log": PARSE_ACCESS_LOG,
     "ingest_access_logs": INGEST_ACCESS_LOGS,
@@ -657,6 +724,11 @@ ORACLE_SQL: dict[str, str] = {
     "word_document_frequency": WORD_DOCUMENT_FREQUENCY,
     "merge_partial_counts": MERGE_PARTIAL_COUNTS,
     "book_keywords": BOOK_KEYWORDS,
+    "word_index": WORD_INDEX,
+    "log_completeness": LOG_COMPLETENESS,
+    "dead_links": DEAD_LINKS,
+    "rising_pages": RISING_PAGES,
+    "traffic_cube": TRAFFIC_CUBE,
     "article_dump_load": ARTICLE_DUMP_LOAD,
     "page_upkeep_report": PAGE_UPKEEP_REPORT,
     "multi_layout_log_load": MULTI_LAYOUT_LOG_LOAD,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.operators.relational import merge_counts, sort_by_count, top_k
-from logsift.operators.words import document_frequency, heavy_hitters, keywords, word_counts
+from logsift.operators.words import document_frequency, heavy_hitters, keywords, postings, word_counts
 from logsift.plans import inputs
 from logsift.sources.lines import read_table
 from logsift.sources.reports import read_text_lines, read_tsv, write_tsv
@@ -121,6 +121,18 @@ def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return keywords(prose_lines(spark, data_dir), "word", "book", k)
 
 
+def word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The books and lines where every word stands, written as a search index.
+
+    Files hold neighbouring words, in order, so a filter on ``word`` skips all
+    parts of the index (Parquet, in ``out_dir``) whose range doesn't reach it.
+    """
+    index = postings(prose_lines(spark, data_dir), "word", "book")
+    out = inputs.out_folder(spark, out_dir, "word_index")
+    index.repartitionByRange("word", "book").sortWithinPartitions("word", "book").write.mode("overwrite").parquet(out)
+    return spark.read.schema(index.schema).parquet(out)
+
+
 def approx_top_words(
     spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0005, work_dir: str | None = None
 ) -> DataFrame:

@@ -28,7 +28,7 @@ def norm(v):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def rows_of(records) -> list[tuple]:

@@ -8,11 +8,15 @@ Pairs that stay are verified exactly on their n-grams.
 
 Equal texts are compared once.  The others are first gathered into loose
 groups around leading texts, so that every text is shipped with its group
-instead of once per band.  Two texts that are known to be in one class are not
-compared again, so a group of n near copies costs n comparisons and n links,
-not n squared.  A group too large for one task is compared in parts; then the
-classes of the parts meet through one text each, and last all texts outside the
-group's largest class meet everything that is still apart from them.
+instead of once per band.  A group too large for one task is split into parts,
+and every two parts meet in a task of their own, so each pair of a group is
+compared once and every link is counted.
+
+Where only the classes are wanted, two texts that are known to be in one class
+are not compared again, so a group of n near copies costs n comparisons, not n
+squared.  A large group is then compared part by part; the classes of the parts
+meet through one text each, and last all texts outside the group's largest class
+meet everything that is still apart from them.
 """
 
 from __future__ import annotations
@@ -115,27 +119,34 @@ def gather(rows: pd.DataFrame, near: float, far: float) -> pd.DataFrame:
     return links[links["a"] != links["b"]].drop_duplicates()
 
 
-def verify(rows: pd.DataFrame, size: int, threshold: float, limits: list[int]) -> pd.DataFrame:
-    """Compare the texts that meet and are not in one class yet.
+def verify(rows: pd.DataFrame, size: int, threshold: float, limits: list[int], every: bool = False) -> pd.DataFrame:
+    """Compare the texts that meet: ``every`` pair, or those not in one class yet.
 
     Returns one ``compared`` link for every two classes that join.  These may
     form long chains, so each class that joined others is also linked straight
-    to the first of them, which lets groups be found in few steps.
+    to the first of them, which lets groups be found in few steps.  With
+    ``every``, each text with links also comes with their number, as a link to
+    itself; two different parts then meet each other only, not themselves.
     """
-    links = [pd.DataFrame({"a": pd.Series(dtype=str), "b": pd.Series(dtype=str), "compared": pd.Series(dtype=bool)})]
-    for _, group in rows.groupby(["group", "low", "high"], sort=False):
+    links = [pd.DataFrame({"a": pd.Series(dtype=str), "b": pd.Series(dtype=str), "compared": pd.Series(dtype=bool), "links": pd.Series(dtype=np.int64)})]
+    for (_, low, high), group in rows.groupby(["group", "low", "high"], sort=False):
         label = pd.factorize(group["known"])[0]
         if not label.any():
             continue
-        keys, count = group["copy"].to_numpy(), len(group)
+        keys, count, found = group["copy"].to_numpy(), len(group), np.zeros(len(group), np.int64)
+        part = group["part"].to_numpy() if every and low != high else None
         first = np.unique(label, return_index=True)[1]
         values = np.frombuffer(b"".join(group["signature"]), "<u4").reshape(-1, VALUES)
         runs, sizes = shingles(list(group["text"]), size)
         ids = [np.unique(x) for x in np.split(np.unique(runs, return_inverse=True)[1], np.cumsum(sizes)[:-1])]
         sizes = np.array([len(x) for x in ids])
+        flat, starts = np.concatenate(ids), np.cumsum(sizes) - sizes
         mark = np.zeros(len(runs), bool)
         for i in range(count):
-            others = i + 1 + np.flatnonzero(label[i + 1 :] != label[i])
+            if part is not None:
+                others = i + 1 + np.flatnonzero(part[i + 1 :] != part[i])
+            else:
+                others = np.arange(i + 1, count) if every else i + 1 + np.flatnonzero(label[i + 1 :] != label[i])
             matches, done = np.zeros(len(others), np.int64), 0
             for step, limit in zip(STEPS, limits):
                 matches += (values[others, done:step] == values[i, done:step]).sum(1)
@@ -143,14 +154,22 @@ def verify(rows: pd.DataFrame, size: int, threshold: float, limits: list[int]) -
             if not len(others):
                 continue
             mark[ids[i]] = True
-            common = np.add.reduceat(mark[np.concatenate([ids[j] for j in others])], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            if 2 * len(others) > count - others[0]:  # most of the texts from here on: no need to pick them out
+                common = np.add.reduceat(mark[flat[starts[others[0]] :]], starts[others[0] :] - starts[others[0]], dtype=np.int64)[others - others[0]]
+            else:
+                common = np.add.reduceat(mark[np.concatenate([ids[j] for j in others])], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
             mark[ids[i]] = False
             linked = others[common >= threshold * (sizes[i] + sizes[others] - common) - 1e-9]
-            if len(linked):
-                links.append(pd.DataFrame({"a": keys[i], "b": keys[linked[np.unique(label[linked], return_index=True)[1]]], "compared": True}))
-                join(label, np.r_[i, linked])
+            found[i] += len(linked)
+            found[linked] += 1
+            joining = linked[label[linked] != label[i]]
+            if len(joining):
+                links.append(pd.DataFrame({"a": keys[i], "b": keys[joining[np.unique(label[joining], return_index=True)[1]]], "compared": True, "links": 0}))
+                join(label, np.r_[i, joining])
         hub = first[label[first]]
-        links.append(pd.DataFrame({"a": keys[first], "b": keys[hub], "compared": False})[hub != first])
+        links.append(pd.DataFrame({"a": keys[first], "b": keys[hub], "compared": False, "links": 0})[hub != first])
+        if every:
+            links.append(pd.DataFrame({"a": keys, "b": keys, "compared": False, "links": found})[found > 0])
     return pd.concat(links)
 
 
@@ -170,18 +189,21 @@ def parts_of(count: Column, part: int) -> Column:
 
 def similar_texts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    size: int = 5, threshold: float = 0.8, tolerance: float = 1e-6, part: int = 1_000,
+    size: int = 5, threshold: float = 0.8, tolerance: float = 1e-9, part: int = 3_000, every: bool = True,
 ) -> DataFrame:
-    """``id, copy, class_id, linked_id, n_copies`` of every document.
+    """``id, copy, class_id, linked_id, n_links, n_copies`` of every document.
 
     Texts are alike when their sets of ``size``-word runs (words of digits,
     letters and non-ASCII characters, A-Z lower-cased) have a similarity of
     ``threshold`` or more.  ``class_id`` is the smallest id that a chain of
     such links, or equal text, leads to; ``linked_id`` is a document with a
     different text that was compared with this one and is alike (NULL where
-    there is none).  ``n_copies`` counts the documents with this very text.  NULL and empty texts are alike to nothing and have no ``copy``;
-    texts without words are only alike to equal ones.  At most twice
-    ``part`` texts of a group are compared in one step.
+    there is none).  ``n_links`` counts all different texts alike to this one;
+    without ``every`` link it is NULL, and large classes are found much faster.
+    ``n_copies`` counts the documents with this very text.  NULL and empty
+    texts are alike to nothing and have no ``copy``; texts without words are
+    only alike to equal ones.  At most about twice ``part`` texts of a group
+    are compared in one step.
     """
 
     @F.pandas_udf("binary")
@@ -218,18 +240,21 @@ def similar_texts(
     def compared(placed: DataFrame) -> DataFrame:
         """Links between the texts that meet: those with equal ``group, low, high`` whose ``known`` class differs."""
         placed = stored(placed, "meetings")
-        cells = max(1, placed.count() // part)
+        cells = max(1, placed.count() // min(part, 1_000))
         wanted = placed.select("copy").distinct().join(copies.select("copy", "signature", "least"), "copy").select(F.struct(F.col("least").alias("id"), "copy").alias("key"), "signature")
         texts = docs.select(F.struct(F.col(id_col).alias("id"), own.alias("copy")).alias("key"), text.alias("text"))
         bodies = texts.join(wanted, "key").dropDuplicates(["key"]).select("key.copy", "text", "signature")
         cell = F.when(F.col("parts") > 1, F.xxhash64("group", "low", "high")).otherwise(F.pmod(F.xxhash64("group"), F.lit(cells)))
-        return stored(placed.join(bodies, "copy").groupBy(cell.alias("cell")).applyInPandas(lambda rows: verify(rows, size, threshold, limits), "a string, b string, compared boolean"), "verified")
+        return stored(placed.join(bodies, "copy").groupBy(cell.alias("cell")).applyInPandas(lambda rows: verify(rows, size, threshold, limits, every), "a string, b string, compared boolean, links long"), "verified")
 
     def in_parts(texts_: DataFrame) -> DataFrame:
-        """Texts of a group that meet those in the same part of it alone."""
+        """Texts of a group that meet those in the same part of it alone, or for ``every`` link those of each part."""
         sizes = texts_.groupBy("group").agg(parts_of(F.count("*"), part).alias("parts")).select(F.struct("group").alias("same"), "parts")
         split = texts_.join(sizes, F.struct("group") == F.col("same")).withColumn("low", F.pmod(F.xxhash64("copy"), F.col("parts")).cast("int"))
-        return split.select("copy", "group", F.col("copy").alias("known"), "low", F.col("low").alias("high"), "parts")
+        if not every:
+            return split.select("copy", "group", F.col("copy").alias("known"), "low", F.col("low").alias("high"), "parts")
+        meeting = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least("low", other).alias("low"), F.greatest("low", other).alias("high")))
+        return split.select("copy", "group", F.col("copy").alias("known"), F.col("low").alias("part"), "parts", F.inline(meeting))
 
     def classed(texts_: DataFrame, links: DataFrame) -> DataFrame:
         """``copy, group, known``: the class of each text so far."""
@@ -237,9 +262,11 @@ def similar_texts(
         return stored(texts_.select("copy", "group").join(found, "copy", "left").select("copy", "group", F.coalesce("component", "copy").alias("known")), "known")
 
     links = compared(in_parts(groups))
-    large = groups.groupBy("group").count().filter(F.col("count") > part).select(F.struct("group").alias("same"))
-    large = stored(groups.join(large, F.struct("group") == F.col("same"), "left_semi"), "large-groups")
-    if not large.isEmpty():
+    large = None
+    if not every:
+        large = groups.groupBy("group").count().filter(F.col("count") > part).select(F.struct("group").alias("same"))
+        large = stored(groups.join(large, F.struct("group") == F.col("same"), "left_semi"), "large-groups")
+    if large is not None and not large.isEmpty():
         # A class is named after one of its texts, which stands for it here.
         known = classed(large, links)
         links = links.union(compared(in_parts(known.select(F.col("known").alias("copy"), "group").distinct())))
@@ -259,18 +286,20 @@ def similar_texts(
     pairs = links.filter("compared").select("a", "b")
     both = pairs.union(pairs.select("b", "a")).join(copies.select(F.col("copy").alias("b"), "least"), "b")
     linked = both.groupBy(F.col("a").alias("copy")).agg(F.min("least").alias("linked_id"))
-    known = copies.select("copy", "least", "n_copies").join(classes, "copy", "left").join(linked, "copy", "left")
+    counted = links.filter("a = b").groupBy(F.col("a").alias("copy")).agg(F.sum("links").alias("n_links"))
+    known = copies.select("copy", "least", "n_copies").join(classes, "copy", "left").join(linked, "copy", "left").join(counted, "copy", "left")
     known = stored(known.withColumn("component", F.coalesce("component", "copy")), "classes")
     first = known.groupBy("component").agg(F.min("least").alias("class_id")).select(F.struct("component").alias("same"), "class_id")
-    known = known.join(first, F.struct("component") == F.col("same")).select(F.struct("copy").alias("same"), "class_id", "linked_id", "n_copies")
+    known = known.join(first, F.struct("component") == F.col("same")).select(F.struct("copy").alias("same"), "class_id", "linked_id", "n_links", "n_copies")
     joined = listed.select("id", "copy").join(known, F.struct("copy") == F.col("same"), "left")
-    return joined.select("id", "copy", F.coalesce("class_id", "id").alias("class_id"), "linked_id", F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
+    n_links = F.coalesce("n_links", F.lit(0)) if every else F.lit(None).cast("long")
+    return joined.select("id", "copy", F.coalesce("class_id", "id").alias("class_id"), "linked_id", n_links.alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the document of smallest id from each class of similar texts."""
     key = free_name(docs, "key")
-    found = similar_texts(docs, id_col, text_col)
+    found = similar_texts(docs, id_col, text_col, part=1_000, every=False)
     firsts = found.filter(F.col("copy").isNotNull() & F.col("id").eqNullSafe(F.col("class_id"))).select(F.struct("id", "copy").alias(key)).distinct()
     text = F.col(text_col)
     marked = docs.withColumn(key, F.struct(F.col(id_col).alias("id"), F.md5(text).alias("copy")))
@@ -282,7 +311,8 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents with a similarity of 0.8 or more over five-word runs.
 
     Columns: ``doc_id``, ``class_id``, ``linked_id`` (a document with another
-    text of that similarity) and ``n_copies``.
+    text of that similarity), ``n_links`` (how many such texts there are) and
+    ``n_copies``.
     """
     found = similar_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return found.select(F.col("id").alias("doc_id"), "class_id", "linked_id", "n_copies")
+    return found.select(F.col("id").alias("doc_id"), "class_id", "linked_id", "n_links", "n_copies")

@@ -51,11 +51,12 @@ def test_similar_texts_equal_brute_force(spark):
         while todo:
             seen |= todo
             todo = set().union(*[alike[j] for j in todo]) - seen
-        expected[i] = (min(seen), len({text[j] for j in alike[i]} - {text[i]}) > 0, sum(text[j] == text[i] for j in ids) if text[i] else 1)
-    for part in (1000, 3):  # in one step, and with every group split
-        got = similar_texts.similar_texts(table(spark, docs), size=3, part=part, tolerance=1e-6)
+        links = len({text[j] for j in alike[i]} - {text[i]})
+        expected[i] = (min(seen), links > 0, sum(text[j] == text[i] for j in ids) if text[i] else 1, links)
+    for part, every in ((1000, True), (3, True), (1000, False), (3, False)):  # in one step, and with every group split
+        got = similar_texts.similar_texts(table(spark, docs), size=3, part=part, tolerance=1e-6, every=every)
         rows = got.collect()
-        assert {r.id: (r.class_id, r.linked_id is not None, r.n_copies) for r in rows} == expected
+        assert {r.id: (r.class_id, r.linked_id is not None, r.n_copies, r.n_links) for r in rows} == {i: (*e[:3], e[3] if every else None) for i, e in expected.items()}
         assert all(r.linked_id in alike[r.id] and text[r.linked_id] != text[r.id] for r in rows if r.linked_id is not None)
 
 
@@ -138,6 +139,15 @@ def test_a_chain_of_similar_texts_is_linked_to_one_of_them():
     assert links[~links["compared"].astype(bool)][["a", "b"]].values.tolist() == [["t20", "t00"]]
 
 
+def test_every_link_within_a_class_is_counted():
+    # Made-up near copies: each differs from all others in its last word alone.
+    texts = [" ".join([*(f"w{n}" for n in range(60)), f"end{i}"]) for i in range(9)]
+    keys = [f"t{i}" for i in range(9)]
+    rows = pd.DataFrame({"group": "g", "low": 0, "high": 0, "part": 0, "known": keys, "copy": keys, "text": texts, "signature": similar_texts.signatures(texts, 5)})
+    links = similar_texts.verify(rows, 5, 0.8, similar_texts.least_matches(0.8, 1e-9), every=True)
+    assert dict(links[links["a"] == links["b"]][["a", "links"]].values.tolist()) == dict.fromkeys(keys, 8)
+
+
 def test_entities_equal_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")

@@ -1,15 +1,17 @@
 """A hierarchical Pitman-Yor language model that scores every document.
 
 Words are customers of a restaurant per context, where the context is the
-ending of the word before; the tables of all these restaurants are customers
-of one parent restaurant, and its tables draw from all words evenly.  Seating
-is sampled by Gibbs sweeps, and the predictive probabilities of several
-samples are averaged.
+whole word before; the tables of all these restaurants are customers of one
+parent restaurant, and its tables draw from all words evenly.  Seating is
+sampled by Gibbs sweeps, and the predictive probabilities of several samples
+are averaged.
 
 The corpus is counted once into packs of compact arrays.  Frequent words are
-few, so their counts fit one small table that every task can hold; all other
-words are spread over buckets by hash, and a bucket has everything about its
-words: training counts, seating, and the places where they occur.
+few, so their counts after each other fit one table that every task can hold.
+All other words are spread over buckets by hash.  A bucket has each place of
+its words, with the word before, and each place after them.  Where two rare
+words meet, the bucket of the second knows its seating and that of the first
+the size of the restaurant; both are put together for each text.
 """
 
 from __future__ import annotations
@@ -28,7 +30,10 @@ from logsift.llm.hashing import hashed_words
 from logsift.llm.texts import UPPER, bound_batches, stored
 from logsift.sources.lines import read_table
 
-CONTEXTS = 256
+#: So many frequent words at most; their pairs fit one table.
+CONTEXTS = 1_500
+#: Stands for every other word among numbers of frequent ones.
+RARE = 65_535
 #: Bytes of words as they count (A-Z lower-cased), 0 for white space.
 LETTERS = np.array([0 if b == 32 or 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b or 1 for b in range(256)], np.uint8)
 #: Ends every text; this byte is in no UTF-8 text.
@@ -36,59 +41,164 @@ END = b"\xff"
 #: Discount and concentration of the context restaurants and of their parent.
 CHILD, PARENT = (0.75, 5.0), (0.6, 5.0)
 HELD_OUT = np.uint16(1 << 15)
-PACK = "bucket int, pack string, words binary, lengths binary, places binary, contexts binary, ids binary, tokens binary"
+#: What a row of a bucket tells of its words: where they stand, what follows them, or their tables in other buckets.
+PLACES, FOLLOWERS, TABLES = 0, 1, 2
+PACK = "bucket int, pack string, kind int, words binary, lengths binary, places binary, contexts binary, others binary, links binary, ids binary, tokens binary"
 
 
 @dataclass
 class Seating:
-    """Customers and tables of some words in every context, for several samples."""
+    """Customers and tables of frequent words after frequent words, for several samples."""
 
     counts: np.ndarray
     word: np.ndarray
     context: np.ndarray
     words: int
     tables: list[np.ndarray] = field(default_factory=list)
+    upward: list[np.ndarray] = field(default_factory=list)
     parents: list[np.ndarray] = field(default_factory=list)
 
-    def sample(self, rng: np.random.Generator, scale: float, other: np.ndarray, sweeps: int, keep: int) -> None:
+    def sample(self, rng: np.random.Generator, scale: float, other: np.ndarray, sweeps: int, keep: int, rest: np.ndarray | None = None) -> None:
         """Gibbs sweeps: seat everyone given the parent's last probabilities, then the parent's customers.
 
         These words stand for ``scale`` times as many; ``other`` holds the
-        tables per context of all further words.
+        tables per context of all further words.  ``rest`` has the totals of
+        the buckets for each sample that is kept.
         """
-        tables, top = np.ones(len(self.counts)), np.ones(self.words)
+        rest = np.zeros((keep + 1, 2 * CONTEXTS + 2)) if rest is None else rest
+        tables, top = np.ones(len(self.counts)), np.zeros(self.words)
         for sweep in range(sweeps):
-            upward = np.bincount(self.word, tables, self.words)
-            used = np.bincount(self.context, tables, CONTEXTS) * scale + other
-            everyone, fresh = used.sum(), PARENT[1] + PARENT[0] * (top.sum() * scale + other.sum() / 4)
-            base = fresh / (self.words * scale + 1)
-            likely = (upward - PARENT[0] * top + base) / (PARENT[1] + everyone)
+            row = rest[max(0, sweep - sweeps + keep)]
+            above = row[CONTEXTS : CONTEXTS + self.words]
+            upward = np.bincount(self.word, tables, self.words) + above
+            top = np.minimum(top, upward) if sweep else np.minimum(upward, 1)
+            used = np.bincount(self.context, tables, CONTEXTS) * scale + other + row[:CONTEXTS]
+            base = (PARENT[1] + PARENT[0] * (top.sum() * scale + row[-1])) / (self.words * scale + rest[-1, -1] + 1)
+            likely = (upward - PARENT[0] * top + base) / (PARENT[1] + tables.sum() * scale + other.sum() + row[-2])
             tables = seat(rng, self.counts, (CHILD[1] + CHILD[0] * used[self.context]) * likely[self.word], CHILD[0])
-            top = seat(rng, np.bincount(self.word, tables, self.words), np.full(self.words, base), PARENT[0])
+            upward = np.bincount(self.word, tables, self.words) + above
+            top = seat(rng, upward, np.full(self.words, base), PARENT[0])
             if sweep >= sweeps - keep:
                 self.tables.append(tables)
+                self.upward.append(upward)
                 self.parents.append(top)
 
     def totals(self) -> np.ndarray:
-        """Per sample: tables of each context, then the parent's tables; last row: customers of each context, then words."""
-        rows = [np.r_[np.bincount(self.context, t, CONTEXTS), p.sum()] for t, p in zip(self.tables, self.parents)]
-        return np.stack([*rows, np.r_[np.bincount(self.context, self.counts, CONTEXTS), self.words]])
+        """Per sample: tables of each context, all tables, the parent's tables; last row: customers of each context, all, words."""
+        rows = [np.r_[np.bincount(self.context, t, CONTEXTS), t.sum(), p.sum()] for t, p in zip(self.tables, self.parents)]
+        return np.stack([*rows, np.r_[np.bincount(self.context, self.counts, CONTEXTS), self.counts.sum(), self.words]])
 
     def predict(self, word: np.ndarray, context: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Averaged probability of each ``word`` (``words`` or more: never seen) after each ``context``."""
-        keys, wanted = self.word * CONTEXTS + self.context, word * CONTEXTS + context
-        at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-        there = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-        customers, known, total = totals[-1, :-1], word < self.words, np.zeros(len(word))
-        for tables, top, row in zip(self.tables, self.parents, totals):
-            upward = np.bincount(self.word, tables, self.words)
-            parent = np.append(upward - PARENT[0] * top, 0.0)[np.where(known, word, self.words)]
-            parent = (parent + (PARENT[1] + PARENT[0] * row[-1]) / (totals[-1, -1] + 1)) / (PARENT[1] + row[:-1].sum())
-            own = np.where(there, (self.counts - CHILD[0] * tables)[at], 0.0) if len(keys) else 0.0
-            total += (own + (CHILD[1] + CHILD[0] * row[:-1][context]) * parent) / (CHILD[1] + customers[context])
+        at, there = looked_up(self.word * CONTEXTS + self.context, word * CONTEXTS + context)
+        total = np.zeros(len(word))
+        for tables, likely, row in zip(self.tables, parent(self.upward, self.parents, totals), totals):
+            own = remaining(self.counts, tables, at, there)
+            total += after(own, row[context], totals[-1, context], likely[np.minimum(word, self.words)])
         return total / len(self.tables)
 
 
+@dataclass
+class Bucket:
+    """The places of some rare words and of what follows them, and their seating for several samples."""
+
+    words: int
+    sources: list
+    number: list[np.ndarray]
+    place: list[np.ndarray]
+    partner: list[np.ndarray]
+    link: list[np.ndarray]
+    source: list[np.ndarray]
+    others: np.ndarray
+    names: np.ndarray
+    pairs: list[np.ndarray] = field(default_factory=list)
+    counts: list[np.ndarray] = field(default_factory=list)
+    tables: list[list[np.ndarray]] = field(default_factory=lambda: [[], []])
+    upward: list[np.ndarray] = field(default_factory=list)
+    parents: list[np.ndarray] = field(default_factory=list)
+
+    @property
+    def width(self) -> int:
+        return CONTEXTS + len(self.others)
+
+    def customers(self) -> np.ndarray:
+        """How often each word occurs in training."""
+        return np.bincount(self.pairs[0] // self.width, self.counts[0], self.words)
+
+    def sample(self, rng: np.random.Generator, scale: float, hot: Seating, sweeps: int, keep: int) -> None:
+        """Gibbs sweeps over the words here, which stand for ``scale`` times as many, beside the ``hot`` ones."""
+        for kind in (PLACES, FOLLOWERS):
+            inside = self.place[kind] < HELD_OUT
+            if kind == FOLLOWERS:  # two rare words are seated where the second is
+                loose = np.bincount(self.number[kind][inside & (self.partner[kind] == RARE)], minlength=self.words)
+                inside &= self.partner[kind] != RARE
+            keys, counts = np.unique(self.number[kind][inside] * self.width + self.partner[kind][inside], return_counts=True)
+            self.pairs.append(keys)
+            self.counts.append(counts)
+        (word, context), (own, following) = (np.divmod(p, self.width) for p in self.pairs)
+        used_hot, top_hot = np.bincount(hot.context, hot.tables[-1], CONTEXTS), np.zeros(CONTEXTS)
+        up_hot = np.zeros(CONTEXTS)
+        up_hot[: hot.words], top_hot[: hot.words] = hot.upward[-1], hot.parents[-1]
+        tables, links, top = np.ones(len(word)), np.ones(len(own)), np.ones(self.words)
+        upward = np.bincount(word, tables, self.words)
+        for sweep in range(sweeps):
+            used = np.bincount(context, tables, self.width)
+            used[:CONTEXTS] = used[:CONTEXTS] * scale + used_hot
+            everyone = PARENT[1] + (len(word) and tables.sum() + links.sum()) * scale + used_hot.sum()
+            base = (PARENT[1] + PARENT[0] * (top.sum() * scale + top_hot.sum())) / (self.words * scale + hot.words + 1)
+            likely = (upward - PARENT[0] * top + base) / everyone
+            frequent = (np.bincount(following, links, CONTEXTS) * scale + up_hot - PARENT[0] * top_hot + base) / everyone
+            mine = np.bincount(own, links, self.words) + loose
+            tables = seat(rng, self.counts[0], (CHILD[1] + CHILD[0] * used[context]) * likely[word], CHILD[0])
+            links = seat(rng, self.counts[1], (CHILD[1] + CHILD[0] * mine[own]) * frequent[following], CHILD[0])
+            upward = np.bincount(word, tables, self.words)
+            top = seat(rng, upward, np.full(self.words, base), PARENT[0])
+            if sweep >= sweeps - keep:
+                self.tables[0].append(tables)
+                self.tables[1].append(links)
+                self.upward.append(upward)
+                self.parents.append(top)
+
+    def totals(self) -> np.ndarray:
+        """Per sample: tables here after each frequent word, tables of each after words here, all tables, the parent's; last: customers, words."""
+        context, following = self.pairs[0] % self.width, self.pairs[1] % self.width
+        rows = [
+            np.r_[np.bincount(context, t, self.width)[:CONTEXTS], np.bincount(following, n, CONTEXTS), t.sum() + n.sum(), p.sum()]
+            for t, n, p in zip(*self.tables, self.parents)
+        ]
+        return np.stack([*rows, np.r_[np.zeros(2 * CONTEXTS), self.counts[0].sum(), self.words]])
+
+    def elsewhere(self) -> np.ndarray:
+        """Per sample, the tables here of each rare word before."""
+        return np.stack([np.bincount(self.pairs[0] % self.width, t, self.width)[CONTEXTS:] for t in self.tables[0]])
+
+
+def looked_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is among the sorted ``keys``, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def remaining(counts: np.ndarray, tables: np.ndarray, at: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Customers less the discount of their tables, 0 for pairs never seen."""
+    return np.where(there, (counts - CHILD[0] * tables)[at], 0.0) if len(counts) else np.zeros(len(at))
+
+
+def parent(upward: list[np.ndarray], parents: list[np.ndarray], totals: np.ndarray) -> list[np.ndarray]:
+    """Per sample, the parent's probability of each word and, last, of one never seen."""
+    return [
+        (np.append(u - PARENT[0] * p, 0.0) + (PARENT[1] + PARENT[0] * row[-1]) / (totals[-1, -1] + 1)) / (PARENT[1] + row[-2])
+        for u, p, row in zip(upward, parents, totals)
+    ]
+
+
+def after(own: np.ndarray, tables: np.ndarray, customers: np.ndarray, likely: np.ndarray) -> np.ndarray:
+    """Probability in a restaurant of so many tables and customers."""
+    return (own + (CHILD[1] + CHILD[0] * tables) * likely) / (CHILD[1] + customers)
+
+
 def seat(rng: np.random.Generator, customers: np.ndarray, new: np.ndarray, discount: float) -> np.ndarray:
     """Tables taken when ``customers`` come in one after another and ``new`` is the weight of an empty table.
 
@@ -105,59 +215,115 @@ def seat(rng: np.random.Generator, customers: np.ndarray, new: np.ndarray, disco
     return tables
 
 
-def pack(ids: list, texts: list[str], held_out: np.ndarray, frequent: np.ndarray, buckets: int) -> list[tuple]:
-    """One row with the documents and their frequent words, and one for each bucket of other words."""
-    encoded = [END, *[t.encode("utf-8", "surrogatepass") + b" " + END for t in texts]]
-    word, endings, sizes = hashed_words(encoded, LETTERS)
-    context = ((endings[:-1] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)).astype(np.uint8)
-    word, sizes = word[1:], sizes[1:]
-    place = np.repeat(np.arange(len(texts), dtype=np.uint16) | np.where(held_out, HELD_OUT, np.uint16(0)), sizes)
-    name = uuid.uuid4().hex
+def bucket_of(word: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are ranges of hashes, so each is one slice of sorted words."""
+    return ((word >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def pack(ids: list, texts: list[str], held_out: np.ndarray, frequent: np.ndarray, buckets: int) -> list[dict]:
+    """One row with the documents and their frequent words, and up to two for each bucket of other words."""
+    word, _, sizes = hashed_words([END, *[t.encode("utf-8", "surrogatepass") + b" " + END for t in texts]], LETTERS)
     at = np.minimum(np.searchsorted(frequent, word), len(frequent) - 1)
-    hot = frequent[at] == word
-    rows = [(-1, name, at[hot].astype("<u2").tobytes(), None, place[hot].tobytes(), context[hot].tobytes(), json.dumps([None if i is None else str(i) for i in ids]).encode(), sizes.astype("<i8").tobytes())]
-    word, place, context = word[~hot], place[~hot], context[~hot]
-    order = np.argsort(word, kind="stable")
-    word, place, context = word[order], place[order], context[order]
-    starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]]) if len(word) else np.zeros(0, np.int64)
-    lengths = np.diff(np.r_[starts, len(word)])
-    # Buckets are ranges of hashes, so each is one slice of the sorted words.
-    bucket = ((word[starts] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    edges = np.searchsorted(bucket, np.arange(buckets + 1))
-    tokens = np.r_[starts, len(word)]
-    for b, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
-        if high > low:
-            part = slice(tokens[low], tokens[high])
-            rows.append((b, name, word[starts[low:high]].tobytes(), lengths[low:high].astype("<u4").tobytes(), place[part].tobytes(), context[part].tobytes(), None, None))
+    number = np.where(frequent[at] == word, at, RARE).astype("<u2")
+    # The end mark of one text is the word before the next.
+    before, word, last, number, sizes = word[:-1], word[1:], number[:-1], number[1:], sizes[1:]
+    place = np.repeat(np.arange(len(texts), dtype=np.uint16) | np.where(held_out, HELD_OUT, np.uint16(0)), sizes)
+    name, hot = uuid.uuid4().hex, number != RARE
+    link = np.cumsum(~hot & (last == RARE)).astype("<u4") - np.uint32(1)
+    names = json.dumps([None if i is None else str(i) for i in ids]).encode()
+    rows = [{"bucket": -1, "pack": name, "words": number[hot].tobytes(), "places": place[hot].tobytes(), "contexts": last[hot].tobytes(), "ids": names, "tokens": sizes.astype("<i8").tobytes()}]
+    for kind, key, partner, chosen in ((PLACES, word, last, ~hot), (FOLLOWERS, before, number, last == RARE)):
+        chosen = np.flatnonzero(chosen)
+        chosen = chosen[np.argsort(key[chosen], kind="stable")]
+        own = key[chosen]
+        starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]]) if len(own) else np.zeros(0, np.int64)
+        edges = np.searchsorted(bucket_of(own[starts], buckets), np.arange(buckets + 1))
+        tokens = np.r_[starts, len(own)]
+        for b in np.flatnonzero(np.diff(edges)):
+            low, high = edges[b], edges[b + 1]
+            part = chosen[tokens[low] : tokens[high]]
+            both = part[partner[part] == RARE]
+            rows.append({
+                "bucket": int(b), "pack": name, "kind": kind, "words": own[starts[low:high]].tobytes(), "lengths": np.diff(tokens[low : high + 1]).astype("<u4").tobytes(),
+                "places": place[part].tobytes(), "contexts": partner[part].tobytes(), "others": before[both].tobytes() if kind == PLACES else None, "links": link[both].tobytes(),
+            })
     return rows
 
 
-def opened(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
-    """Word number, context, place and pack of every token of a bucket, in order of pack names; words in training come first."""
-    words = [np.frombuffer(w, np.uint64) for w in rows["words"]]
-    lengths = np.concatenate([np.frombuffer(n, "<u4") for n in rows["lengths"]])
-    place = np.frombuffer(b"".join(rows["places"]), np.uint16)
-    context = np.frombuffer(b"".join(rows["contexts"]), np.uint8).astype(np.int64)
-    number = np.repeat(np.unique(np.concatenate(words), return_inverse=True)[1], lengths)
-    trained = np.bincount(number[place < HELD_OUT], minlength=number.max() + 1) > 0
-    renumbered = np.where(trained, np.cumsum(trained) - 1, trained.sum() + np.cumsum(~trained) - 1)
-    source = np.repeat(np.arange(len(rows)), [len(p) // 2 for p in rows["places"]])
-    return renumbered[number], context, place, source, int(trained.sum())
+def opened(rows: pd.DataFrame) -> Bucket:
+    """Everything about the words of a bucket, in order of pack names; words in training come first."""
+    halves = [rows[rows["kind"] == kind].sort_values("pack") for kind in (PLACES, FOLLOWERS)]
 
+    def read(half: pd.DataFrame, column: str, kind: str) -> np.ndarray:
+        return np.frombuffer(b"".join(half[column]), kind)
 
-def seated(number: np.ndarray, context: np.ndarray, place: np.ndarray, words: int) -> Seating:
-    """The training customers among some tokens, not yet at tables."""
-    training = place < HELD_OUT
-    keys, counts = np.unique(number[training] * CONTEXTS + context[training], return_counts=True)
-    return Seating(counts, keys // CONTEXTS, keys % CONTEXTS, words)
+    hashes = [read(half, "words", "<u8") for half in halves]
+    names = np.unique(np.concatenate(hashes))
+    number = [np.repeat(np.searchsorted(names, h), read(half, "lengths", "<u4")) for h, half in zip(hashes, halves)]
+    place = [read(half, "places", "<u2") for half in halves]
+    trained = np.bincount(number[0][place[0] < HELD_OUT], minlength=len(names)) > 0
+    order = np.where(trained, np.cumsum(trained) - 1, trained.sum() + np.cumsum(~trained) - 1)
+    partner = [read(half, "contexts", "<u2").astype(np.int64) for half in halves]
+    link = [np.zeros(len(p), np.int64) for p in partner]
+    for p, n, half in zip(partner, link, halves):
+        n[p == RARE] = read(half, "links", "<u4")
+    others, found = np.unique(read(halves[0], "others", "<u8"), return_inverse=True)
+    partner[0][partner[0] == RARE] = CONTEXTS + found
+    source = [np.repeat(np.arange(len(half)), [len(p) // 2 for p in half["places"]]) for half in halves]
+    return Bucket(int(trained.sum()), [list(half["pack"]) for half in halves], [order[n] for n in number], place, partner, link, source, others, names[np.argsort(order)])
 
 
-def partial_scores(name: str, place: np.ndarray, count: np.ndarray, probability: np.ndarray, known_tokens: float, known_words: float) -> tuple:
-    """Sums over the tokens of each document of one pack: known tokens, base score, model score."""
+def summed(place: np.ndarray, *values: np.ndarray) -> bytes:
+    """Sums of known tokens, base score and model score over the tokens of each document of a pack."""
     at = (place & ~HELD_OUT).astype(np.int64)
-    base = np.log10((count + 0.5) / (known_tokens + 0.5 * (known_words + 1)))
-    sums = [np.bincount(at, x) for x in (count > 0, base, np.log10(probability))]
-    return name, np.stack(sums).astype("<f8").tobytes()
+    return np.stack([np.bincount(at, x) for x in values]).astype("<f8").tobytes()
+
+
+def base_score(count: np.ndarray, tokens: float, words: float) -> np.ndarray:
+    return np.log10((count + 0.5) / (tokens + 0.5 * (words + 1)))
+
+
+def scored_bucket(bucket: Bucket, foreign: np.ndarray, hot: Seating, totals: np.ndarray) -> Iterator[tuple]:
+    """``pack, sums, seconds, firsts``: sums of each document, and both halves of the pairs of rare words."""
+    tokens, words = totals[-1, -2:]
+    own_counts = np.append(bucket.customers(), 0)
+    likely = parent(bucket.upward, bucket.parents, totals)
+    frequent = parent(hot.upward, hot.parents, totals)
+    for kind in (PLACES, FOLLOWERS):
+        number, partner = np.minimum(bucket.number[kind], bucket.words), bucket.partner[kind]
+        rare = partner >= CONTEXTS
+        at, there = looked_up(bucket.pairs[kind], number * bucket.width + partner)
+        there &= number < bucket.words
+        near, total, halves = np.where(rare, 0, partner), np.zeros(len(number)), []
+        for s, tables in enumerate(bucket.tables[kind]):
+            own = remaining(bucket.counts[kind], tables, at, there)
+            if kind == PLACES:
+                total += after(own, totals[s, near], totals[-1, near], likely[s][number])
+                halves += [own[rare], likely[s][number[rare]]]
+            else:
+                room = np.append(np.bincount(bucket.pairs[1] // bucket.width, tables, bucket.words) + foreign[s], 0.0)[number]
+                total += after(own, room, own_counts[number], frequent[s][np.minimum(near, hot.words)])
+                halves.append(room[rare])
+        model = np.where(rare, 0.0, np.log10(total / len(bucket.tables[kind])))
+        count = own_counts[number] if kind == PLACES else None
+        known, base = (count > 0, base_score(count, tokens, words)) if kind == PLACES else (np.zeros(len(number)),) * 2
+        link, place = bucket.link[kind][rare], (bucket.place[kind][rare] & ~HELD_OUT)
+        halves = np.stack([*halves, place if kind == PLACES else own_counts[number[rare]]]).astype("<f4")
+        edges = np.searchsorted(bucket.source[kind], np.arange(len(bucket.sources[kind]) + 1))
+        pairs = np.r_[0, np.cumsum(rare)][edges]
+        for n, name in enumerate(bucket.sources[kind]):
+            part, both = slice(edges[n], edges[n + 1]), slice(pairs[n], pairs[n + 1])
+            half = link[both].astype("<u4").tobytes() + halves[:, both].tobytes()
+            yield name, summed(bucket.place[kind][part], known[part], base[part], model[part]), *((half, None) if kind == PLACES else (None, half))
+
+
+def joined(halves: pd.Series, rows: int) -> np.ndarray:
+    """One half of all pairs of rare words of a pack, in order of the text."""
+    parts = [np.frombuffer(h, "<u4").reshape(rows + 1, -1) for h in halves.dropna()]
+    if not parts:
+        return np.zeros((rows, 0))
+    whole = np.concatenate(parts, 1)
+    return whole[1:, np.argsort(whole[0])].view("<f4").astype(float)
 
 
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", sweeps: int = 4, samples: int = 2, seed: int = 1) -> DataFrame:
@@ -173,11 +339,11 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held"))
     size = texts.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text").cast("long")).alias("bytes")).first()
-    buckets = 1 + (size["bytes"] or 0) // 20_000_000
+    buckets = 1 + (size["bytes"] or 0) // 10_000_000
     # Which words count as frequent only decides where they are counted, so a sample is enough to pick them.
     picked = texts.filter(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_003)) < 1_000_003 * 2_000 / max(size["rows"], 1))
     common = picked.select(F.explode(F.split(F.translate("text", UPPER, UPPER.lower()), r"[\x20\x09-\x0D]+")).alias("word")).filter("word <> ''")
-    common = [r.word.encode("utf-8", "surrogatepass") for r in common.groupBy("word").count().orderBy(F.desc("count"), "word").limit(1000).collect()]
+    common = [r.word.encode("utf-8", "surrogatepass") for r in common.groupBy("word").count().orderBy(F.desc("count"), "word").limit(CONTEXTS - 1).collect()]
     frequent = np.unique(hashed_words([END, *common], LETTERS)[0])
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,68 +352,82 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
             # Texts are packed about 3 million characters at a time, which bounds the arrays.
             chunk = rows["text"].str.len().cumsum() // 3_000_000
             for _, part in rows.groupby(chunk):
-                yield pd.DataFrame(pack(list(part["id"]), list(part["text"]), part["held"].to_numpy(bool), frequent, buckets), columns=columns)
+                yield pd.DataFrame(pack(list(part["id"]), list(part["text"]), part["held"].to_numpy(bool), frequent, buckets), columns=columns).astype({"kind": "Int32"})
 
     bound_batches(spark)
     packs = stored(texts.mapInPandas(packed, PACK), "word-packs")
     documents, others = packs.filter("bucket < 0"), packs.filter("bucket >= 0")
+    wide = CONTEXTS + 1  # the last cell of a word counts it after rare words
 
     def tallied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(frequent) * CONTEXTS, np.int64)
+        total = np.zeros(len(frequent) * wide, np.int64)
         for rows in batches:
             for words, context, place in zip(rows["words"], rows["contexts"], rows["places"]):
-                training = np.frombuffer(place, np.uint16) < HELD_OUT
-                cell = np.frombuffer(words, "<u2").astype(np.int64) * CONTEXTS + np.frombuffer(context, np.uint8)
-                total += np.bincount(cell[training], minlength=len(total))
+                training = np.frombuffer(place, "<u2") < HELD_OUT
+                cell = np.frombuffer(words, "<u2").astype(np.int64) * wide + np.minimum(np.frombuffer(context, "<u2"), CONTEXTS)
+                np.add.at(total, cell[training], 1)
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
     cells = documents.select("words", "contexts", "places").mapInPandas(tallied, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell")
     cell, counts = cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.int64)
-    # A frequent word of the sample may occur in held-out texts only; it then has no customers.
-    own = np.unique(cell // CONTEXTS)
-    hot = Seating(counts, np.searchsorted(own, cell // CONTEXTS), cell % CONTEXTS, len(own))
-    first = np.bincount(hot.context, minlength=CONTEXTS).astype(float)
-
-    def bucket_seating(rows: pd.DataFrame) -> tuple:
-        number, context, place, source, words = opened(rows)
-        seating = seated(number, context, place, words)
-        seating.sample(np.random.default_rng([seed, int(rows["bucket"].iloc[0])]), buckets, first, sweeps, samples)
-        return number, context, place, source, seating
-
-    def summed(rows: pd.DataFrame) -> pd.DataFrame:
-        totals = bucket_seating(rows.sort_values("pack"))[-1].totals()
-        return pd.DataFrame({"cell": np.arange(totals.size), "n": totals.ravel()})
-
-    sums = others.groupBy("bucket").applyInPandas(summed, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    rest = np.zeros((samples + 1, CONTEXTS + 1))
+    hot_counts = np.bincount(cell // wide, counts, CONTEXTS)
+    inside = cell % wide < CONTEXTS
+    hot_pairs = counts[inside], cell[inside] // wide, cell[inside] % wide, len(frequent)
+    alone = Seating(*hot_pairs)
+    alone.sample(np.random.default_rng(seed), 1.0, np.zeros(CONTEXTS), sweeps, 1)
+    first = spark.sparkContext.broadcast(alone)
+
+    def seated(rows: pd.DataFrame) -> Bucket:
+        bucket = opened(rows)
+        bucket.sample(np.random.default_rng([seed, int(rows["bucket"].iloc[0])]), buckets, first.value, sweeps, samples)
+        return bucket
+
+    def counted(rows: pd.DataFrame) -> pd.DataFrame:
+        bucket = seated(rows)
+        totals, tables = bucket.totals().ravel(), bucket.elsewhere()
+        cells = np.flatnonzero(totals)
+        out = [pd.DataFrame({"bucket": -1, "cell": cells, "n": totals[cells], "words": None, "others": None})]
+        used = tables.any(0)
+        names, tables = bucket.others[used], tables[:, used].astype("<f4")
+        edges = np.searchsorted(bucket_of(names, buckets), np.arange(buckets + 1))
+        filled = np.flatnonzero(np.diff(edges))
+        sent = [(int(b), 0, 0.0, names[edges[b] : edges[b + 1]].tobytes(), tables[:, edges[b] : edges[b + 1]].tobytes()) for b in filled]
+        return pd.concat([*out, pd.DataFrame(sent, columns=out[0].columns)]) if sent else out[0]
+
+    told = stored(others.groupBy("bucket").applyInPandas(counted, "bucket int, cell int, n double, words binary, others binary"), "tables")
+    sums = told.filter("bucket < 0").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    rest = np.zeros((samples + 1, 2 * CONTEXTS + 2))
     rest.ravel()[sums["cell"].to_numpy(np.int64)] = sums["n"]
-    hot.sample(np.random.default_rng(seed), 1.0, rest[0, :-1], sweeps, samples)
-    totals = rest + hot.totals()
-    tokens, words = totals[-1, :-1].sum(), totals[-1, -1]
-    hot_counts = np.append(np.bincount(hot.word, hot.counts, hot.words), 0)
-    numbers = np.full(len(frequent), hot.words)
-    numbers[own] = np.arange(len(own))
-    shared = spark.sparkContext.broadcast((hot, hot_counts, numbers))
+    hot = Seating(*hot_pairs)
+    hot.sample(np.random.default_rng(seed), 1.0, np.zeros(CONTEXTS), sweeps, samples, rest)
+    totals = hot.totals() + np.c_[rest[:, :CONTEXTS], rest[:, -2:]]
+    # Each word comes before another as often as it occurs, as end marks come before first words.
+    tokens, words = hot_counts.sum() + rest[-1, -2], (hot_counts > 0).sum() + rest[-1, -1]
+    totals[-1] = np.r_[hot_counts, tokens, words]
+    shared = spark.sparkContext.broadcast((hot, totals))
 
     def scored(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("pack")
-        number, context, place, source, seating = bucket_seating(rows)
-        count = np.append(np.bincount(seating.word, seating.counts, seating.words), 0)[np.minimum(number, seating.words)]
-        probability = seating.predict(number, context, totals)
-        edges = np.searchsorted(source, np.arange(len(rows) + 1))
-        parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
-        return pd.DataFrame([partial_scores(name, place[p], count[p], probability[p], tokens, words) for name, p in zip(rows["pack"], parts)], columns=["pack", "sums"])
+        told = rows["kind"] == TABLES
+        if told.all():
+            return pd.DataFrame(columns=["pack", "sums", "seconds", "firsts"])
+        bucket = seated(rows[~told])
+        place = np.argsort(bucket.names[: bucket.words])
+        names, foreign = bucket.names[place], np.zeros((samples, bucket.words))
+        for words, tables in zip(rows["words"][told], rows["others"][told]):
+            foreign[:, place[np.searchsorted(names, np.frombuffer(words, "<u8"))]] += np.frombuffer(tables, "<f4").reshape(samples, -1)
+        return pd.DataFrame(scored_bucket(bucket, foreign, *shared.value), columns=["pack", "sums", "seconds", "firsts"])
 
     def scored_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hot, counts, numbers = shared.value
+        hot, totals = shared.value
         for rows in batches:
             out = []
             for name, found, context, place in zip(rows["pack"], rows["words"], rows["contexts"], rows["places"]):
-                number = numbers[np.frombuffer(found, "<u2")]
-                probability = hot.predict(number, np.frombuffer(context, np.uint8).astype(np.int64), totals)
-                out.append(partial_scores(name, np.frombuffer(place, np.uint16), counts[number], probability, tokens, words))
-            yield pd.DataFrame(out, columns=["pack", "sums"])
+                number, context = np.frombuffer(found, "<u2").astype(np.int64), np.frombuffer(context, "<u2").astype(np.int64)
+                near, count, model = context != RARE, totals[-1, number], np.zeros(len(number))
+                model[near] = np.log10(hot.predict(number[near], context[near], totals))
+                out.append((name, summed(np.frombuffer(place, "<u2"), count > 0, base_score(count, *totals[-1, -2:]), model), None, None))
+            yield pd.DataFrame(out, columns=["pack", "sums", "seconds", "firsts"])
 
     def finished(rows: pd.DataFrame) -> pd.DataFrame:
         head = rows[rows["ids"].notna()].iloc[0]
@@ -256,15 +436,21 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         for sums in rows["sums"].dropna():
             part = np.frombuffer(sums, "<f8").reshape(3, -1)
             total[:, : part.shape[1]] += part
+        seconds, firsts = joined(rows["seconds"], 2 * samples + 1), joined(rows["firsts"], samples + 1)
+        chance = sum(after(seconds[2 * s], firsts[s], firsts[-1], seconds[2 * s + 1]) for s in range(samples)) / samples
+        total[2] += np.bincount(seconds[-1].astype(np.int64), np.log10(chance), len(sizes))
         held = np.zeros(len(sizes), bool)
         marks = np.frombuffer(head["places"], np.uint16)
         held[marks[marks >= HELD_OUT] & ~HELD_OUT] = True  # every text has its end mark here
         return pd.DataFrame({"id": json.loads(head["ids"]), "held_out": held, "n_tokens": sizes, "n_known": total[0].astype(np.int64), "base_score": total[1], "score": total[2]})
 
-    sums = others.groupBy("bucket").applyInPandas(scored, "pack string, sums binary")
-    sums = sums.union(documents.select("pack", "words", "contexts", "places").mapInPandas(scored_frequent, "pack string, sums binary"))
     empty = F.lit(None).cast("binary")
-    parts = sums.select("pack", "sums", empty.alias("ids"), empty.alias("tokens"), empty.alias("places")).union(documents.select("pack", empty, "ids", "tokens", "places"))
+    columns = ["bucket", "pack", "kind", "words", "lengths", "places", "contexts", "others", "links"]
+    sent = told.filter("bucket >= 0").select("bucket", F.lit("").alias("pack"), F.lit(TABLES).alias("kind"), "words", empty, empty, empty, "others", empty)
+    output = "pack string, sums binary, seconds binary, firsts binary"
+    sums = others.select(columns).union(sent).groupBy("bucket").applyInPandas(scored, output)
+    sums = sums.union(documents.select("pack", "words", "contexts", "places").mapInPandas(scored_frequent, output))
+    parts = sums.select("*", empty.alias("ids"), empty.alias("tokens"), empty.alias("places")).union(documents.select("pack", empty, empty, empty, "ids", "tokens", "places"))
     result = parts.groupBy("pack").applyInPandas(finished, "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return result.withColumn("train_tokens", F.lit(int(tokens)).cast("long"))
 

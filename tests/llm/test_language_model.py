@@ -68,3 +68,13 @@ def test_a_session_without_a_batch_limit_gets_one(spark):
             assert int(spark.conf.get(BATCH_ROWS)) == expected
     finally:
         spark.conf.set(BATCH_ROWS, before)
+
+
+def test_the_whole_word_before_counts(spark):
+    # Made-up pairs: the words before end alike, and only the whole word tells what follows.
+    rng = random.Random(3)
+    text = {i: " ".join(f"{n}ing {'left' if n % 2 else 'right'}" for n in rng.choices(range(40), k=60)) for i in range(60)}
+    wrong = text[0].replace("left", "x").replace("right", "left").replace("x", "right")
+    docs = spark.createDataFrame([*text.items(), (100, wrong)], "doc_id long, text string")
+    got = {r.id: r for r in lm.score(docs, F.col("doc_id").isin(0, 100)).collect()}
+    assert got["0"].score > got["100"].score + 60  # ten times as likely at each pair

@@ -6,28 +6,33 @@ parent restaurant, and its tables draw from all words evenly.  Seating is
 sampled by Gibbs sweeps, and the predictive probabilities of several samples
 are averaged.
 
-The corpus is counted once into packs of compact arrays.  Frequent words are
-few, so their counts after each other fit one table that every task can hold.
-All other words are spread over buckets by hash.  A bucket has each place of
-its words, with the word before, and each place after them.  Where two rare
-words meet, the bucket of the second knows its seating and that of the first
-the size of the restaurant; both are put together for each text.
+Frequent words are few, so their counts after each other fit one table that
+every task can hold.  All other words are spread over buckets by hash.  A
+bucket counts its words after every word before, and the frequent words that
+follow them.  Their counts and seating are stored as the model.
+
+Texts are then scored in batches, and the shuffle files of a batch go before
+the next one starts, so that disk use stays near the size of the model.  Where
+two rare words meet, the bucket of the second knows its seating and that of the
+first the size of the restaurant; both are put together for each text.
 """
 
 from __future__ import annotations
 
+import io
 import json
-import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm.hashing import hashed_words
-from logsift.llm.texts import UPPER, bound_batches, stored
+from logsift.llm.texts import UPPER, bound_batches, shuffles_removed, stored
 from logsift.sources.lines import read_table
 
 #: So many frequent words at most; their pairs fit one table.
@@ -40,10 +45,13 @@ LETTERS = np.array([0 if b == 32 or 9 <= b <= 13 else b + 32 if 65 <= b <= 90 el
 END = b"\xff"
 #: Discount and concentration of the context restaurants and of their parent.
 CHILD, PARENT = (0.75, 5.0), (0.6, 5.0)
-HELD_OUT = np.uint16(1 << 15)
-#: What a row of a bucket tells of its words: where they stand, what follows them, or their tables in other buckets.
-PLACES, FOLLOWERS, TABLES = 0, 1, 2
-PACK = "bucket int, pack string, kind int, words binary, lengths binary, places binary, contexts binary, others binary, links binary, ids binary, tokens binary"
+#: Large tables are scored in so many batches.
+BATCHES = 8
+#: What a row of a bucket tells: where its words stand, what follows them, their tables in other buckets, the model, or documents on their way.
+PLACES, FOLLOWERS, TABLES, MODEL, DOCUMENTS = range(5)
+PAIRS = "bucket int, kind int, words binary, lengths binary, contexts binary, others binary"
+PACK = f"{PAIRS}, pack string, places binary, links binary, ids binary, tokens binary, held binary, sums binary"
+SUMS = "pack string, sums binary, seconds binary, firsts binary, ids binary, tokens binary, held binary"
 
 
 @dataclass
@@ -79,7 +87,7 @@ class Seating:
             upward = np.bincount(self.word, tables, self.words) + above
             top = seat(rng, upward, np.full(self.words, base), PARENT[0])
             if sweep >= sweeps - keep:
-                self.tables.append(tables)
+                self.tables.append(tables.astype("<u4"))
                 self.upward.append(upward)
                 self.parents.append(top)
 
@@ -88,9 +96,15 @@ class Seating:
         rows = [np.r_[np.bincount(self.context, t, CONTEXTS), t.sum(), p.sum()] for t, p in zip(self.tables, self.parents)]
         return np.stack([*rows, np.r_[np.bincount(self.context, self.counts, CONTEXTS), self.counts.sum(), self.words]])
 
+    def shares(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """Of the last sample: tables after each word, its tables, the parent's tables of it; and the number of words."""
+        upward, parents = np.zeros((2, CONTEXTS))
+        upward[: self.words], parents[: self.words] = self.upward[-1], self.parents[-1]
+        return np.bincount(self.context, self.tables[-1], CONTEXTS), upward, parents, self.words
+
     def predict(self, word: np.ndarray, context: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Averaged probability of each ``word`` (``words`` or more: never seen) after each ``context``."""
-        at, there = looked_up(self.word * CONTEXTS + self.context, word * CONTEXTS + context)
+        at, there = looked_up(self.word.astype(np.int32) * CONTEXTS + self.context, (word * CONTEXTS + context).astype(np.int32))
         total = np.zeros(len(word))
         for tables, likely, row in zip(self.tables, parent(self.upward, self.parents, totals), totals):
             own = remaining(self.counts, tables, at, there)
@@ -100,52 +114,44 @@ class Seating:
 
 @dataclass
 class Bucket:
-    """The places of some rare words and of what follows them, and their seating for several samples."""
+    """Some rare words after all words, and frequent words after them: counts, and tables for several samples."""
 
-    words: int
-    sources: list
-    number: list[np.ndarray]
-    place: list[np.ndarray]
-    partner: list[np.ndarray]
-    link: list[np.ndarray]
-    source: list[np.ndarray]
-    others: np.ndarray
     names: np.ndarray
-    pairs: list[np.ndarray] = field(default_factory=list)
-    counts: list[np.ndarray] = field(default_factory=list)
+    others: np.ndarray
+    pairs: list[np.ndarray]
+    counts: list[np.ndarray]
     tables: list[list[np.ndarray]] = field(default_factory=lambda: [[], []])
-    upward: list[np.ndarray] = field(default_factory=list)
     parents: list[np.ndarray] = field(default_factory=list)
 
+    @property
+    def words(self) -> int:
+        return len(self.names)
+
     @property
     def width(self) -> int:
-        return CONTEXTS + len(self.others)
+        return CONTEXTS + len(self.others) + 1  # the last stands for rare words never seen before one here
 
     def customers(self) -> np.ndarray:
         """How often each word occurs in training."""
         return np.bincount(self.pairs[0] // self.width, self.counts[0], self.words)
 
-    def sample(self, rng: np.random.Generator, scale: float, hot: Seating, sweeps: int, keep: int) -> None:
-        """Gibbs sweeps over the words here, which stand for ``scale`` times as many, beside the ``hot`` ones."""
-        for kind in (PLACES, FOLLOWERS):
-            inside = self.place[kind] < HELD_OUT
-            if kind == FOLLOWERS:  # two rare words are seated where the second is
-                loose = np.bincount(self.number[kind][inside & (self.partner[kind] == RARE)], minlength=self.words)
-                inside &= self.partner[kind] != RARE
-            keys, counts = np.unique(self.number[kind][inside] * self.width + self.partner[kind][inside], return_counts=True)
-            self.pairs.append(keys)
-            self.counts.append(counts)
+    def upward(self) -> list[np.ndarray]:
+        """Per sample, the tables of each word, which are its customers in the parent."""
+        return [np.bincount(self.pairs[0] // self.width, t, self.words) for t in self.tables[0]]
+
+    def sample(self, rng: np.random.Generator, scale: float, hot: tuple, sweeps: int, keep: int) -> None:
+        """Gibbs sweeps over the words here, which stand for ``scale`` times as many, beside the shares of the frequent ones, ``hot``."""
         (word, context), (own, following) = (np.divmod(p, self.width) for p in self.pairs)
-        used_hot, top_hot = np.bincount(hot.context, hot.tables[-1], CONTEXTS), np.zeros(CONTEXTS)
-        up_hot = np.zeros(CONTEXTS)
-        up_hot[: hot.words], top_hot[: hot.words] = hot.upward[-1], hot.parents[-1]
+        # Two rare words are seated where the second is.
+        loose = self.customers() - np.bincount(own, self.counts[1], self.words)
+        used_hot, up_hot, top_hot, words_hot = hot
         tables, links, top = np.ones(len(word)), np.ones(len(own)), np.ones(self.words)
         upward = np.bincount(word, tables, self.words)
         for sweep in range(sweeps):
             used = np.bincount(context, tables, self.width)
             used[:CONTEXTS] = used[:CONTEXTS] * scale + used_hot
             everyone = PARENT[1] + (len(word) and tables.sum() + links.sum()) * scale + used_hot.sum()
-            base = (PARENT[1] + PARENT[0] * (top.sum() * scale + top_hot.sum())) / (self.words * scale + hot.words + 1)
+            base = (PARENT[1] + PARENT[0] * (top.sum() * scale + top_hot.sum())) / (self.words * scale + words_hot + 1)
             likely = (upward - PARENT[0] * top + base) / everyone
             frequent = (np.bincount(following, links, CONTEXTS) * scale + up_hot - PARENT[0] * top_hot + base) / everyone
             mine = np.bincount(own, links, self.words) + loose
@@ -156,7 +162,6 @@ class Bucket:
             if sweep >= sweeps - keep:
                 self.tables[0].append(tables)
                 self.tables[1].append(links)
-                self.upward.append(upward)
                 self.parents.append(top)
 
     def totals(self) -> np.ndarray:
@@ -170,7 +175,29 @@ class Bucket:
 
     def elsewhere(self) -> np.ndarray:
         """Per sample, the tables here of each rare word before."""
-        return np.stack([np.bincount(self.pairs[0] % self.width, t, self.width)[CONTEXTS:] for t in self.tables[0]])
+        return np.stack([np.bincount(self.pairs[0] % self.width, t, self.width)[CONTEXTS:-1] for t in self.tables[0]])
+
+    def saved(self) -> bytes:
+        """The whole bucket as short arrays."""
+        file, arrays = io.BytesIO(), {"names": self.names, "others": self.others, "parents": np.stack(self.parents).astype("<u4")}
+        for kind in (PLACES, FOLLOWERS):
+            word, partner = np.divmod(self.pairs[kind], self.width)
+            arrays[f"lengths{kind}"] = np.bincount(word, minlength=self.words).astype("<u4")
+            arrays[f"partner{kind}"] = partner.astype("<u4" if kind == PLACES else "<u2")
+            arrays[f"counts{kind}"] = self.counts[kind].astype("<u4")
+            arrays[f"tables{kind}"] = np.stack(self.tables[kind]).astype("<u4")
+        np.savez(file, **arrays)
+        return file.getvalue()
+
+    @classmethod
+    def loaded(cls, data: bytes) -> Bucket:
+        with np.load(io.BytesIO(data)) as file:
+            bucket = cls(file["names"], file["others"], [], [], parents=list(file["parents"].astype(float)))
+            for kind in (PLACES, FOLLOWERS):
+                bucket.pairs.append(np.repeat(np.arange(bucket.words), file[f"lengths{kind}"]) * bucket.width + file[f"partner{kind}"])
+                bucket.counts.append(file[f"counts{kind}"].astype(np.int64))
+                bucket.tables[kind] = list(file[f"tables{kind}"].astype(float))
+        return bucket
 
 
 def looked_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +210,7 @@ def looked_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def remaining(counts: np.ndarray, tables: np.ndarray, at: np.ndarray, there: np.ndarray) -> np.ndarray:
     """Customers less the discount of their tables, 0 for pairs never seen."""
-    return np.where(there, (counts - CHILD[0] * tables)[at], 0.0) if len(counts) else np.zeros(len(at))
+    return np.where(there, counts[at] - CHILD[0] * tables[at], 0.0) if len(counts) else np.zeros(len(at))
 
 
 def parent(upward: list[np.ndarray], parents: list[np.ndarray], totals: np.ndarray) -> list[np.ndarray]:
@@ -220,19 +247,23 @@ def bucket_of(word: np.ndarray, buckets: int) -> np.ndarray:
     return ((word >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def pack(ids: list, texts: list[str], held_out: np.ndarray, frequent: np.ndarray, buckets: int) -> list[dict]:
-    """One row with the documents and their frequent words, and up to two for each bucket of other words."""
-    word, _, sizes = hashed_words([END, *[t.encode("utf-8", "surrogatepass") + b" " + END for t in texts]], LETTERS)
+def numbered(texts: pd.Series, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words after a first end mark, their numbers among the ``frequent`` ones, and the number of words of each text."""
+    # Hashing takes many times the memory of a text, so a few texts are hashed at once.
+    few = [part for _, part in texts.groupby(texts.str.len().cumsum() // 300_000)]
+    hashed = [hashed_words(own, LETTERS) for own in ([END], *([t.encode("utf-8", "surrogatepass") + b" " + END for t in part] for part in few))]
+    word, sizes = (np.concatenate([h[i] for h in hashed]) for i in (0, 2))
     at = np.minimum(np.searchsorted(frequent, word), len(frequent) - 1)
-    number = np.where(frequent[at] == word, at, RARE).astype("<u2")
+    return word, np.where(frequent[at] == word, at, RARE).astype("<u2"), sizes[1:]
+
+
+def spread(word: np.ndarray, number: np.ndarray, buckets: int, place: np.ndarray | None = None) -> Iterator[dict]:
+    """Up to two rows for each bucket of rare words; without a ``place`` for each word, just what is to be counted."""
     # The end mark of one text is the word before the next.
-    before, word, last, number, sizes = word[:-1], word[1:], number[:-1], number[1:], sizes[1:]
-    place = np.repeat(np.arange(len(texts), dtype=np.uint16) | np.where(held_out, HELD_OUT, np.uint16(0)), sizes)
-    name, hot = uuid.uuid4().hex, number != RARE
-    link = np.cumsum(~hot & (last == RARE)).astype("<u4") - np.uint32(1)
-    names = json.dumps([None if i is None else str(i) for i in ids]).encode()
-    rows = [{"bucket": -1, "pack": name, "words": number[hot].tobytes(), "places": place[hot].tobytes(), "contexts": last[hot].tobytes(), "ids": names, "tokens": sizes.astype("<i8").tobytes()}]
-    for kind, key, partner, chosen in ((PLACES, word, last, ~hot), (FOLLOWERS, before, number, last == RARE)):
+    before, word, last, number = word[:-1], word[1:], number[:-1], number[1:]
+    rare, after_rare = number == RARE, last == RARE
+    link = np.cumsum(rare & after_rare).astype("<u4") - np.uint32(1)
+    for kind, key, partner, chosen in ((PLACES, word, last, rare), (FOLLOWERS, before, number, after_rare if place is not None else after_rare & ~rare)):
         chosen = np.flatnonzero(chosen)
         chosen = chosen[np.argsort(key[chosen], kind="stable")]
         own = key[chosen]
@@ -243,78 +274,94 @@ def pack(ids: list, texts: list[str], held_out: np.ndarray, frequent: np.ndarray
             low, high = edges[b], edges[b + 1]
             part = chosen[tokens[low] : tokens[high]]
             both = part[partner[part] == RARE]
-            rows.append({
-                "bucket": int(b), "pack": name, "kind": kind, "words": own[starts[low:high]].tobytes(), "lengths": np.diff(tokens[low : high + 1]).astype("<u4").tobytes(),
-                "places": place[part].tobytes(), "contexts": partner[part].tobytes(), "others": before[both].tobytes() if kind == PLACES else None, "links": link[both].tobytes(),
-            })
-    return rows
+            row = {"bucket": int(b), "kind": kind, "words": own[starts[low:high]].tobytes(), "lengths": np.diff(tokens[low : high + 1]).astype("<u4").tobytes(), "contexts": partner[part].tobytes()}
+            if kind == PLACES:
+                row["others"] = before[both].tobytes()
+            if place is not None:
+                row |= {"places": place[part].tobytes(), "links": link[both].tobytes()}
+            yield row
+
+
+def table(rows: Iterable[dict], schema: str) -> pd.DataFrame:
+    return pd.DataFrame(list(rows), columns=[c.split()[0] for c in schema.split(", ")])
+
+
+def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts, about 3 million characters at a time, which bounds the arrays."""
+    for rows in batches:
+        for _, part in rows.groupby(rows["text"].str.len().cumsum() // 3_000_000):
+            yield part
+
+
+def read(rows: pd.DataFrame, column: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[column]), kind)
 
 
 def opened(rows: pd.DataFrame) -> Bucket:
-    """Everything about the words of a bucket, in order of pack names; words in training come first."""
-    halves = [rows[rows["kind"] == kind].sort_values("pack") for kind in (PLACES, FOLLOWERS)]
-
-    def read(half: pd.DataFrame, column: str, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(half[column]), kind)
-
-    hashes = [read(half, "words", "<u8") for half in halves]
-    names = np.unique(np.concatenate(hashes))
-    number = [np.repeat(np.searchsorted(names, h), read(half, "lengths", "<u4")) for h, half in zip(hashes, halves)]
-    place = [read(half, "places", "<u2") for half in halves]
-    trained = np.bincount(number[0][place[0] < HELD_OUT], minlength=len(names)) > 0
-    order = np.where(trained, np.cumsum(trained) - 1, trained.sum() + np.cumsum(~trained) - 1)
-    partner = [read(half, "contexts", "<u2").astype(np.int64) for half in halves]
-    link = [np.zeros(len(p), np.int64) for p in partner]
-    for p, n, half in zip(partner, link, halves):
-        n[p == RARE] = read(half, "links", "<u4")
+    """The counts of a bucket."""
+    halves = [rows[rows["kind"] == kind] for kind in (PLACES, FOLLOWERS)]
+    names = np.unique(read(halves[0], "words", "<u8"))
     others, found = np.unique(read(halves[0], "others", "<u8"), return_inverse=True)
-    partner[0][partner[0] == RARE] = CONTEXTS + found
-    source = [np.repeat(np.arange(len(half)), [len(p) // 2 for p in half["places"]]) for half in halves]
-    return Bucket(int(trained.sum()), [list(half["pack"]) for half in halves], [order[n] for n in number], place, partner, link, source, others, names[np.argsort(order)])
+    bucket = Bucket(names, others, [], [])
+    for half in halves:
+        number = np.repeat(np.searchsorted(names, read(half, "words", "<u8")), read(half, "lengths", "<u4"))
+        partner = read(half, "contexts", "<u2").astype(np.int64)
+        partner[partner == RARE] = CONTEXTS + found if half is halves[0] else 0
+        keys, counts = np.unique(number * bucket.width + partner, return_counts=True)
+        bucket.pairs.append(keys)
+        bucket.counts.append(counts)
+    return bucket
 
 
 def summed(place: np.ndarray, *values: np.ndarray) -> bytes:
-    """Sums of known tokens, base score and model score over the tokens of each document of a pack."""
-    at = (place & ~HELD_OUT).astype(np.int64)
-    return np.stack([np.bincount(at, x) for x in values]).astype("<f8").tobytes()
+    """Sums of known tokens, base score and model score over the tokens of each document that has any here."""
+    found = np.flatnonzero(np.bincount(place))
+    return found.astype("<u2").tobytes() + np.stack([np.bincount(place, x)[found] for x in values]).astype("<f8").tobytes()
 
 
 def base_score(count: np.ndarray, tokens: float, words: float) -> np.ndarray:
     return np.log10((count + 0.5) / (tokens + 0.5 * (words + 1)))
 
 
-def scored_bucket(bucket: Bucket, foreign: np.ndarray, hot: Seating, totals: np.ndarray) -> Iterator[tuple]:
-    """``pack, sums, seconds, firsts``: sums of each document, and both halves of the pairs of rare words."""
+def scored_bucket(bucket: Bucket, rows: pd.DataFrame, foreign: np.ndarray, frequent: list[np.ndarray], totals: np.ndarray) -> Iterator[dict]:
+    """For each row the sums of its documents, and its halves of the pairs of rare words.
+
+    ``frequent`` has the parent's probability of each frequent word per sample.
+    """
     tokens, words = totals[-1, -2:]
     own_counts = np.append(bucket.customers(), 0)
-    likely = parent(bucket.upward, bucket.parents, totals)
-    frequent = parent(hot.upward, hot.parents, totals)
+    likely = parent(bucket.upward(), bucket.parents, totals)
+    rooms = [np.append(np.bincount(bucket.pairs[1] // bucket.width, t, bucket.words) + f, 0.0) for t, f in zip(bucket.tables[1], foreign)]
     for kind in (PLACES, FOLLOWERS):
-        number, partner = np.minimum(bucket.number[kind], bucket.words), bucket.partner[kind]
-        rare = partner >= CONTEXTS
-        at, there = looked_up(bucket.pairs[kind], number * bucket.width + partner)
+        half = rows[rows["kind"] == kind]
+        at, there = looked_up(bucket.names, read(half, "words", "<u8"))
+        number = np.repeat(np.where(there, at, bucket.words), read(half, "lengths", "<u4"))
+        partner, place, link = read(half, "contexts", "<u2").astype(np.int64), read(half, "places", "<u2"), read(half, "links", "<u4")
+        rare = partner == RARE
+        near = np.where(rare, 0, partner)
+        if kind == PLACES:
+            at, there = looked_up(bucket.others, read(half, "others", "<u8"))
+            partner[rare] = CONTEXTS + np.where(there, at, len(bucket.others))
+        at, there = looked_up(bucket.pairs[kind], number * bucket.width + np.minimum(partner, bucket.width - 1))
         there &= number < bucket.words
-        near, total, halves = np.where(rare, 0, partner), np.zeros(len(number)), []
+        total, halves = np.zeros(len(number)), []
         for s, tables in enumerate(bucket.tables[kind]):
             own = remaining(bucket.counts[kind], tables, at, there)
             if kind == PLACES:
                 total += after(own, totals[s, near], totals[-1, near], likely[s][number])
                 halves += [own[rare], likely[s][number[rare]]]
             else:
-                room = np.append(np.bincount(bucket.pairs[1] // bucket.width, tables, bucket.words) + foreign[s], 0.0)[number]
-                total += after(own, room, own_counts[number], frequent[s][np.minimum(near, hot.words)])
-                halves.append(room[rare])
+                total += after(own, rooms[s][number], own_counts[number], frequent[s][near])
+                halves.append(rooms[s][number[rare]])
         model = np.where(rare, 0.0, np.log10(total / len(bucket.tables[kind])))
         count = own_counts[number] if kind == PLACES else None
         known, base = (count > 0, base_score(count, tokens, words)) if kind == PLACES else (np.zeros(len(number)),) * 2
-        link, place = bucket.link[kind][rare], (bucket.place[kind][rare] & ~HELD_OUT)
-        halves = np.stack([*halves, place if kind == PLACES else own_counts[number[rare]]]).astype("<f4")
-        edges = np.searchsorted(bucket.source[kind], np.arange(len(bucket.sources[kind]) + 1))
+        halves = np.stack([*halves, place[rare] if kind == PLACES else own_counts[number[rare]]]).astype("<f4")
+        edges = np.cumsum([0, *[len(p) // 2 for p in half["places"]]])
         pairs = np.r_[0, np.cumsum(rare)][edges]
-        for n, name in enumerate(bucket.sources[kind]):
+        for n, name in enumerate(half["pack"]):
             part, both = slice(edges[n], edges[n + 1]), slice(pairs[n], pairs[n + 1])
-            half = link[both].astype("<u4").tobytes() + halves[:, both].tobytes()
-            yield name, summed(bucket.place[kind][part], known[part], base[part], model[part]), *((half, None) if kind == PLACES else (None, half))
+            yield {"pack": name, "sums": summed(place[part], known[part], base[part], model[part]), "seconds" if kind == PLACES else "firsts": link[both].tobytes() + halves[:, both].tobytes()}
 
 
 def joined(halves: pd.Series, rows: int) -> np.ndarray:
@@ -346,57 +393,64 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     common = [r.word.encode("utf-8", "surrogatepass") for r in common.groupBy("word").count().orderBy(F.desc("count"), "word").limit(CONTEXTS - 1).collect()]
     frequent = np.unique(hashed_words([END, *common], LETTERS)[0])
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [c.split()[0] for c in PACK.split(", ")]
-        for rows in batches:
-            # Texts are packed about 3 million characters at a time, which bounds the arrays.
-            chunk = rows["text"].str.len().cumsum() // 3_000_000
-            for _, part in rows.groupby(chunk):
-                yield pd.DataFrame(pack(list(part["id"]), list(part["text"]), part["held"].to_numpy(bool), frequent, buckets), columns=columns).astype({"kind": "Int32"})
-
     bound_batches(spark)
-    packs = stored(texts.mapInPandas(packed, PACK), "word-packs")
-    documents, others = packs.filter("bucket < 0"), packs.filter("bucket >= 0")
     wide = CONTEXTS + 1  # the last cell of a word counts it after rare words
+    training = texts.filter(~F.col("held")).select("text")
 
     def tallied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(frequent) * wide, np.int64)
-        for rows in batches:
-            for words, context, place in zip(rows["words"], rows["contexts"], rows["places"]):
-                training = np.frombuffer(place, "<u2") < HELD_OUT
-                cell = np.frombuffer(words, "<u2").astype(np.int64) * wide + np.minimum(np.frombuffer(context, "<u2"), CONTEXTS)
-                np.add.at(total, cell[training], 1)
+        for part in portions(batches):
+            _, number, _ = numbered(part["text"], frequent)
+            cell = number[1:].astype(np.int64) * wide + np.minimum(number[:-1], CONTEXTS)
+            np.add.at(total, cell[number[1:] != RARE], 1)
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
-    cells = documents.select("words", "contexts", "places").mapInPandas(tallied, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell")
+    cells = training.mapInPandas(tallied, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell")
     cell, counts = cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.int64)
     hot_counts = np.bincount(cell // wide, counts, CONTEXTS)
     inside = cell % wide < CONTEXTS
-    hot_pairs = counts[inside], cell[inside] // wide, cell[inside] % wide, len(frequent)
+    # Every task holds these, so they are as short as they can be.
+    hot_pairs = counts[inside].astype("<u4"), (cell[inside] // wide).astype("<u2"), (cell[inside] % wide).astype("<u2"), len(frequent)
     alone = Seating(*hot_pairs)
     alone.sample(np.random.default_rng(seed), 1.0, np.zeros(CONTEXTS), sweeps, 1)
-    first = spark.sparkContext.broadcast(alone)
+    first = alone.shares()
 
-    def seated(rows: pd.DataFrame) -> Bucket:
+    def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in portions(batches):
+            word, number, _ = numbered(part["text"], frequent)
+            yield table(spread(word, number, buckets), PAIRS)
+
+    def seated(rows: pd.DataFrame, number: int) -> Bucket:
         bucket = opened(rows)
-        bucket.sample(np.random.default_rng([seed, int(rows["bucket"].iloc[0])]), buckets, first.value, sweeps, samples)
+        bucket.sample(np.random.default_rng([seed, number]), buckets, first, sweeps, samples)
         return bucket
 
-    def counted(rows: pd.DataFrame) -> pd.DataFrame:
-        bucket = seated(rows)
+    def learned(rows: pd.DataFrame) -> pd.DataFrame:
+        number = int(rows["bucket"].iloc[0])
+        bucket = seated(rows, number)
         totals, tables = bucket.totals().ravel(), bucket.elsewhere()
         cells = np.flatnonzero(totals)
-        out = [pd.DataFrame({"bucket": -1, "cell": cells, "n": totals[cells], "words": None, "others": None})]
-        used = tables.any(0)
-        names, tables = bucket.others[used], tables[:, used].astype("<f4")
-        edges = np.searchsorted(bucket_of(names, buckets), np.arange(buckets + 1))
-        filled = np.flatnonzero(np.diff(edges))
-        sent = [(int(b), 0, 0.0, names[edges[b] : edges[b + 1]].tobytes(), tables[:, edges[b] : edges[b + 1]].tobytes()) for b in filled]
-        return pd.concat([*out, pd.DataFrame(sent, columns=out[0].columns)]) if sent else out[0]
-
-    told = stored(others.groupBy("bucket").applyInPandas(counted, "bucket int, cell int, n double, words binary, others binary"), "tables")
-    sums = told.filter("bucket < 0").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        edges = np.searchsorted(bucket_of(bucket.others, buckets), np.arange(buckets + 1))
+        sent = [
+            {"bucket": int(b), "kind": TABLES, "words": bucket.others[edges[b] : edges[b + 1]].tobytes(), "others": tables[:, edges[b] : edges[b + 1]].astype("<f4").tobytes()}
+            for b in np.flatnonzero(np.diff(edges))
+        ]
+        sums = {"bucket": -1, "words": cells.astype("<i8").tobytes(), "others": totals[cells].astype("<f8").tobytes()}
+        return table([sums, {"bucket": number, "kind": MODEL, "words": bucket.saved()}, *sent], "bucket, kind, words, others")
+
+    with shuffles_removed(spark):
+        model = stored(training.mapInPandas(paired, PAIRS).groupBy("bucket").applyInPandas(learned, "bucket int, kind int, words binary, others binary"), "word-model")
+
+    def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((samples + 1) * (2 * CONTEXTS + 2))
+        for rows in batches:
+            for cells, n in zip(rows["words"], rows["others"]):
+                total[np.frombuffer(cells, "<i8")] += np.frombuffer(n, "<f8")
+        cells = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cells, "n": total[cells]})
+
+    sums = model.filter("bucket < 0").select("words", "others").mapInPandas(added, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     rest = np.zeros((samples + 1, 2 * CONTEXTS + 2))
     rest.ravel()[sums["cell"].to_numpy(np.int64)] = sums["n"]
     hot = Seating(*hot_pairs)
@@ -405,54 +459,60 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     # Each word comes before another as often as it occurs, as end marks come before first words.
     tokens, words = hot_counts.sum() + rest[-1, -2], (hot_counts > 0).sum() + rest[-1, -1]
     totals[-1] = np.r_[hot_counts, tokens, words]
-    shared = spark.sparkContext.broadcast((hot, totals))
+    likely = parent(hot.upward, hot.parents, totals)
+    shared = spark.sparkContext.broadcast(hot)
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hot = shared.value
+        task = TaskContext.get().partitionId()
+        for n, part in enumerate(portions(batches)):
+            word, number, sizes = numbered(part["text"], frequent)
+            place = np.repeat(np.arange(len(sizes), dtype="<u2"), sizes)
+            found = number[1:] != RARE
+            own, context = number[1:][found].astype(np.int64), number[:-1][found].astype(np.int64)
+            near, count, model = context != RARE, totals[-1, own], np.zeros(len(own))
+            model[near] = np.log10(hot.predict(own[near], context[near], totals))
+            documents = {
+                "bucket": (task + n) % buckets, "kind": DOCUMENTS, "ids": json.dumps([None if i is None else str(i) for i in part["id"]]).encode(), "tokens": sizes.astype("<i8").tobytes(),
+                "held": part["held"].to_numpy(bool).tobytes(), "sums": summed(place[found], count > 0, base_score(count, *totals[-1, -2:]), model),
+            }
+            yield table([row | {"pack": f"{task}-{n}"} for row in (documents, *spread(word, number, buckets, place))], PACK)
 
     def scored(rows: pd.DataFrame) -> pd.DataFrame:
-        told = rows["kind"] == TABLES
-        if told.all():
-            return pd.DataFrame(columns=["pack", "sums", "seconds", "firsts"])
-        bucket = seated(rows[~told])
-        place = np.argsort(bucket.names[: bucket.words])
-        names, foreign = bucket.names[place], np.zeros((samples, bucket.words))
-        for words, tables in zip(rows["words"][told], rows["others"][told]):
-            foreign[:, place[np.searchsorted(names, np.frombuffer(words, "<u8"))]] += np.frombuffer(tables, "<f4").reshape(samples, -1)
-        return pd.DataFrame(scored_bucket(bucket, foreign, *shared.value), columns=["pack", "sums", "seconds", "firsts"])
-
-    def scored_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hot, totals = shared.value
-        for rows in batches:
-            out = []
-            for name, found, context, place in zip(rows["pack"], rows["words"], rows["contexts"], rows["places"]):
-                number, context = np.frombuffer(found, "<u2").astype(np.int64), np.frombuffer(context, "<u2").astype(np.int64)
-                near, count, model = context != RARE, totals[-1, number], np.zeros(len(number))
-                model[near] = np.log10(hot.predict(number[near], context[near], totals))
-                out.append((name, summed(np.frombuffer(place, "<u2"), count > 0, base_score(count, *totals[-1, -2:]), model), None, None))
-            yield pd.DataFrame(out, columns=["pack", "sums", "seconds", "firsts"])
+        kind = rows["kind"]
+        passing = rows[kind == DOCUMENTS].reindex(columns=[c.split()[0] for c in SUMS.split(", ")])
+        places = rows[kind.isin([PLACES, FOLLOWERS])]
+        if not len(places):
+            return passing
+        saved = rows["words"][kind == MODEL]
+        bucket = Bucket.loaded(saved.iloc[0]) if len(saved) else seated(places[:0], 0)
+        foreign = np.zeros((samples, bucket.words))
+        for words, tables in zip(rows["words"][kind == TABLES], rows["others"][kind == TABLES]):
+            foreign[:, np.searchsorted(bucket.names, np.frombuffer(words, "<u8"))] += np.frombuffer(tables, "<f4").reshape(samples, -1)
+        return pd.concat([passing, table(scored_bucket(bucket, places, foreign, likely, totals), SUMS)])
 
     def finished(rows: pd.DataFrame) -> pd.DataFrame:
         head = rows[rows["ids"].notna()].iloc[0]
         sizes = np.frombuffer(head["tokens"], "<i8")
         total = np.zeros((3, len(sizes)))
-        for sums in rows["sums"].dropna():
-            part = np.frombuffer(sums, "<f8").reshape(3, -1)
-            total[:, : part.shape[1]] += part
+        for sums in rows["sums"]:
+            found = np.frombuffer(sums, "<u2", len(sums) // 26)  # 2 bytes for a document and 8 for each sum
+            total[:, found] += np.frombuffer(sums, "<f8", offset=2 * len(found)).reshape(3, -1)
         seconds, firsts = joined(rows["seconds"], 2 * samples + 1), joined(rows["firsts"], samples + 1)
         chance = sum(after(seconds[2 * s], firsts[s], firsts[-1], seconds[2 * s + 1]) for s in range(samples)) / samples
         total[2] += np.bincount(seconds[-1].astype(np.int64), np.log10(chance), len(sizes))
-        held = np.zeros(len(sizes), bool)
-        marks = np.frombuffer(head["places"], np.uint16)
-        held[marks[marks >= HELD_OUT] & ~HELD_OUT] = True  # every text has its end mark here
-        return pd.DataFrame({"id": json.loads(head["ids"]), "held_out": held, "n_tokens": sizes, "n_known": total[0].astype(np.int64), "base_score": total[1], "score": total[2]})
-
-    empty = F.lit(None).cast("binary")
-    columns = ["bucket", "pack", "kind", "words", "lengths", "places", "contexts", "others", "links"]
-    sent = told.filter("bucket >= 0").select("bucket", F.lit("").alias("pack"), F.lit(TABLES).alias("kind"), "words", empty, empty, empty, "others", empty)
-    output = "pack string, sums binary, seconds binary, firsts binary"
-    sums = others.select(columns).union(sent).groupBy("bucket").applyInPandas(scored, output)
-    sums = sums.union(documents.select("pack", "words", "contexts", "places").mapInPandas(scored_frequent, output))
-    parts = sums.select("*", empty.alias("ids"), empty.alias("tokens"), empty.alias("places")).union(documents.select("pack", empty, empty, empty, "ids", "tokens", "places"))
-    result = parts.groupBy("pack").applyInPandas(finished, "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    return result.withColumn("train_tokens", F.lit(int(tokens)).cast("long"))
+        return pd.DataFrame({"id": json.loads(head["ids"]), "held_out": np.frombuffer(head["held"], bool), "n_tokens": sizes, "n_known": total[0].astype(np.int64), "base_score": total[1], "score": total[2]})
+
+    columns = [F.col(c) if c in model.columns else F.lit(None).cast(kind).alias(c) for c, kind in (c.split() for c in PACK.split(", "))]
+    known, batches = model.filter("bucket >= 0").select(columns), min(BATCHES, buckets)
+    parts = []
+    with shuffles_removed(spark):
+        for n in range(batches):
+            batch = texts.filter(F.pmod(F.xxhash64("id", "text"), F.lit(batches)) == n)
+            sums = batch.mapInPandas(packed, PACK).union(known).groupBy("bucket").applyInPandas(scored, SUMS)
+            result = sums.groupBy("pack").applyInPandas(finished, "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+            parts.append(stored(result, "text-scores"))
+    return reduce(DataFrame.union, parts).withColumn("train_tokens", F.lit(int(tokens)).cast("long"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,14 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from logsift.llm import language_model as lm
+from logsift.llm.texts import SHUFFLE_CLEANUP, shuffles_removed
+from logsift.session import shared_root
 
 
 def words(text):
@@ -78,3 +81,38 @@ def test_the_whole_word_before_counts(spark):
     docs = spark.createDataFrame([*text.items(), (100, wrong)], "doc_id long, text string")
     got = {r.id: r for r in lm.score(docs, F.col("doc_id").isin(0, 100)).collect()}
     assert got["0"].score > got["100"].score + 60  # ten times as likely at each pair
+
+
+def kept_bytes(spark):
+    root = re.sub("^file:/*", "/", shared_root(spark))
+    return sum(f.stat().st_size for f in Path(root).rglob("*") if f.is_file())
+
+
+def test_disk_holds_the_model_and_not_every_word(spark):
+    # Made-up texts of few different pairs, so that a model of them is small however long they are.
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(f"w{n}" for n in rng.choices(range(60), k=4_000))) for i in range(200)], "doc_id long, text string")
+    before = kept_bytes(spark)
+    assert lm.score(docs, F.col("doc_id") % 5 == 1).count() == 200
+    assert kept_bytes(spark) - before < 200 * 4_000 / 4
+
+
+def test_scores_do_not_depend_on_batches(spark, monkeypatch):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(f"word{int(rng.paretovariate(0.4)) % 50_000}" for _ in range(5_000))) for i in range(260)], "doc_id long, text string")
+    found = []
+    for batches in (1, 3):
+        monkeypatch.setattr(lm, "BATCHES", batches)
+        found.append({r.id: r for r in lm.score(docs, F.col("doc_id") % 5 == 1).collect()})
+    one, several = found
+    assert len(one) == len(several) == 260
+    for i, row in one.items():
+        assert row[:4] == several[i][:4]
+        assert math.isclose(row.score, several[i].score, rel_tol=1e-6) and math.isclose(row.base_score, several[i].base_score, rel_tol=1e-9)
+
+
+def test_the_session_gets_its_shuffle_setting_back(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    with shuffles_removed(spark):
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == before

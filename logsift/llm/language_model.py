@@ -24,6 +24,7 @@ import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm.hashing import hashed_words
-from logsift.llm.texts import UPPER, bound_batches, shuffles_removed, stored
+from logsift.llm.texts import UPPER, bound_batches, short_batches, shuffles_removed, stored
 from logsift.sources.lines import read_table
 
 #: So many frequent words at most; their pairs fit one table.
@@ -47,6 +48,8 @@ END = b"\xff"
 CHILD, PARENT = (0.75, 5.0), (0.6, 5.0)
 #: Large tables are scored in so many batches.
 BATCHES = 8
+#: About so many bytes go from a task to Spark at once, and no row of the model has more.
+SHORT = 1_000_000
 #: What a row of a bucket tells: where its words stand, what follows them, their tables in other buckets, the model, or documents on their way.
 PLACES, FOLLOWERS, TABLES, MODEL, DOCUMENTS = range(5)
 PAIRS = "bucket int, kind int, words binary, lengths binary, contexts binary, others binary"
@@ -286,6 +289,18 @@ def table(rows: Iterable[dict], schema: str) -> pd.DataFrame:
     return pd.DataFrame(list(rows), columns=[c.split()[0] for c in schema.split(", ")])
 
 
+def short_tables(rows: Iterable[dict], schema: str) -> Iterator[pd.DataFrame]:
+    """The rows in short tables, since each is held whole on its way to Spark."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(cell) for cell in row.values() if isinstance(cell, bytes))
+        if size >= SHORT:
+            yield table(held, schema)
+            held, size = [], 0
+    yield table(held, schema)
+
+
 def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Texts, about 3 million characters at a time, which bounds the arrays."""
     for rows in batches:
@@ -419,17 +434,18 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in portions(batches):
             word, number, _ = numbered(part["text"], frequent)
-            yield table(spread(word, number, buckets), PAIRS)
+            yield from short_tables(spread(word, number, buckets), PAIRS)
 
     def seated(rows: pd.DataFrame, number: int) -> Bucket:
         bucket = opened(rows)
         bucket.sample(np.random.default_rng([seed, number]), buckets, first, sweeps, samples)
         return bucket
 
-    def learned(rows: pd.DataFrame) -> pd.DataFrame:
+    def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(batches, ignore_index=True)
         number = int(rows["bucket"].iloc[0])
         bucket = seated(rows, number)
-        totals, tables = bucket.totals().ravel(), bucket.elsewhere()
+        totals, tables, saved = bucket.totals().ravel(), bucket.elsewhere(), bucket.saved()
         cells = np.flatnonzero(totals)
         edges = np.searchsorted(bucket_of(bucket.others, buckets), np.arange(buckets + 1))
         sent = [
@@ -437,10 +453,13 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
             for b in np.flatnonzero(np.diff(edges))
         ]
         sums = {"bucket": -1, "words": cells.astype("<i8").tobytes(), "others": totals[cells].astype("<f8").tobytes()}
-        return table([sums, {"bucket": number, "kind": MODEL, "words": bucket.saved()}, *sent], "bucket, kind, words, others")
+        pieces = [{"bucket": number, "kind": MODEL, "words": saved[at : at + SHORT], "others": at.to_bytes(8, "big")} for at in range(0, len(saved), SHORT)]
+        yield from short_tables([sums, *pieces, *sent], "bucket, kind, words, others")
 
-    with shuffles_removed(spark):
-        model = stored(training.mapInPandas(paired, PAIRS).groupBy("bucket").applyInPandas(learned, "bucket int, kind int, words binary, others binary"), "word-model")
+    with shuffles_removed(spark), short_batches(spark):
+        model = training.mapInPandas(paired, PAIRS).groupBy("bucket").applyInPandas(learned, "bucket int, kind int, words binary, others binary")
+        # Rows are long, and a page is held whole, so its size is looked at from the first row on and not from the 100th.
+        model = stored(model, "word-model", **{"parquet.page.size.row.check.min": "1"})
 
     def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((samples + 1) * (2 * CONTEXTS + 2))
@@ -476,20 +495,21 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
                 "bucket": (task + n) % buckets, "kind": DOCUMENTS, "ids": json.dumps([None if i is None else str(i) for i in part["id"]]).encode(), "tokens": sizes.astype("<i8").tobytes(),
                 "held": part["held"].to_numpy(bool).tobytes(), "sums": summed(place[found], count > 0, base_score(count, *totals[-1, -2:]), model),
             }
-            yield table([row | {"pack": f"{task}-{n}"} for row in (documents, *spread(word, number, buckets, place))], PACK)
+            yield from short_tables((row | {"pack": f"{task}-{n}"} for row in chain([documents], spread(word, number, buckets, place))), PACK)
 
-    def scored(rows: pd.DataFrame) -> pd.DataFrame:
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(batches, ignore_index=True)
         kind = rows["kind"]
-        passing = rows[kind == DOCUMENTS].reindex(columns=[c.split()[0] for c in SUMS.split(", ")])
+        yield rows[kind == DOCUMENTS].reindex(columns=[c.split()[0] for c in SUMS.split(", ")])
         places = rows[kind.isin([PLACES, FOLLOWERS])]
         if not len(places):
-            return passing
-        saved = rows["words"][kind == MODEL]
-        bucket = Bucket.loaded(saved.iloc[0]) if len(saved) else seated(places[:0], 0)
+            return
+        saved = rows[kind == MODEL].sort_values("others")["words"]
+        bucket = Bucket.loaded(b"".join(saved)) if len(saved) else seated(places[:0], 0)
         foreign = np.zeros((samples, bucket.words))
         for words, tables in zip(rows["words"][kind == TABLES], rows["others"][kind == TABLES]):
             foreign[:, np.searchsorted(bucket.names, np.frombuffer(words, "<u8"))] += np.frombuffer(tables, "<f4").reshape(samples, -1)
-        return pd.concat([passing, table(scored_bucket(bucket, places, foreign, likely, totals), SUMS)])
+        yield from short_tables(scored_bucket(bucket, places, foreign, likely, totals), SUMS)
 
     def finished(rows: pd.DataFrame) -> pd.DataFrame:
         head = rows[rows["ids"].notna()].iloc[0]
@@ -506,7 +526,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     columns = [F.col(c) if c in model.columns else F.lit(None).cast(kind).alias(c) for c, kind in (c.split() for c in PACK.split(", "))]
     known, batches = model.filter("bucket >= 0").select(columns), min(BATCHES, buckets)
     parts = []
-    with shuffles_removed(spark):
+    with shuffles_removed(spark), short_batches(spark):
         for n in range(batches):
             batch = texts.filter(F.pmod(F.xxhash64("id", "text"), F.lit(batches)) == n)
             sums = batch.mapInPandas(packed, PACK).union(known).groupBy("bucket").applyInPandas(scored, SUMS)

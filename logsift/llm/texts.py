@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from logsift.session import fresh_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Everything between words: ASCII characters that are neither digits nor lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -59,30 +60,44 @@ def bound_batches(spark: SparkSession, rows: int = 1_000) -> None:
         spark.conf.set(BATCH_ROWS, rows)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared root and read it back.
 
     Later steps then start from files that survive a lost executor, and
-    Spark plans their joins from the table's real size.
+    Spark plans their joins from the table's real size.  ``options`` go to
+    the Parquet writer.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove the shuffle files of each query in here as soon as it is done.
-
-    Otherwise they stay until Spark's driver collects garbage.  The session
-    has its own setting back afterwards.
-    """
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, True)
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Hold a setting in here; the session has its own back afterwards."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
+            spark.conf.unset(name)
         else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+            spark.conf.set(name, before)
+
+
+def shuffles_removed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark remove the shuffle files of each query in here as soon as it is done.
+
+    Otherwise they stay until Spark's driver collects garbage.
+    """
+    return setting(spark, SHUFFLE_CLEANUP, True)
+
+
+def short_batches(spark: SparkSession, size: int = 4_000_000) -> AbstractContextManager[None]:
+    """Send about ``size`` bytes to a Python worker at once in here.
+
+    Spark holds each batch outside its heap, where long ones of binary rows
+    leave memory that is not given back.
+    """
+    return setting(spark, BATCH_BYTES, size)

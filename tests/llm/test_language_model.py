@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from logsift.llm import language_model as lm
-from logsift.llm.texts import SHUFFLE_CLEANUP, shuffles_removed
+from logsift.llm.texts import BATCH_BYTES, SHUFFLE_CLEANUP, short_batches, shuffles_removed
 from logsift.session import shared_root
 
 
@@ -116,3 +116,24 @@ def test_the_session_gets_its_shuffle_setting_back(spark):
     with shuffles_removed(spark):
         assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
     assert spark.conf.get(SHUFFLE_CLEANUP, None) == before
+
+
+def test_no_row_or_batch_on_the_way_to_spark_is_long(spark, monkeypatch):
+    # Made-up words that hardly recur, so that the model is large beside the texts.
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(1_500))) for i in range(100)], "doc_id long, text string")
+    models = []
+    monkeypatch.setattr(lm, "stored", lambda df, name, _stored=lm.stored, **options: models.append(_stored(df, name, **options)) or models[-1])
+    assert lm.score(docs, F.col("doc_id") % 5 == 1).count() == 100
+    sizes = [r.n for r in models[0].filter(F.col("kind") == lm.MODEL).select(F.length("words").alias("n")).collect()]
+    assert sum(sizes) > 2 * lm.SHORT and max(sizes) <= lm.SHORT
+    rows = [{"bucket": n, "kind": 0, "words": bytes(lm.SHORT // 4)} for n in range(10)]
+    parts = list(lm.short_tables(iter(rows), "bucket int, kind int, words binary"))
+    assert [len(p) for p in parts] == [4, 4, 2] and [b for p in parts for b in p["bucket"]] == list(range(10))
+
+
+def test_the_session_gets_its_batch_size_back(spark):
+    before = spark.conf.get(BATCH_BYTES)
+    with short_batches(spark, 5_000):
+        assert spark.conf.get(BATCH_BYTES) == "5000"
+    assert spark.conf.get(BATCH_BYTES) == before
